@@ -29,8 +29,7 @@ def fit_logistic(train: DataFrame, inverse_penalty: float = 1.0) -> Model:
 
     inputs = F.expr(f"array({', '.join(scale.term() for scale in scales)})")
     # MLlib penalizes the mean loss, not the sum, hence the division by the number of rows.
-    fitted = LogisticRegression(
-        regParam=1 / (inverse_penalty * rows), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-7
-    ).fit(train.select(F.expr("double(target) AS label"), array_to_vector(inputs).alias("features")))
+    estimator = LogisticRegression(regParam=1 / (inverse_penalty * rows), standardization=False, maxIter=MAX_ITERATIONS)
+    fitted = estimator.fit(train.select(F.expr("double(target) AS label"), array_to_vector(inputs).alias("features")))
     weights = [scale._replace(weight=float(c)) for scale, c in zip(scales, fitted.coefficients, strict=True)]
     return Model(float(fitted.intercept), weights=weights)

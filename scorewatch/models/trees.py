@@ -59,9 +59,14 @@ def reached_leaves(tree: Tree, columns: Sequence[np.ndarray], route: Router = go
     return np.broadcast_to(leaves_below(0), len(columns[0]))
 
 
+def node_values(tree: Tree) -> np.ndarray:
+    """The nodes' values by position."""
+    return np.array([node.value for node in tree])
+
+
 def leaf_values(tree: Tree, columns: Sequence[np.ndarray], route: Router = goes_left) -> np.ndarray:
     """What the tree adds to each row's margin."""
-    return np.array([node.value for node in tree]).take(reached_leaves(tree, columns, route))
+    return node_values(tree).take(reached_leaves(tree, columns, route))
 
 
 def add_trees(

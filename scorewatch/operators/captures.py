@@ -1,6 +1,5 @@
 """Captured predictions: the production record, its arrival order and its completeness."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from scorewatch.operators.lookups import name_frame
 from scorewatch.operators.ordering import TOP_K_LIMIT, last_rows
 from scorewatch.operators.quality import MAX_MISSING_RATE
 from scorewatch.schema import FEATURES, ddl
-from scorewatch.session import materialize, small_frame
+from scorewatch.session import concurrently, materialize, small_frame
 
 # The production table. A record came either by itself (capture_id) or in an upload (upload_id, record_no).
 PRODUCTION_TYPES = {
@@ -87,30 +86,34 @@ def newest(traffic: DataFrame, count: int | None) -> DataFrame:
 def by_night(traffic: DataFrame, count: int, hour: int) -> DataFrame:
     """For a check at ``hour`` UTC on the day after each day of traffic, the ``count`` captures before it.
 
-    Adds ``check_day``. No check can reach more than the last ``count`` captures between two checks, so
-    only those are kept, by a top-k that runs before the shuffle.
+    Adds ``check_day``. No check can reach more than the last ``count`` captures of a stretch between two
+    checks. Where those begin is found from the time column alone, by a top-k that runs before the shuffle.
     """
-    span = traffic.selectExpr(*(period_no(f"{edge}(received_at)", DAY_SECONDS) for edge in ("min", "max"))).first()
-    latest_first = ", ".join(f"{key} DESC" for key in arrival_order(traffic))
     next_check = period_no(f"(received_at + INTERVAL {24 - hour} HOURS)", DAY_SECONDS)
-    candidates = materialize(
-        traffic.selectExpr("*", f"{next_check} AS next_check")
-        .selectExpr("*", f"row_number() {over(['next_check'], latest_first)} AS recency")
-        .where(f"recency <= {count}")
-    )
-    sizes = sorted(candidates.groupBy("next_check").count().collect(), reverse=True)
+    traffic_by_stretch = traffic.selectExpr("*", f"{next_check} AS next_check")
+
+    def latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        recency = f"row_number() {over(['next_check'], ', '.join(f'{key} DESC' for key in order))}"
+        return rows.selectExpr("*", f"{recency} AS recency").where(f"recency <= {count}")
+
+    times = latest(traffic_by_stretch.select("next_check", "received_at"), ["received_at"])
+    stretches = times.groupBy("next_check").agg(*named(size="count(*)", start="unix_micros(min(received_at))"))
+    days = traffic.selectExpr(*(period_no(f"{edge}(received_at)", DAY_SECONDS) for edge in ("min", "max")))
+    stretches, (first_day, last_day) = concurrently(traffic.sparkSession, stretches.collect, days.first)
 
-    # Which stretches each check draws on, and how much of each. This is as long as the calendar.
+    # Which stretches each check draws on, and how much of each. The calendar bounds this list.
     draws = []
-    for check_day in range(span[0] + 1, span[1] + 2) if sizes else ():
+    for check_day in range(first_day + 1, last_day + 2) if stretches else ():
         wanted = count
-        for stretch, size in itertools.dropwhile(lambda entry: entry[0] > check_day, sizes):
-            draws.append((check_day, stretch, wanted))
-            wanted -= size
-            if wanted <= 0:
-                break
+        for stretch in sorted(stretches, reverse=True):
+            if stretch.next_check <= check_day and wanted > 0:
+                draws.append((check_day, stretch.next_check, wanted))
+                wanted -= stretch.size
+    starts = small_frame(traffic.sparkSession, stretches, "next_check bigint, size bigint, start bigint")
     plan = small_frame(traffic.sparkSession, draws, "check_day int, next_check bigint, wanted int")
-    return candidates.join(plan, "next_check").where("recency <= wanted").select("check_day", *traffic.columns)
+    recent = traffic_by_stretch.join(starts, "next_check").where("unix_micros(received_at) >= start")
+    drawn = latest(recent, arrival_order(traffic)).join(plan, "next_check").where("recency <= wanted")
+    return materialize(drawn.select("check_day", *traffic.columns))
 
 
 def missing_ratios(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,6 +19,12 @@ from scorewatch.session import materialize
 SIDES = {"ref": "reference", "cur": "current"}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# What one value adds to the Jensen-Shannon divergence and to chi-square, from both sides' counts and totals.
+_P, _Q = "try_divide(ref, all_ref)", "try_divide(cur, all_cur)"
+_EXPECTED = "try_divide(double(ref) * all_cur, all_ref)"
+DIVERGENCE_TERM = " + ".join(f"if({own} = 0, 0D, {own} * ln(2 * {own} / ({_P} + {_Q})) / 2)" for own in (_P, _Q))
+CHI_SQUARE_TERM = f"try_divide(pow(cur - {_EXPECTED}, 2), {_EXPECTED})"
+
 
 def has_feature_map(rows: DataFrame) -> bool:
     """Whether the features come as one map by name, as in captures, and not as columns."""
@@ -71,15 +77,12 @@ def _side_summary(side: str) -> dict[str, str]:
 
 def _distances() -> dict[str, str]:
     gap = "abs(try_divide(cum_ref, all_ref) - try_divide(cum_cur, all_cur))"
-    p, q = "try_divide(ref, all_ref)", "try_divide(cur, all_cur)"
-    expected = "try_divide(double(ref) * all_cur, all_ref)"
-    entropy = " + ".join(f"if({share} = 0, 0D, {share} * ln(2 * {share} / ({p} + {q})))" for share in (p, q))
     return {
         "distinct_values": "count(*)",
         "largest_gap": f"max({gap})",
         "area": f"sum({gap} * coalesce(next_value - value, 0D))",
-        "divergence": f"sum({entropy}) / 2",
-        "chi_square": f"sum(try_divide(pow(cur - {expected}, 2), {expected}))",
+        "divergence": f"sum({DIVERGENCE_TERM})",
+        "chi_square": f"sum({CHI_SQUARE_TERM})",
         "unseen_values": "count_if(ref = 0)",
         "ref_at_top": "sum(if(next_value IS NULL, ref, 0))",
         "cur_at_top": "sum(if(next_value IS NULL, cur, 0))",
@@ -134,13 +137,3 @@ def summaries(comparison: DataFrame, reference_rows: int, current_rows: int) ->
         }
 
     return comparison.selectExpr(records(summary("ref", reference_rows), summary("cur", current_rows)))
-
-
-def compare_groups(reference: DataFrame, current: DataFrame, key: str, groups: DataFrame) -> DataFrame:
-    """Each group of the current rows against the whole reference: one row per row of ``groups`` and feature."""
-    ours = feature_values(reference).groupBy("feature", "value").agg(*named(ref="count(*)"))
-    ours = ours.withColumn(key, F.explode(F.lit([row[0] for row in groups.select(key).collect()])))
-    theirs = feature_values(current, keys=[key]).selectExpr("*", "0L AS ref", "1L AS cur")
-    statistics = ladder_statistics(theirs.unionByName(ours.selectExpr("*", "0L AS cur")), [key, "feature"])
-    grid = groups.withColumn("feature", F.explode(F.lit(list(FEATURES))))
-    return for_every_feature(statistics, grid, ["reference_count", "current_count", "distinct_values"])

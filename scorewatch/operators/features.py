@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import finite, finite_columns, holds, named, number, text
 from scorewatch.operators.cohorts import unique_customers
+from scorewatch.operators.distributions import feature_values
 from scorewatch.schema import CUSTOMER_TYPES, FEATURE_TYPES, FEATURES, LABELLED, NUMERIC_FEATURES, require_columns
 
 SEED = 42
@@ -47,9 +48,10 @@ SHIFT_STRENGTH = 2.5
 def derive_features(customers: DataFrame) -> DataFrame:
     """``customer_id``, the 33 features in canonical order and ``target``, one row per raw customer."""
     require_columns(customers, CUSTOMER_TYPES, "the customer table")
-    base = unique_customers(customers).selectExpr(*finite_columns(CUSTOMER_TYPES))
+    # With gender as a number, every column has a fixed width and copies are merged by hashing, not sorting.
+    coded = unique_customers(customers.withColumn("gender", F.expr(GENDER_CODE)))
     flags = {name: f"bigint({holds(condition)})" for name, condition in FLAG_CONDITIONS.items()}
-    derived = base.withColumn("gender", F.expr(GENDER_CODE)).select("*", *named(**FORMULAS, **flags))
+    derived = coded.selectExpr(*finite_columns(CUSTOMER_TYPES)).select("*", *named(**FORMULAS, **flags))
     return derived.select("customer_id", *FEATURES, "target")
 
 
@@ -72,10 +74,8 @@ def feature_moments(
     rows: DataFrame, deviation: str = "stddev_pop", features: Sequence[str] = FEATURES
 ) -> dict[str, tuple[float | None, float | None]]:
     """Each feature's mean and deviation over its finite values."""
-    moments = rows.selectExpr(*finite_features(features)).selectExpr(
-        *(f"struct(avg({name}), {deviation}({name})) AS {name}" for name in features)
-    )
-    return {name: tuple(pair) for name, pair in moments.first().asDict().items()}
+    moments = feature_values(rows, features).groupBy("feature").agg(F.avg("value"), F.expr(f"{deviation}(value)"))
+    return dict.fromkeys(features, (None, None)) | {name: (mean, spread) for name, mean, spread in moments.collect()}
 
 
 def standardized(rows: DataFrame, moments: dict[str, tuple[float | None, float | None]]) -> DataFrame:

@@ -63,15 +63,18 @@ def running_totals(
     descending: bool = False,
     tie_break: str | None = None,
     following: Sequence[str] = (),
+    tied: Sequence[str] = (),
 ) -> DataFrame:
     """Add per group of ``keys``, in the order of the finite number ``by``:
 
     * ``cum_<c>``, the sum up to and including the row, for each column in ``running``;
     * ``all_<c>``, the group's sum, for each column in ``running`` and ``totals``;
-    * ``next_<c>``, the next row's value, for each column in ``following``.
+    * ``next_<c>``, the next row's value, for each column in ``following``;
+    * ``tied_<c>``, the sum over the rows with the same ``by``, for each column in ``tied``.
 
-    Keys are not null, and ``by`` is unique within a group unless the integer ``tie_break`` settles the
-    order. The input is read three times, so it should be a plain scan or materialized.
+    Keys are not null. ``by`` is unique within a group, unless the integer ``tie_break`` settles the order
+    or ``tied`` is asked for; in that case the few rows of a tie enter the running sums together. The input
+    is read three times, so it should be a plain scan or materialized.
     """
     position = f"-{by}" if descending else by
     order = f"{position}, {tie_break}" if tie_break else position
@@ -90,9 +93,11 @@ def running_totals(
         *(f"sum(_sum_{c}) {over(keys)} AS all_{c}" for c in summed),
         *(f"lead(_first_{c}) {over(keys, '_slice')} AS _after_{c}" for c in following),
     )
+    so_far = over(part, order, "RANGE UNBOUNDED PRECEDING" if tied else UP_TO_HERE)
     within = sliced.selectExpr(
         "*",
-        *(f"sum({c}) {over(part, order, UP_TO_HERE)} AS _within_{c}" for c in running),
+        *(f"sum({c}) {so_far} AS _within_{c}" for c in running),
+        *(f"sum({c}) {over(part, order, 'RANGE CURRENT ROW')} AS tied_{c}" for c in tied),
         *(f"lead({c}) {over(part, order)} AS _next_{c}" for c in following),
     )
     return within.join(carried, part).selectExpr(
@@ -100,6 +105,7 @@ def running_totals(
         *(f"_before_{c} + _within_{c} AS cum_{c}" for c in running),
         *(f"all_{c}" for c in summed),
         *(f"coalesce(_next_{c}, _after_{c}) AS next_{c}" for c in following),
+        *(f"tied_{c}" for c in tied),
     )
 
 

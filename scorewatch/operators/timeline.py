@@ -1,0 +1,138 @@
+"""Many groups of traffic, such as days, each compared exactly with the same reference.
+
+Laying the reference beside every group would multiply it by the length of the calendar. But a group's
+cumulative distribution is flat between two of its own values, so it is enough to know the reference at
+those values, and at the few points in between where the two distributions cross. The work grows with the
+reference plus the traffic, not with their product.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorewatch.functions.columns import named, texts
+from scorewatch.operators.distributions import CHI_SQUARE_TERM, DIVERGENCE_TERM, feature_values, for_every_feature
+from scorewatch.operators.ordering import running_totals
+from scorewatch.schema import FEATURES
+from scorewatch.session import concurrently, materialize
+
+# Ranks are looked up by page. A page has at least 16 of them, and a feature about a million pages at most.
+_PAGE_SIZE = f"greatest(all_ref div {2**20}, 16)"
+_SUMMED = ("current_count", "shared_ref", "unseen_values", "divergence", "chi_square", "ref_at_top", "cur_at_top")
+
+
+def _placed_in_reference(counts: DataFrame, scales: DataFrame, key: str) -> DataFrame:
+    """Every counted value, the reference's own under a null key, with what the reference is like there.
+
+    ``x`` is the value less the reference mean, which keeps the sums well conditioned. ``integral`` is the
+    area under the reference's cumulative distribution up to x.
+    """
+    # One row per feature, so the broadcast is bounded by the feature list.
+    centered = counts.join(F.broadcast(scales.select("feature", "center")), "feature", "left").selectExpr(
+        *counts.columns,
+        "value - coalesce(center, 0D) AS x",
+        f"if({key} IS NULL, n, 0) AS ref",
+        "ref * x AS ref_sum",
+        f"int({key} IS NULL) AS ref_values",
+    )
+    ladder = running_totals(centered, ["feature"], "value", ["ref", "ref_sum"], totals=["ref_values"], tied=["ref"])
+    return ladder.selectExpr(
+        *counts.columns,
+        "x",
+        "tied_ref AS ref",
+        "cum_ref - tied_ref AS ref_below",
+        "all_ref",
+        "all_ref_values",
+        "try_divide(cum_ref * x - cum_ref_sum, all_ref) AS integral",
+        "try_divide(all_ref_sum, all_ref) AS mean_x",
+    )
+
+
+def _stretches(placed: DataFrame, key: str) -> DataFrame:
+    """Each group's sums over the stretches from one of its values to the next.
+
+    With the group's cumulative share at ``level``, the signed area between the distributions is the change
+    of ``integral - level * x``. That function is lowest where the reference reaches the level. A stretch in
+    which this happens keeps its own row, with the ``crossing`` rank, and its area still lacks the low point.
+    """
+    group = [key, "feature"]
+    current = placed.where(f"{key} IS NOT NULL").withColumnRenamed("n", "cur")
+    steps = running_totals(current, group, "value", ["cur"], following=["x", "integral", "ref_below"]).selectExpr(
+        "*",
+        "cum_cur / all_cur AS level",
+        "ceil(level * all_ref) AS reached_at",
+        "if(reached_at > ref_below + ref AND reached_at <= next_ref_below, reached_at, NULL) AS crossing",
+        "integral - level * x AS at_start",
+        "next_integral - level * next_x AS at_end",
+    )
+    before_first = "if(cum_cur = cur, integral, 0D)"
+    to_next = (
+        "CASE WHEN next_x IS NULL THEN abs(at_start + mean_x) WHEN crossing IS NULL THEN abs(at_end - at_start) "
+        "ELSE at_start + at_end END"
+    )
+    gap_below = "abs(try_divide(ref_below, all_ref) - (cum_cur - cur) / all_cur)"
+    gap_at = "abs(try_divide(ref_below + ref, all_ref) - level)"
+    return steps.groupBy(*group, "crossing").agg(
+        *named(
+            all_ref="max(all_ref)",
+            ref_distinct="max(all_ref_values)",
+            level="max(level)",
+            area=f"sum({before_first} + {to_next})",
+            largest_gap=f"max(greatest({gap_below}, {gap_at}))",
+            current_count="sum(cur)",
+            shared_ref="sum(ref)",
+            unseen_values="count_if(ref = 0)",
+            divergence=f"sum({DIVERGENCE_TERM})",
+            chi_square=f"sum({CHI_SQUARE_TERM})",
+            ref_at_top="sum(if(next_x IS NULL, ref, 0))",
+            cur_at_top="sum(if(next_x IS NULL, cur, 0))",
+        )
+    )
+
+
+def _with_low_points(stretches: DataFrame, placed: DataFrame, key: str) -> DataFrame:
+    """Add ``low_point`` to the stretches with a crossing, from the reference value that has that rank."""
+    pages = placed.where(f"{key} IS NULL").selectExpr(
+        "feature AS ranked_feature",
+        f"explode(sequence((ref_below + 1) div {_PAGE_SIZE}, (ref_below + ref) div {_PAGE_SIZE})) AS page",
+        "ref_below",
+        "ref",
+        "x",
+        "integral",
+    )
+    has_rank = (
+        f"feature = ranked_feature AND crossing div {_PAGE_SIZE} = page "
+        "AND crossing > ref_below AND crossing <= ref_below + ref"
+    )
+    return stretches.join(pages, F.expr(has_rank), "left").selectExpr(
+        *stretches.columns, "coalesce(integral - level * x, 0D) AS low_point"
+    )
+
+
+def compare_groups(reference: DataFrame, current: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """The measures of difference that the drift tests read, for each row of ``groups`` and each feature.
+
+    They are those of ``distributions.ladder_statistics``, except that the top value is the group's own.
+    """
+    ours = feature_values(reference)
+    values = feature_values(current, keys=[key]).unionByName(ours, allowMissingColumns=True)
+    moments = named(reference_count="count(*)", center="avg(value)", ref_std_pop="stddev_pop(value)")
+    counts, scales = concurrently(
+        reference.sparkSession,
+        lambda: materialize(values.groupBy(key, "feature", "value").agg(*named(n="count(*)"))),
+        lambda: materialize(ours.groupBy("feature").agg(*moments)),
+    )
+    placed = materialize(_placed_in_reference(counts, scales, key))
+
+    # The reference values that a group never takes all count alike, so their total share is enough.
+    absent = "try_divide(max(all_ref) - sum(shared_ref), max(all_ref))"
+    measures = {name: f"sum({name})" for name in _SUMMED} | {
+        "distinct_values": "max(ref_distinct) + sum(unseen_values)",
+        "largest_gap": "max(largest_gap)",
+        "area": "abs(sum(area - 2 * low_point))",
+        "divergence": f"sum(divergence) + {absent} * ln(2) / 2",
+        "chi_square": f"coalesce(sum(chi_square), 0D) + {absent} * sum(current_count)",
+    }
+    statistics = _with_low_points(_stretches(placed, key), placed, key).groupBy(key, "feature").agg(*named(**measures))
+    grid = groups.selectExpr("*", f"explode({texts(FEATURES)}) AS feature")
+    grid = for_every_feature(scales, grid, ["reference_count"])
+    return for_every_feature(statistics, grid, ["current_count"])

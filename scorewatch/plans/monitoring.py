@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewatch.functions.columns import named, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_day
 from scorewatch.operators import captures, drift, sketches
-from scorewatch.operators.distributions import compare, compare_groups, summaries
+from scorewatch.operators.distributions import compare, summaries
 from scorewatch.operators.features import SHIFT_STRENGTH, SHIFTED_FEATURES, shifted_features
+from scorewatch.operators.timeline import compare_groups
 from scorewatch.plans.analysis import (
     CATALOG_SCHEMA,
     MIN_SAMPLES,

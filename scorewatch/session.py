@@ -20,9 +20,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# The JVM compiles no method with more bytes than this to machine code.
+JIT_METHOD_LIMIT = 8000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master`` it is left to spark-submit."""
@@ -30,6 +36,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_wide_rows(spark: SparkSession) -> None:
+    """Keep stages that touch all 33 features fast, unless the session has its own limit for this.
+
+    Spark generates one method for such a stage, and by default lets it grow so large that the JVM only
+    interprets it. With the JVM's own limit, Spark splits it up instead. Narrow stages are not affected.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, JIT_METHOD_LIMIT)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable by all executors, that holds checkpoints and default workspaces.
 

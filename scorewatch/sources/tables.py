@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.schema import CUSTOMER_TYPES, FEATURE_TYPES, NODES_TYPE, WEIGHTS_TYPE, ddl, require_columns
+from scorewatch.session import allow_wide_rows
 
 TABLES = {
     "card_features": {"customer_id": "bigint", "split_name": "string", **FEATURE_TYPES, "target": "int"},
@@ -97,6 +98,7 @@ def table_schema(name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered table. Its stored schema is checked, since an imposed one hides absent columns as nulls."""
+    allow_wide_rows(spark)
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(rows, TABLES[name], name)
     return rows
@@ -108,10 +110,9 @@ def read_split(spark: SparkSession, data_dir: str, split_name: str) -> DataFrame
     return features.where(features.split_name == split_name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A delivered table as a stream of its files, with the declared schema."""
+    allow_wide_rows(spark)
     # By default Spark ignores a new file that is a week older than the newest one; here none is too late.
     reader = spark.readStream.schema(table_schema(name)).option("maxFileAge", "36500d")
     if files_per_batch:
