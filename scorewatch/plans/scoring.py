@@ -146,6 +146,17 @@ def tree_attributions(
     return explain.tree_importance(*model_and_rows(Workspace(spark, data_dir, out_dir), model_name, "valid"))
 
 
+def customer_contributions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = MAIN_MODEL
+) -> DataFrame:
+    """Give each valid customer's Shapley contribution per feature, beside the value that caused it.
+
+    These are the points of a contribution summary plot. They show which way a feature pushes the score.
+    """
+    model, rows = model_and_rows(Workspace(spark, data_dir, out_dir), model_name, "valid")
+    return explain.contributions_by_customer(model, rows)
+
+
 def linear_contributions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = SCORECARD_MODEL
 ) -> DataFrame:

@@ -102,6 +102,38 @@ def finite(values) -> np.ndarray:
     return array[np.isfinite(array)]
 
 
+def split_rows(data_dir: str, split_name: str) -> list[dict]:
+    return [row for row in stored_rows(data_dir, "card_features") if row["split_name"] == split_name]
+
+
+def captured_rows(data_dir: str) -> list[dict]:
+    """The captures in order of arrival, with their features as keys of the row."""
+    captures = sorted(stored_rows(data_dir, "captures"), key=lambda row: (row["received_at"], row["capture_id"]))
+    return [row | dict(row["features"]) for row in captures]
+
+
+def column(rows: list[dict], name: str) -> np.ndarray:
+    """The finite values under a name, sorted."""
+    return np.sort(finite(row.get(name) for row in rows))
+
+
+def walked_margin(version: dict, row: dict, known=None) -> float:
+    """A registered model's margin, node by node. Splits on features outside ``known`` average by cover."""
+    nodes = {(node["tree_no"], node["node_no"]): node for node in version["nodes"]}
+
+    def worth(node: dict) -> float:
+        if node.get("feature") is None:
+            return node["leaf_value"]
+        left, right = (nodes[node["tree_no"], node[side]] for side in ("left_no", "right_no"))
+        if known is not None and node["feature"] not in known:
+            return (left["cover"] * worth(left) + right["cover"] * worth(right)) / node["cover"]
+        x = row[node["feature"]]
+        goes_left = node["missing_left"] if x is None or not math.isfinite(x) else x <= node["threshold"]
+        return worth(left if goes_left else right)
+
+    return version["intercept"] + sum(worth(node) for node in version["nodes"] if node["node_no"] == 0)
+
+
 def pairwise_auc(scores, targets) -> float:
     scores, targets = np.asarray(scores), np.asarray(targets)
     differences = scores[targets == 1, None] - scores[targets == 0]
