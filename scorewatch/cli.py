@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import sys
 import typing
 from collections.abc import Sequence
 
@@ -63,7 +62,3 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if shown:
         result.show(shown, truncate=40)
     return result.first().exit_code if "exit_code" in result.columns else 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())

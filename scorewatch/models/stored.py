@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.batches import as_arrays
 from scorewatch.functions.columns import finite, number
-from scorewatch.models.trees import Node, Tree, add_trees, as_arrays
+from scorewatch.models.trees import Node, Tree, add_trees
 from scorewatch.operators.registry import PRODUCTION
 from scorewatch.schema import DECISION_THRESHOLD, FEATURES, NODES_TYPE, WEIGHTS_TYPE, require_columns
 from scorewatch.session import small_frame

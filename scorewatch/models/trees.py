@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 
 class Node(NamedTuple):
@@ -25,17 +24,6 @@ Tree = Sequence[Node]
 Router = Callable[[np.ndarray, Node], np.ndarray]
 
 
-def as_arrays(columns: Iterable[pa.Array]) -> list[np.ndarray]:
-    """Arrow columns of doubles as numpy arrays, with NaN for null."""
-    return [column.to_numpy(zero_copy_only=False) for column in columns]
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """A matrix with one column per row of the batch, as an Arrow array of lists."""
-    width, rows = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.T.ravel())
-
-
 def goes_left(values: np.ndarray, split: Node) -> np.ndarray:
     """Which values take the left branch. Any comparison with NaN, the missing value, is false."""
     return ~(values > split.threshold) if split.missing_left else values <= split.threshold
@@ -77,3 +65,9 @@ def add_trees(
     for tree in trees:
         total += leaf_values(tree, columns, route)
     return total
+
+
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    """Scores from margins. A margin so low that the exponential overflows has the score 0."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margins))

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import finite, is_finite, named, number, over, text, texts
+from scorewatch.batches import as_lists, as_matrix
+from scorewatch.functions.columns import finite, is_finite, named, number, over, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_text
-from scorewatch.operators.distributions import feature_values, has_feature_map
+from scorewatch.operators.distributions import feature_values, for_every_feature
 from scorewatch.operators.lookups import name_frame
-from scorewatch.operators.ordering import TOP_K_LIMIT, last_rows
+from scorewatch.operators.ordering import BEFORE_HERE, TOP_K_LIMIT, last_rows
 from scorewatch.operators.quality import MAX_MISSING_RATE
 from scorewatch.schema import FEATURES, ddl
 from scorewatch.session import concurrently, materialize, small_frame
@@ -43,22 +45,27 @@ def as_production(rows: DataFrame) -> DataFrame:
     )
 
 
+def _in_canonical_order(maps: pa.Array) -> pa.Array:
+    return as_lists(as_matrix(maps, FEATURES))
+
+
 def production_records(captures: DataFrame) -> DataFrame:
-    """Single captures as production records: a column per feature, and only finite numbers."""
-    looked_up = captures.selectExpr(
+    """Single captures as production records: a column per feature, and only finite numbers.
+
+    Spark searches a map entry by entry, so looking up every feature takes quadratic time. Putting a whole
+    Arrow batch of maps in canonical order is about ten times faster.
+    """
+    ordered = captures.withColumn("vector", F.arrow_udf(_in_canonical_order, "array<double>")("features"))
+    records = ordered.selectExpr(
         "capture_id",
         "received_at",
         f"{record_time('client_time')} AS record_time",
         "model_version",
         f"size(array_except(map_keys(features), {texts(FEATURES)})) AS other_keys",
-        "prediction",
-        "propensity_score",
-        *(f"features[{text(name)}] AS {name}" for name in FEATURES),
-    )
-    amounts = {"prediction", "propensity_score", *FEATURES}
-    return as_production(
-        looked_up.selectExpr(*(f"{finite(c)} AS {c}" if c in amounts else c for c in looked_up.columns))
+        *(f"{finite(name)} AS {name}" for name in ("prediction", "propensity_score")),
+        *(f"{finite(f'vector[{i}]')} AS {name}" for i, name in enumerate(FEATURES)),
     )
+    return as_production(records)
 
 
 def arrival_order(traffic: DataFrame) -> list[str]:
@@ -68,18 +75,26 @@ def arrival_order(traffic: DataFrame) -> list[str]:
     return ["unix_micros(received_at)", "coalesce(capture_id, upload_id)", "coalesce(record_no, 0)"]
 
 
-def newest(traffic: DataFrame, count: int | None) -> DataFrame:
+def arrivals_per_minute(traffic: DataFrame) -> DataFrame:
+    """The number of ``captures`` in each ``minute``, counted from the epoch, that has any."""
+    return traffic.groupBy(*named(minute=period_no("received_at", 60))).agg(*named(captures="count(*)"))
+
+
+def newest(traffic: DataFrame, count: int | None, per_minute: DataFrame | None = None) -> DataFrame:
     """The ``count`` captures that arrived last, or all of them for None.
 
-    The window's start is found from the time column alone. The wide records are then read only from there
-    on, a filter that reaches the Parquet scan.
+    The window's first minute is found from the arrivals per minute, which a caller may have at hand. The wide
+    records are read only from there on, a filter that reaches the Parquet scan. Without it, every task would
+    send its own last rows to the one that merges them.
     """
     if count is None:
         return traffic
-    if count <= TOP_K_LIMIT:
-        latest = traffic.selectExpr("unix_micros(received_at) AS micros").orderBy(F.desc("micros")).limit(count)
-        start = latest.selectExpr("coalesce(min(micros), 0)").first()[0]
-        traffic = traffic.where(f"received_at >= timestamp_micros({start}L)")
+    if 0 < count <= TOP_K_LIMIT:
+        minutes = arrivals_per_minute(traffic) if per_minute is None else per_minute
+        later = f"coalesce(sum(captures) {over([], 'minute DESC', BEFORE_HERE)}, 0) AS later"
+        needed = minutes.orderBy(F.desc("minute")).limit(count).selectExpr("minute", later).where(f"later < {count}")
+        start = needed.selectExpr("coalesce(min(minute), 0) * 60").first()[0]
+        traffic = traffic.where(f"received_at >= timestamp_seconds({start}L)")
     return last_rows(traffic, arrival_order(traffic), count)
 
 
@@ -102,10 +117,10 @@ def by_night(traffic: DataFrame, count: int, hour: int) -> DataFrame:
     stretches, (first_day, last_day) = concurrently(traffic.sparkSession, stretches.collect, days.first)
 
     # Which stretches each check draws on, and how much of each. The calendar bounds this list.
-    draws = []
+    draws, stretches = [], sorted(stretches, reverse=True)
     for check_day in range(first_day + 1, last_day + 2) if stretches else ():
         wanted = count
-        for stretch in sorted(stretches, reverse=True):
+        for stretch in stretches:
             if stretch.next_check <= check_day and wanted > 0:
                 draws.append((check_day, stretch.next_check, wanted))
                 wanted -= stretch.size
@@ -118,14 +133,14 @@ def by_night(traffic: DataFrame, count: int, hour: int) -> DataFrame:
 
 def missing_ratios(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and feature, the share of captures in which it is absent or not finite."""
-    cells = [f"features[{text(name)}]" if has_feature_map(traffic) else name for name in FEATURES]
-    present = ", ".join(f"count_if({is_finite(cell)})" for cell in cells)
-    counts = traffic.groupBy(*keys).agg(*named(capture_count="count(*)", present=f"array({present})"))
-    return counts.selectExpr("*", f"posexplode({texts(FEATURES)}) AS (i, feature)").selectExpr(
+    sizes = traffic.groupBy(*keys).agg(*named(capture_count="count(*)"))
+    present = feature_values(traffic, keys=keys).groupBy(*keys, "feature").agg(*named(present="count(*)"))
+    grid = sizes.selectExpr("*", f"explode({texts(FEATURES)}) AS feature")
+    return for_every_feature(present, grid, ["present"]).selectExpr(
         *keys,
         "feature",
         "capture_count",
-        "capture_count - present[i] AS missing_count",
+        "capture_count - present AS missing_count",
         "missing_count / capture_count AS missing_ratio",
         f"missing_ratio <= {number(MAX_MISSING_RATE)} AS passed",
     )

@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorewatch.functions.columns import named, texts
+from scorewatch.batches import as_arrays, regrouped
+from scorewatch.functions.columns import named, over, texts
 from scorewatch.operators.features import finite_features
 from scorewatch.schema import FEATURES, LABELLED
 from scorewatch.session import small_frame
 
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_PARTIALS = f"a int, b int, {', '.join(f'{name} double' for name in (*_SUMS, 'low_a', 'high_a', 'low_b', 'high_b'))}"
+BATCH_ROWS = 2**16
+
+_MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "low_a", "high_a", "low_b", "high_b")
+_PARTIALS = f"a int, b int, {', '.join(f'{name} double' for name in _MOMENTS)}"
 
 
 def _clamped(correlation: str, varies: str) -> str:
@@ -20,58 +23,65 @@ def _clamped(correlation: str, varies: str) -> str:
     return f"if({varies}, if(abs({correlation}) > 1, sign({correlation}), {correlation}), NULL)"
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's sums and ranges for all pairs of columns, by matrix products over its batches."""
-    width = len(centers)
-    n, first, square, cross = np.zeros((4, width, width))
-    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-    for batch in batches:
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+def _least_beside(values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """For each pair (a, b), a's least value where b is present too. Mostly that is just a's least value."""
+    filled = np.where(present, values, np.inf)
+    least = np.repeat(filled.min(axis=1, keepdims=True), len(values), axis=1)
+    for a, b in np.argwhere(~present[:, filled.argmin(axis=1)].T):
+        least[a, b] = filled[a].min(where=present[b], initial=np.inf)
+    return least
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each large batch's moments and ranges for all pairs of columns, by matrix products.
+
+    The values are centered on the batch's medians first, which keeps the sums of squares well conditioned.
+    """
+    for batch in regrouped(batches, BATCH_ROWS):
+        values = np.array(as_arrays(batch.columns))
         present = ~np.isnan(values)
+        centers = np.array([[np.median(x[has]) if has.any() else 0.0] for x, has in zip(values, present, strict=True)])
         weights, centered = present.astype(float), np.where(present, values - centers, 0.0)
-        n += weights.T @ weights
-        first += centered.T @ weights
-        square += (centered * centered).T @ weights
-        cross += centered.T @ centered
-        for b in range(width):
-            beside_b = values[present[:, b]]
-            low[:, b] = np.fmin(low[:, b], np.fmin.reduce(beside_b, axis=0, initial=np.inf))
-            high[:, b] = np.fmax(high[:, b], np.fmax.reduce(beside_b, axis=0, initial=-np.inf))
+        n, sums = weights @ weights.T, centered @ weights.T
+        offsets = sums / np.maximum(n, 1)
+        means, squares = centers + offsets, centered**2 @ weights.T - sums * offsets
+        products = centered @ centered.T - sums * offsets.T
+        low, high = _least_beside(values, present), -_least_beside(-values, present)
 
-    a, b = np.triu_indices(width)
-    matrices = (n, first, first.T, square, square.T, cross, low, high, low.T, high.T)
-    columns = [a.astype(np.int32), b.astype(np.int32), *(matrix[a, b] for matrix in matrices)]
-    yield pa.record_batch(columns, names=["a", "b", *_SUMS, "low_a", "high_a", "low_b", "high_b"])
+        a, b = np.triu_indices(len(values))
+        matrices = (n, means, means.T, squares, squares.T, products, low, high, low.T, high.T)
+        columns = [a.astype(np.int32), b.astype(np.int32), *(matrix[a, b] for matrix in matrices)]
+        yield pa.record_batch(columns, names=["a", "b", *_MOMENTS])
 
 
 def correlation_matrix(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The correlation of every ordered pair of features; null where either is constant on the pair's rows.
 
-    Each task reduces its rows to one set of sums per pair, so the shuffle does not grow with the table.
-    The values are centered on rough medians first, which keeps the sums of squares well conditioned.
+    It takes one scan. Tasks reduce their rows to moments per pair, and only those are shuffled and merged.
     """
-    values = rows.selectExpr(*finite_features(features))
-    medians = values.approxQuantile(list(features), [0.5], 0.1)
-    centers = np.array([median[0] if median else 0.0 for median in medians])
-
-    partials = values.mapInArrow(lambda batches: _pair_sums(batches, centers), _PARTIALS)
+    partials = rows.selectExpr(*finite_features(features)).mapInArrow(_pair_moments, _PARTIALS)
     pairs = zip(*(index.tolist() for index in np.triu_indices(len(features))), strict=True)
     every_pair = small_frame(rows.sparkSession, pairs, "a int, b int")
-    sums = (
+    whole = over(["a", "b"])
+    shifts = (f"mean_{x} - try_divide(sum(n * mean_{x}) {whole}, sum(n) {whole}) AS shift_{x}" for x in "ab")
+    merged = (
         partials.unionByName(every_pair, allowMissingColumns=True)
+        .selectExpr("*", *shifts)
         .groupBy("a", "b")
         .agg(
-            *named(**{name: f"sum({name})" for name in _SUMS}),
-            *named(varies="min(low_a) < max(high_a) AND min(low_b) < max(high_b)"),
+            *named(
+                pair_count="bigint(coalesce(sum(n), 0))",
+                products="sum(products + n * shift_a * shift_b)",
+                spreads=" * ".join(f"sqrt(sum(squares_{x} + n * shift_{x} * shift_{x}))" for x in "ab"),
+                varies="min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
+            )
         )
     )
-    spreads = "sqrt(sum_aa - sum_a * sum_a / n) * sqrt(sum_bb - sum_b * sum_b / n)"
-    correlation = f"if(a = b, 1D, try_divide(sum_ab - sum_a * sum_b / n, {spreads}))"
     names = texts(features)
-    return sums.selectExpr(
+    return merged.selectExpr(
         "inline(array_distinct(array(struct(a AS x, b AS y), struct(b AS x, a AS y))))",
-        "bigint(coalesce(n, 0)) AS pair_count",
-        f"{_clamped(correlation, 'varies')} AS correlation",
+        "pair_count",
+        f"{_clamped('if(a = b, 1D, try_divide(products, spreads))', 'varies')} AS correlation",
     ).selectExpr(f"{names}[x] AS feature_a", f"{names}[y] AS feature_b", "pair_count", "correlation")
 
 

@@ -1,34 +1,45 @@
 """Exact distributions of features, in the reference and in current traffic side by side.
 
-Both sides are reduced to counts per distinct value and laid on one ordered ladder. Distances, test
-statistics and column summaries are all aggregates of that ladder.
+Each slice of a feature's sorted values gives its part of every summary and distance, and Spark adds the
+parts up. Many groups of traffic, such as days, share one copy of the reference: a group's cumulative
+distribution is flat between its own values, so it needs the reference only at those values and at the few
+points where the two cross. The work grows with the reference plus the traffic, not with their product.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from scorewatch.functions.columns import is_finite, named, records, text
-from scorewatch.operators.lookups import name_frame
-from scorewatch.operators.ordering import running_totals
-from scorewatch.schema import FEATURES
-from scorewatch.session import materialize
+from scorewatch.functions.columns import is_finite, named, over, records, text
+from scorewatch.operators.slices import Slice, Tally, measure_slices, owned
+from scorewatch.schema import FEATURES, ddl, has_feature_map
 
 SIDES = {"ref": "reference", "cur": "current"}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# What one value adds to the Jensen-Shannon divergence and to chi-square, from both sides' counts and totals.
-_P, _Q = "try_divide(ref, all_ref)", "try_divide(cur, all_cur)"
-_EXPECTED = "try_divide(double(ref) * all_cur, all_ref)"
-DIVERGENCE_TERM = " + ".join(f"if({own} = 0, 0D, {own} * ln(2 * {own} / ({_P} + {_Q})) / 2)" for own in (_P, _Q))
-CHI_SQUARE_TERM = f"try_divide(pow(cur - {_EXPECTED}, 2), {_EXPECTED})"
-
-
-def has_feature_map(rows: DataFrame) -> bool:
-    """Whether the features come as one map by name, as in captures, and not as columns."""
-    return "features" in rows.columns and isinstance(rows.schema["features"].dataType, MapType)
+# The owner of the reference's values. Groups of traffic are numbered by ints, so none can have this number.
+_REFERENCE = -(2**32)
+# A quartile lies between the values at the ranks below and above its position.
+_NEIGHBOURS = {"below": math.floor, "above": math.ceil}
+_SUMMARY_PARTS = {
+    **dict.fromkeys(("count", "distinct"), "bigint"),
+    **dict.fromkeys(("sum", "squares", "min", "max"), "double"),
+    **{f"{quartile}_{neighbour}": "double" for quartile in QUARTILES for neighbour in _NEIGHBOURS},
+}
+_SUMMED_PARTS = {
+    **dict.fromkeys(("unseen_values", "ref_at_top", "cur_at_top"), "bigint"),
+    **dict.fromkeys(("area", "divergence", "chi_square"), "double"),
+}
+_PART_TYPES = {
+    "owner": "int",
+    **{f"{side}_{name}": kind for side in SIDES for name, kind in _SUMMARY_PARTS.items()},
+    **_SUMMED_PARTS,
+    "largest_gap": "double",
+}
 
 
 def feature_values(rows: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = ()) -> DataFrame:
@@ -48,75 +59,155 @@ def paired_values(reference: DataFrame, current: DataFrame, features: Sequence[s
     return ours.union(feature_values(current, features).selectExpr("*", "0L AS ref", "1L AS cur"))
 
 
-def value_counts(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each side's count per distinct value."""
-    return weighted.groupBy(*keys, "value").agg(*named(ref="sum(ref)", cur="sum(cur)"))
+def for_every_feature(statistics: DataFrame, grid: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """One row per row of ``grid``; where there were no values at all, the ``counts`` are 0."""
+    keys = [name for name in grid.columns if name in statistics.columns]
+    return grid.join(statistics, keys, "left").fillna(0, list(counts))
+
+
+def _summary_parts(side: str, tally: Tally) -> dict:
+    """What a slice adds to one side's summary. ``squares`` are deviations from the slice's own mean."""
+    values, counts, ranks = tally.values, tally.counts, tally.ranks()
+    parts = {"count": counts.sum(), "distinct": len(values)}
+    if len(values):
+        total = (values * counts).sum()
+        squares = (counts * (values - total / counts.sum()) ** 2).sum()
+        parts |= {"sum": total, "squares": squares, "min": values[0], "max": values[-1]}
+        for quartile, q in QUARTILES.items():
+            for neighbour, rounded in _NEIGHBOURS.items():
+                rank = rounded(q * (tally.total - 1))
+                if ranks[0] <= rank < ranks[-1]:
+                    parts[f"{quartile}_{neighbour}"] = values[ranks.searchsorted(rank, "right") - 1]
+    return {f"{side}_{name}": part for name, part in parts.items()}
+
+
+class _Reference:
+    """The reference within one slice, prepared so that a comparison costs only the other side's size."""
+
+    def __init__(self, piece: Slice):
+        self.tally = piece.tallies[_REFERENCE]
+        self.ranks = self.tally.ranks()
+        # The cumulative distribution is shares[i] from steps[i] to steps[i + 1]; areas[i] is its integral so far.
+        self.shares = self.ranks / max(self.tally.total, 1)
+        self.steps = np.concatenate([[piece.low], self.tally.values, [piece.high]])
+        self.areas = np.append(0, (self.shares * np.diff(self.steps)).cumsum())
+
+    def _area_against(self, values: np.ndarray, levels: np.ndarray, below: np.ndarray, up_to: np.ndarray) -> float:
+        """The area between the reference and a distribution that steps through ``levels`` at ``values``.
+
+        On a stretch between two of those values, the reference is first below the level and then above it.
+        """
+        start, end = np.append(self.steps[0], values), np.append(values, self.steps[-1])
+        first, last = np.append(0, up_to), np.append(below, len(self.tally.values))
+        reached = self.shares.searchsorted(levels)
+        crossing, middle = self.steps[reached].clip(start, end), reached.clip(first, last)
+
+        def above_level(step_from: np.ndarray, x_from: np.ndarray, step_to: np.ndarray, x_to: np.ndarray) -> np.ndarray:
+            share_from, share_to = self.shares[step_from], self.shares[step_to]
+            whole_steps = self.steps[step_to] - self.steps[step_from]
+            rise = self.areas[step_to] - self.areas[step_from] - share_from * whole_steps
+            rise += (share_to - share_from) * (x_to - self.steps[step_to])
+            return (share_from - levels) * (x_to - x_from) + rise
+
+        halves = above_level(first, start, middle, crossing), above_level(middle, crossing, last, end)
+        return sum(np.abs(half).sum() for half in halves)
+
+    def difference_parts(self, current: Tally) -> dict:
+        """What the slice adds to each measure of difference. Most need values on both sides."""
+        below, up_to = (self.tally.values.searchsorted(current.values, side) for side in ("left", "right"))
+        ref, cur = self.ranks[up_to] - self.ranks[below], current.counts
+        seen = ref > 0
+        parts = {"unseen_values": (~seen).sum()}
+        if not self.tally.total or not current.total:
+            return parts
+
+        levels = current.ranks() / current.total
+        gaps = np.append(self.shares[below] - levels[:-1], self.shares[up_to] - levels[1:])
+        p, q = ref[seen] / self.tally.total, cur[seen] / current.total
+        # The values that only one side takes all count alike, so their total shares are enough.
+        ref_only = (self.ranks[-1] - self.ranks[0] - ref.sum()) / self.tally.total
+        cur_only = cur[~seen].sum() / current.total
+        shared = (p * np.log(2 * p / (p + q)) + q * np.log(2 * q / (p + q))).sum()
+        holds_top = levels[-1] == 1
+        return parts | {
+            "largest_gap": np.abs(gaps).max(initial=0),
+            "area": self._area_against(current.values, levels, below, up_to),
+            "divergence": (shared + (ref_only + cur_only) * math.log(2)) / 2,
+            "chi_square": (((q - p) ** 2 / p).sum() + ref_only) * current.total,
+            "ref_at_top": ref[-1:].sum() if holds_top else 0,
+            "cur_at_top": cur[-1:].sum() if holds_top else 0,
+        }
 
 
-def _side_summary(side: str) -> dict[str, str]:
-    own = f"if({side} > 0, value, NULL)"
-    mean = f"try_divide(all_{side}_sum, all_{side})"
-    squares = f"if(min({own}) = max({own}), 0D, sum({side} * pow({own} - {mean}, 2)))"
+def _slice_parts(groups: Sequence[int], piece: Slice) -> Iterator[dict]:
+    reference = _Reference(piece)
+    summary = _summary_parts("ref", reference.tally)
+    for group in groups:
+        current = piece.tallies[group]
+        yield {"owner": group, **summary, **_summary_parts("cur", current), **reference.difference_parts(current)}
 
-    def quantile(q: float) -> str:
-        position = f"{q}D * (all_{side} - 1)"
-        low, high = (f"min(if(cum_{side} > {edge}({position}), {own}, NULL))" for edge in ("floor", "ceil"))
-        return f"{low} + pmod({q}D * (sum({side}) - 1), 1) * ({high} - {low})"
 
-    return {
-        f"{SIDES[side]}_count": f"sum({side})",
-        f"{side}_distinct": f"count({own})",
-        f"{side}_mean": f"max({mean})",
-        f"{side}_std": f"if(sum({side}) > 1, sqrt({squares} / (sum({side}) - 1)), NULL)",
-        f"{side}_std_pop": f"sqrt(try_divide({squares}, sum({side})))",
-        f"{side}_min": f"min({own})",
-        f"{side}_max": f"max({own})",
-        **{f"{side}_{name}": quantile(q) for name, q in QUARTILES.items()},
-    }
+def _side_summary(side: str) -> dict[str, str]:
+    """The aggregates that fold one side's parts into its summary."""
+    count = f"sum({side}_count)"
+    between = f"{side}_count * pow(try_divide({side}_sum, {side}_count) - {side}_center, 2)"
+    squares = f"if(min({side}_min) = max({side}_max), 0D, sum({side}_squares + {between}))"
 
+    def quartile(name: str, q: float) -> str:
+        low, high = (f"max({side}_{name}_{neighbour})" for neighbour in _NEIGHBOURS)
+        return f"{low} + pmod({q}D * ({count} - 1), 1) * ({high} - {low})"
 
-def _distances() -> dict[str, str]:
-    gap = "abs(try_divide(cum_ref, all_ref) - try_divide(cum_cur, all_cur))"
     return {
-        "distinct_values": "count(*)",
-        "largest_gap": f"max({gap})",
-        "area": f"sum({gap} * coalesce(next_value - value, 0D))",
-        "divergence": f"sum({DIVERGENCE_TERM})",
-        "chi_square": f"sum({CHI_SQUARE_TERM})",
-        "unseen_values": "count_if(ref = 0)",
-        "ref_at_top": "sum(if(next_value IS NULL, ref, 0))",
-        "cur_at_top": "sum(if(next_value IS NULL, cur, 0))",
+        f"{SIDES[side]}_count": count,
+        f"{side}_distinct": f"sum({side}_distinct)",
+        f"{side}_mean": f"max({side}_center)",
+        f"{side}_std": f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL)",
+        f"{side}_std_pop": f"sqrt(try_divide({squares}, {count}))",
+        f"{side}_min": f"min({side}_min)",
+        f"{side}_max": f"max({side}_max)",
+        **{f"{side}_{name}": quartile(name, q) for name, q in QUARTILES.items()},
     }
 
 
-def ladder_statistics(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of weighted values, each side's summary and the raw measures of their difference.
-
-    Catalyst drops whatever a caller does not select. The measures of difference are:
+def compare_groups(
+    reference: DataFrame,
+    current: DataFrame,
+    key: str,
+    groups: Sequence[int],
+    features: Sequence[str] = FEATURES,
+    marks: int | None = None,
+) -> DataFrame:
+    """For each feature and each of the ``groups`` in the int column ``key``, both sides' summaries and the
+    raw measures of their difference:
 
     * ``largest_gap`` and ``area``: between the two cumulative distributions;
     * ``divergence``: the Jensen-Shannon divergence of the value shares;
     * ``chi_square``: against the reference shares, leaving out the ``unseen_values`` the reference lacks;
-    * ``ref_at_top`` and ``cur_at_top``: the counts of the greatest value.
-    """
-    counts = materialize(value_counts(weighted, keys))
-    sums = [f"{side}_sum" for side in SIDES]
-    counts = counts.selectExpr("*", *(f"{side} * value AS {side}_sum" for side in SIDES))
-    ladder = running_totals(counts, keys, "value", list(SIDES), totals=sums, following=["value"])
-    return ladder.groupBy(*keys).agg(*named(**_side_summary("ref"), **_side_summary("cur"), **_distances()))
-
-
-def for_every_feature(statistics: DataFrame, grid: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """One row per row of ``grid``; where there were no values at all, the ``counts`` are 0."""
-    keys = [name for name in grid.columns if name in statistics.columns]
-    return grid.join(statistics, keys, "left").fillna(0, list(counts))
+    * ``ref_at_top`` and ``cur_at_top``: both sides' counts of the group's greatest value.
 
-
-def compare(reference: DataFrame, current: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per feature with the ladder statistics of reference against current."""
-    statistics = ladder_statistics(paired_values(reference, current, features), ["feature"])
-    counts = ["reference_count", "current_count", "distinct_values", "ref_distinct", "cur_distinct"]
-    return for_every_feature(statistics, name_frame(reference.sparkSession, features), counts)
+    All are exact, unless ``marks`` asks for the pooled values of ``slices.measure_slices``.
+    """
+    sources = [owned(reference, str(_REFERENCE), features), owned(current, key, features)]
+    parts = measure_slices(sources, features, partial(_slice_parts, groups), ddl(_PART_TYPES), marks)
+    whole = over([key, "feature"])
+    centers = (f"try_divide(sum({side}_sum) {whole}, sum({side}_count) {whole}) AS {side}_center" for side in SIDES)
+    measures = {name: f"sum({name})" for name in _SUMMED_PARTS} | {
+        "largest_gap": "max(largest_gap)",
+        "distinct_values": "sum(ref_distinct + unseen_values)",
+    }
+    return (
+        parts.withColumnRenamed("owner", key)
+        .selectExpr("*", *centers)
+        .groupBy(key, "feature")
+        .agg(*named(**_side_summary("ref"), **_side_summary("cur"), **measures))
+    )
+
+
+def compare(
+    reference: DataFrame, current: DataFrame, features: Sequence[str] = FEATURES, marks: int | None = None
+) -> DataFrame:
+    """One row per feature with the measures of ``compare_groups``, for all the current rows as one group."""
+    return compare_groups(reference, current.withColumn("whole", F.lit(0)), "whole", [0], features, marks).drop("whole")
 
 
 def summaries(comparison: DataFrame, reference_rows: int, current_rows: int) -> DataFrame:

@@ -128,7 +128,10 @@ def with_chosen_test(comparison: DataFrame) -> DataFrame:
     chosen = comparison.select(
         "*", *named(test_name=_tested(choice), z=_z("ref_at_top", "cur_at_top"), scaled_gap=_SCALED_GAP)
     )
-    p_value = f"CASE test_name WHEN 'proportion_z' THEN {_Z_P} WHEN 'chi_square' THEN {_CHI_SQUARE_P} WHEN 'ks' THEN {_KS_P} END"
+    p_value = (
+        f"CASE test_name WHEN 'proportion_z' THEN {_Z_P} WHEN 'chi_square' THEN {_CHI_SQUARE_P} "
+        f"WHEN 'ks' THEN {_KS_P} END"
+    )
     distance = f"CASE test_name WHEN 'jensen_shannon' THEN {_JENSEN_SHANNON} WHEN 'wasserstein' THEN {NORMED_AREA} END"
     return _with_p_value(chosen, p_value).selectExpr(
         *comparison.columns,

@@ -14,13 +14,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import named, numbers, over
+from scorewatch.functions.columns import named, number, numbers, over
 from scorewatch.session import materialize
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 # Up to this many rows, Spark's top-k (a heap per task, merged in one) is cheaper than ranking.
 TOP_K_LIMIT = 100_000
+FLOOR_ACCURACY = 500
 
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -59,53 +60,29 @@ def running_totals(
     by: str,
     running: Sequence[str],
     *,
-    totals: Sequence[str] = (),
     descending: bool = False,
     tie_break: str | None = None,
-    following: Sequence[str] = (),
-    tied: Sequence[str] = (),
 ) -> DataFrame:
-    """Add per group of ``keys``, in the order of the finite number ``by``:
+    """For each column ``c`` in ``running`` add ``cum_<c>``, its sum up to and including the row in the order
+    of the finite number ``by``, and ``all_<c>``, its whole sum, both within the row's group of ``keys``.
 
-    * ``cum_<c>``, the sum up to and including the row, for each column in ``running``;
-    * ``all_<c>``, the group's sum, for each column in ``running`` and ``totals``;
-    * ``next_<c>``, the next row's value, for each column in ``following``;
-    * ``tied_<c>``, the sum over the rows with the same ``by``, for each column in ``tied``.
-
-    Keys are not null. ``by`` is unique within a group, unless the integer ``tie_break`` settles the order
-    or ``tied`` is asked for; in that case the few rows of a tie enter the running sums together. The input
-    is read three times, so it should be a plain scan or materialized.
+    Keys are not null. ``by`` is unique within a group, unless the integer ``tie_break`` settles the order.
+    The input is read three times, so it should be a plain scan or materialized.
     """
     position = f"-{by}" if descending else by
-    order = f"{position}, {tie_break}" if tie_break else position
     sliced = _sliced(rows, position, tie_break)
     part = [*keys, "_slice"]
-    summed = [*running, *totals]
 
-    first_row = f"struct({order})" if tie_break else position
-    per_slice = sliced.groupBy(*part).agg(
-        *named(**{f"_sum_{c}": f"sum({c})" for c in summed}),
-        *named(**{f"_first_{c}": f"min_by({c}, {first_row})" for c in following}),
-    )
+    per_slice = sliced.groupBy(*part).agg(*named(**{f"_sum_{c}": f"sum({c})" for c in running}))
     carried = per_slice.selectExpr(
         *part,
         *(f"coalesce(sum(_sum_{c}) {over(keys, '_slice', BEFORE_HERE)}, 0) AS _before_{c}" for c in running),
-        *(f"sum(_sum_{c}) {over(keys)} AS all_{c}" for c in summed),
-        *(f"lead(_first_{c}) {over(keys, '_slice')} AS _after_{c}" for c in following),
-    )
-    so_far = over(part, order, "RANGE UNBOUNDED PRECEDING" if tied else UP_TO_HERE)
-    within = sliced.selectExpr(
-        "*",
-        *(f"sum({c}) {so_far} AS _within_{c}" for c in running),
-        *(f"sum({c}) {over(part, order, 'RANGE CURRENT ROW')} AS tied_{c}" for c in tied),
-        *(f"lead({c}) {over(part, order)} AS _next_{c}" for c in following),
+        *(f"sum(_sum_{c}) {over(keys)} AS all_{c}" for c in running),
     )
+    so_far = over(part, f"{position}, {tie_break}" if tie_break else position, UP_TO_HERE)
+    within = sliced.selectExpr("*", *(f"sum({c}) {so_far} AS _within_{c}" for c in running))
     return within.join(carried, part).selectExpr(
-        *rows.columns,
-        *(f"_before_{c} + _within_{c} AS cum_{c}" for c in running),
-        *(f"all_{c}" for c in summed),
-        *(f"coalesce(_next_{c}, _after_{c}) AS next_{c}" for c in following),
-        *(f"tied_{c}" for c in tied),
+        *rows.columns, *(f"_before_{c} + _within_{c} AS cum_{c}" for c in running), *(f"all_{c}" for c in running)
     )
 
 
@@ -124,13 +101,22 @@ def share_of(count: str, share: float) -> str:
     return f"({count} * {fraction.numerator} div {fraction.denominator})"
 
 
+def floor_of_top(score: str, share: float) -> str:
+    """An aggregate: a score that every row in the best-scoring share reaches, and few others.
+
+    It is a sketched quantile, taken lower by twice the sketch's guaranteed rank error.
+    """
+    return f"percentile_approx({score}, {number(max(1 - share - 2 / FLOOR_ACCURACY, 0))}, {FLOOR_ACCURACY})"
+
+
 def top_share(rows: DataFrame, score: str, tie_break: str, share: float) -> DataFrame:
     """Exactly the ``floor(n * share)`` best-scoring rows, with their ``score_rank``.
 
-    As with running totals, the input should be a plain scan or materialized.
+    Rows that cannot be among them are not shuffled. The input should be a plain scan or materialized.
     """
-    ranks = ranked(rows, [], score, tie_break)
-    return ranks.where(f"score_rank <= {share_of('all_rows', share)}").drop("all_rows")
+    size, floor = rows.selectExpr(share_of("count(*)", share), f"coalesce({floor_of_top(score, share)}, 0)").first()
+    ranks = ranked(rows.where(f"{score} >= {number(floor)}"), [], score, tie_break)
+    return ranks.where(f"score_rank <= {size}L").drop("all_rows")
 
 
 def last_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

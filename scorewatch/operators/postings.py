@@ -24,7 +24,7 @@ def monthly_turnover(postings: DataFrame) -> DataFrame:
         "posting_id",
         "customer_id",
         f"trunc({utc_day('posted_at')}, 'month') AS month_start",
-        "lower(trim(direction)) AS side",
+        "translate(trim(direction), 'CDR', 'cdr') AS side",
         "amount",
     ).where(f"customer_id IS NOT NULL AND side IN ('cr', 'dr') AND {is_finite('amount')}")
     monthly = {f"{side}_amt_mtd_fcy_casa": f"sum(if(side = '{side}', amount, 0D))" for side in ("cr", "dr")}

@@ -4,12 +4,14 @@ Every function takes rows with a finite ``score`` and a ``target`` of 0 or 1, an
 ``keys`` by itself. Tied scores enter together, so no result depends on the order of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from scorewatch.functions.columns import holds, is_finite, named, number, over
-from scorewatch.operators.ordering import ranked, running_totals, share_of
+from scorewatch.operators.lookups import join_lookup
+from scorewatch.operators.ordering import floor_of_top, ranked, running_totals, share_of
+from scorewatch.operators.slices import Slice, measure_slices
 from scorewatch.schema import DECISION_THRESHOLD, LABELLED
 from scorewatch.session import materialize
 
@@ -22,8 +24,8 @@ _WIDE = "decimal(19, 0)"
 _GAP = f"abs(cast(cum_pos AS {_WIDE}) * all_neg - cast(cum_neg AS {_WIDE}) * all_pos)"
 _PAIRS = "(double(sum(pos)) * sum(neg))"
 # Twice the number of positive-negative pairs that the positive wins, a tie counting half.
-HALF_WINS = f"sum(cast(neg AS {_WIDE}) * (2 * cum_pos - pos))"
-AUC = f"try_divide(double({HALF_WINS}), 2 * {_PAIRS})"
+_HALF_WINS = f"sum(cast(neg AS {_WIDE}) * (2 * cum_pos - pos))"
+AUC = f"try_divide(double({_HALF_WINS}), 2 * {_PAIRS})"
 KS = f"try_divide(double(max({_GAP})), {_PAIRS})"
 
 
@@ -49,6 +51,27 @@ def auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return score_ladder(scores, keys).groupBy(*keys).agg(*measures)
 
 
+def _wins_within(piece: Slice) -> Iterator[dict]:
+    negatives, positives = piece.tallies[0], piece.tallies[1]
+    ranks = negatives.ranks()
+    beaten = sum(ranks[negatives.values.searchsorted(positives.values, side)] for side in ("left", "right"))
+    # Python's integers do not overflow.
+    half_wins = positives.counts.astype(object) @ beaten.astype(object) if len(beaten) else 0
+    yield {"pos": positives.counts.sum(), "neg": negatives.counts.sum(), "half_wins": half_wins}
+
+
+def auc_by_position(rows: DataFrame, width: int) -> DataFrame:
+    """The ``auc`` at each ``position``, from 0, of an array of ``scores`` that every row has beside its target.
+
+    All positions share one denominator, so their whole-number ``half_wins`` compare the AUCs exactly.
+    """
+    source = rows.select(*named(owner="bigint(target)", features="scores"))
+    schema = "pos bigint, neg bigint, half_wins decimal(28, 0)"
+    parts = measure_slices([source], [str(position) for position in range(width)], _wins_within, schema)
+    measures = named(half_wins="sum(half_wins)", auc=f"try_divide(double(sum(half_wins)), 2 * {_PAIRS})")
+    return parts.groupBy(*named(position="int(feature)")).agg(*measures)
+
+
 def ks_cutoff(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest gap between the classes' cumulative shares, and the highest score that reaches it."""
     point = f"struct({_GAP} AS gap, score, cum_pos, cum_neg, all_pos, all_neg)"
@@ -98,18 +121,22 @@ def ks_points(scores: DataFrame, keys: Sequence[str], tie_break: str) -> DataFra
 
 
 def top_lift(scores: DataFrame, keys: Sequence[str], tie_break: str, share: float = TOP_SHARE) -> DataFrame:
-    """The target rate of the best-scoring share of the rows, against the rate of all of them."""
-    on_top = f"score_rank <= {share_of('all_rows', share)}"
+    """The target rate of the best-scoring share of the rows, against the rate of all of them.
+
+    Only the rows that can be in that share are ranked.
+    """
+    overall = named(row_count="count(*)", overall_rate="avg(target)", floor=floor_of_top("score", share))
+    outcomes = scores.select(*keys, tie_break, "score", "target")
+    candidates = join_lookup(outcomes, outcomes.groupBy(*keys).agg(*overall), keys).where("score >= floor")
+    on_top = f"score_rank <= {share_of('row_count', share)}"
     counts = named(
-        row_count="count(*)",
         top_rows=f"count_if({on_top})",
-        top_positives=f"count_if({on_top} AND pos = 1)",
+        top_positives=f"count_if({on_top} AND target = 1)",
         cut_score=f"min(if({on_top}, score, NULL))",
-        overall_rate="avg(pos)",
     )
     return (
-        _ranked_outcomes(scores, keys, tie_break)
-        .groupBy(*keys)
+        ranked(materialize(candidates), keys, "score", tie_break)
+        .groupBy(*keys, "row_count", "overall_rate")
         .agg(*counts)
         .selectExpr(
             *keys,

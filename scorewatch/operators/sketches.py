@@ -1,7 +1,6 @@
 """Cheap screening of very large tables, within stated errors.
 
-Every row contributes, but a task sends on only a sketch of fixed size per group, so nothing is sorted and
-the shuffles do not grow with the table.
+Every row contributes, but tasks send on only sketches of fixed size in place of their rows.
 """
 
 from collections.abc import Sequence
@@ -9,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scorewatch.functions.columns import named, number, numbers, over, texts
-from scorewatch.operators.distributions import QUARTILES, SIDES, feature_values, for_every_feature, paired_values
-from scorewatch.operators.drift import DISTANCE_LIMIT, MIN_DEVIATION
+from scorewatch.operators.distributions import QUARTILES, SIDES, compare, feature_values, for_every_feature
+from scorewatch.operators.drift import DISTANCE_LIMIT, NORMED_AREA
 from scorewatch.operators.lookups import name_frame
 from scorewatch.operators.ordering import UP_TO_HERE
 from scorewatch.schema import FEATURES, NUMERIC_FEATURES
-from scorewatch.session import materialize
 
 # A distribution is stood in for by this many evenly spaced quantiles, each found to one rank in ACCURACY.
 # Its cumulative shares are then off by at most 1 / (2 * POINTS) + 1 / ACCURACY = 0.0007.
@@ -22,8 +20,8 @@ POINTS = 1000
 ACCURACY = 5000
 # 2 ** 15 registers count distinct values with a standard error of 0.6%.
 DISTINCT_BITS = 15
-# The grid on which areas are measured: this wide in reference deviations, and in the tails this share of z.
-GRID_STEP = 0.005
+# Distances are measured on runs that keep the values at this many ranks and pool the rest.
+MARKS = 2000
 
 
 def _quantile_points(value: str) -> str:
@@ -92,45 +90,16 @@ def sketched_summaries(reference: DataFrame, current: DataFrame, features: Seque
 def sketched_distances(
     reference: DataFrame, current: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
 ) -> DataFrame:
-    """The KS statistic within 0.0015, and the normed Wasserstein distance within 0.005 plus 0.25%.
+    """The KS statistic and the normed Wasserstein distance from pooled values, at a small part of the shuffle.
 
-    Quantiles say nothing about how far a tail reaches, so the area is measured in a second scan, on a grid
-    of z-scores that is even up to 1 and logarithmic beyond. No value moves by more than half a step.
+    KS is within pi / MARKS = 0.0016 of the exact value. A pool keeps its mean, so the area changes only
+    within the pools in which the two distributions cross.
     """
-    values = paired_values(reference, current, features)
-    ours, theirs = "if(ref = 1, value, NULL)", "if(cur = 1, value, NULL)"
-    sketches = materialize(
-        values.groupBy("feature").agg(
-            *named(
-                reference_count="sum(ref)",
-                current_count="sum(cur)",
-                center=f"avg({ours})",
-                unit=f"greatest(stddev_pop({ours}), {number(MIN_DEVIATION)})",
-                ours=_quantile_points(ours),
-                theirs=_quantile_points(theirs),
-            )
-        )
-    )
-    comparable = sketches.where("reference_count > 0 AND current_count > 0")
-    gaps = _point_ladder(comparable, ["feature"], "ours", "theirs").groupBy("feature")
-    gaps = gaps.agg(*named(ks_statistic="least(max(abs(cum_a - cum_b)), 1D)"))
-
-    # One row per feature, so the broadcast is bounded by the feature list.
-    scales = comparable.select("feature", "reference_count", "current_count", "center", "unit").hint("broadcast")
-    step = number(GRID_STEP)
-    cells = (
-        values.join(scales, "feature")
-        .selectExpr("*", "(value - center) / unit AS z")
-        .groupBy("feature", *named(cell=f"rint(if(abs(z) <= 1, z, sign(z) * (1 + ln(abs(z)))) / {step}) * {step}"))
-        .agg(*named(surplus="sum(ref) / max(reference_count) - sum(cur) / max(current_count)"))
-        .selectExpr("*", "if(abs(cell) <= 1, cell, sign(cell) * exp(abs(cell) - 1)) AS z")
-    )
-    gap, width = f"abs(sum(surplus) {over(['feature'], 'z', UP_TO_HERE)})", f"lead(z) {over(['feature'], 'z')} - z"
-    areas = cells.selectExpr("feature", f"{gap} * coalesce({width}, 0D) AS area").groupBy("feature")
-    areas = areas.agg(*named(normed_distance="sum(area)"))
-
-    counts = sketches.select("feature", "reference_count", "current_count")
-    listed = for_every_feature(counts, name_frame(reference.sparkSession, features), counts.columns[1:])
-    return listed.join(gaps.join(areas, "feature"), "feature", "left").selectExpr(
-        "*", f"normed_distance >= {number(DISTANCE_LIMIT)} AS drifted"
+    return compare(reference, current, features, MARKS).selectExpr(
+        "feature",
+        "reference_count",
+        "current_count",
+        "largest_gap AS ks_statistic",
+        f"{NORMED_AREA} AS normed_distance",
+        f"{NORMED_AREA} >= {number(DISTANCE_LIMIT)} AS drifted",
     )

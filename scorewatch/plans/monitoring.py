@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewatch.functions.columns import named, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_day
 from scorewatch.operators import captures, drift, sketches
-from scorewatch.operators.distributions import compare, summaries
+from scorewatch.operators.distributions import compare, compare_groups, summaries
 from scorewatch.operators.features import SHIFT_STRENGTH, SHIFTED_FEATURES, shifted_features
-from scorewatch.operators.timeline import compare_groups
 from scorewatch.plans.analysis import (
     CATALOG_SCHEMA,
     MIN_SAMPLES,
@@ -24,7 +23,7 @@ from scorewatch.plans.analysis import (
     publish,
 )
 from scorewatch.schema import BINARY_FEATURES, NUMERIC_FEATURES
-from scorewatch.session import concurrently, materialize, small_frame
+from scorewatch.session import concurrently, small_frame
 from scorewatch.sources.tables import read_split
 from scorewatch.sources.workspace import Workspace
 
@@ -37,6 +36,13 @@ def _sides(spark: SparkSession, data_dir: str, out_dir: str | None) -> list[Data
     return concurrently(spark, workspace.reference, workspace.traffic)
 
 
+def _tests_by_day(reference: DataFrame, traffic: DataFrame, day: str, size: str) -> DataFrame:
+    """The chosen test for each feature and each value of the column ``day``, with that day's rows as ``size``."""
+    sizes = dict(traffic.groupBy(day).count().collect())
+    tests = drift.with_chosen_test(compare_groups(reference, traffic, day, sorted(sizes)))
+    return tests.join(small_frame(traffic.sparkSession, sizes.items(), f"{day} int, {size} bigint"), day)
+
+
 def analyze_drift(
     spark: SparkSession,
     data_dir: str,
@@ -137,8 +143,7 @@ def daily_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Backfill the drift timeline by testing each day's whole traffic. Days with too little are not tested."""
     reference, traffic = _sides(spark, data_dir, out_dir)
     traffic = traffic.select("*", *named(day=f"int({period_no('received_at', DAY_SECONDS)})"))
-    days = materialize(traffic.groupBy("day").agg(*named(capture_count="count(*)")))
-    return drift.with_chosen_test(compare_groups(reference, traffic, "day", days)).selectExpr(
+    return _tests_by_day(reference, traffic, "day", "capture_count").selectExpr(
         "date_from_unix_date(day) AS capture_date",
         "feature",
         "capture_count",
@@ -158,10 +163,8 @@ def drift_report_catalog(
     workspace = Workspace(spark, data_dir, out_dir)
     reference = workspace.reference()
     windows = captures.by_night(workspace.traffic(), window, NIGHTLY_HOUR)
-    nights = windows.groupBy("check_day").agg(*named(current_samples="count(*)"))
-    nights = materialize(nights.where(f"current_samples >= {MIN_SAMPLES} AND {not reference.isEmpty()}"))
-
-    tests = drift.with_chosen_test(compare_groups(reference, windows, "check_day", nights))
+    tests = _tests_by_day(reference, windows, "check_day", "current_samples")
+    tests = tests.where(f"current_samples >= {MIN_SAMPLES} AND {not reference.isEmpty()}")
     details = named(tests=f"array_sort(collect_list(struct({', '.join(TEST_COLUMNS)})))")
     reports = (
         drift.verdict(tests, ["check_day", "current_samples"], also=details)

@@ -1,9 +1,10 @@
-"""The delivered tables: ``NAME.parquet``, a file or a folder, inside a data folder."""
+"""The delivered tables: ``NAME.parquet`` or else ``NAME.csv``, a file or a folder, inside a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.schema import CUSTOMER_TYPES, FEATURE_TYPES, NODES_TYPE, WEIGHTS_TYPE, ddl, require_columns
 from scorewatch.session import allow_wide_rows
+from scorewatch.sources.storage import Folder
 
 TABLES = {
     "card_features": {"customer_id": "bigint", "split_name": "string", **FEATURE_TYPES, "target": "int"},
@@ -96,10 +97,21 @@ def table_schema(name: str) -> str:
     return ddl(TABLES[name])
 
 
+def _read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """CSV files with a header, their columns in any order. A cell that does not fit its type fails the job."""
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
+    names = spark.read.csv(path, header=True).columns
+    return spark.read.csv(path, ddl({f"`{name}`": types.get(name, "string") for name in names}), **options)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivered table. Its stored schema is checked, since an imposed one hides absent columns as nulls."""
+    """A delivered table. Its stored columns are checked, since an imposed schema hides absent ones as nulls."""
     allow_wide_rows(spark)
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    folder = Folder(spark, data_dir)
+    if folder.matches(f"{name}.csv") and not folder.matches(f"{name}.parquet"):
+        rows = _read_csv(spark, f"{data_dir}/{name}.csv", TABLES[name])
+    else:
+        rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(rows, TABLES[name], name)
     return rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from scorewatch.functions.columns import holds, named, text
 from scorewatch.operators.captures import record_time
 from scorewatch.schema import FEATURES
-from scorewatch.session import materialize, setting
+from scorewatch.session import materialize, setting, spread
 
 BATCH_ENDPOINT = "/capture/batch"
 REFERENCE_ENDPOINT = "/reference"
@@ -36,7 +36,7 @@ def parse_uploads(uploads: DataFrame, endpoint: str) -> DataFrame:
     only_objects = holds("forall(data, record -> try_cast(record AS struct<age: variant>) IS NOT NULL)")
     only_strings = holds("size(names) > 0 AND forall(names, name -> schema_of_variant(name) <=> 'STRING')")
     parsed = (
-        uploads.where(uploads.endpoint == endpoint)
+        spread(uploads.where(uploads.endpoint == endpoint))
         .selectExpr("upload_id", "received_at", "body", f"{wrapped} AS wrapped")
         .selectExpr("*", f"{whole} AS document")
         .selectExpr(
@@ -73,7 +73,7 @@ def upload_records(parsed: DataFrame) -> DataFrame:
     )
     # Whole numbers too long for a bigint are parsed as decimals without a fraction.
     version_types = text(r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z")
-    version = f"if(schema_of_variant(json_model_version) RLIKE {version_types}, cast(json_model_version AS string), NULL)"
+    version = f"if(schema_of_variant(json_model_version) RLIKE {version_types}, string(json_model_version), NULL)"
     return records.selectExpr(
         *kept,
         f"{record_time(_string('json_timestamp'))} AS record_time",

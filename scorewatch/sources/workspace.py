@@ -38,7 +38,9 @@ class Workspace:
     def journal(self, name: str, file_format: str = "parquet") -> AppendTable:
         return AppendTable(self.spark, self.path(name), file_format)
 
-    def publish(self, folder: str, version: int | None = None, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    def publish(
+        self, folder: str, version: int | None = None, **tables: Callable[[], DataFrame]
+    ) -> dict[str, DataFrame]:
         """Build and replace several independent tables of a folder side by side; return them as stored."""
 
         def write(name: str) -> DataFrame:

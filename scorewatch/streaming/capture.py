@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.functions.columns import finite, number, over
-from scorewatch.operators.captures import PRODUCTION_SCHEMA, production_records
+from scorewatch.operators.captures import PRODUCTION_SCHEMA, arrivals_per_minute, production_records
 from scorewatch.plans.analysis import TEST_COLUMNS, WINDOW_ROWS, analyse
-from scorewatch.session import concurrently
+from scorewatch.session import concurrently, materialize
 from scorewatch.sources.workspace import Workspace
 from scorewatch.streaming.runner import Stream
 from scorewatch.streaming.state import CaptureBuffer, CaptureCount
@@ -54,7 +54,8 @@ def stream_retention(
     buffer, count = CaptureBuffer(stream, size), CaptureCount(stream)
 
     def handle(captures: DataFrame, batch_id: int) -> None:
-        concurrently(spark, lambda: buffer.add(captures), lambda: count.add(captures, batch_id))
+        per_minute = materialize(arrivals_per_minute(captures))
+        concurrently(spark, lambda: buffer.add(captures, per_minute), lambda: count.upsert(per_minute, batch_id))
 
     stream.run(stream.source("captures"), handle)
     return buffer.read().selectExpr(

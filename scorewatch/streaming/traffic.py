@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import finite, is_finite, number
+from scorewatch.functions.columns import finite, is_finite, named, number
 from scorewatch.functions.times import MICROS, period_start, seconds_between
 from scorewatch.operators import service
 from scorewatch.operators.timeseries import SERIES
@@ -104,12 +104,14 @@ def stream_error_rate(
         f"int({service.IS_PREDICTION}) AS predictions",
         f"int(({service.ERROR_TYPE}) IS NOT NULL) AS errors",
     )
-    return _keep_totals(
-        stream,
-        outcomes.where("predictions + errors > 0"),
-        WindowTable(stream, rollup),
-        lambda calls: _sliding(calls, service.WINDOW_SECONDS),
-    ).select("window_start", "window_end", "predictions", "errors", "error_rate", "color")
+
+    def per_window(calls: DataFrame) -> DataFrame:
+        """A call lies in ten windows, so calls are added up per slide before they are copied into them."""
+        slides = calls.groupBy(*named(called_at=period_start("called_at", SLIDE_SECONDS)))
+        return _sliding(slides.agg(*named(**rollup.measures)), service.WINDOW_SECONDS)
+
+    windows = _keep_totals(stream, outcomes.where("predictions + errors > 0"), WindowTable(stream, rollup), per_window)
+    return windows.select("window_start", "window_end", "predictions", "errors", "error_rate", "color")
 
 
 def stream_latency_quantiles(
@@ -196,10 +198,14 @@ def stream_late_calls(
         ["window_start"], {**_sums("on_time_calls", "late_calls"), "max_delay_seconds": "max(max_delay_seconds)"}
     )
     # Only a late call is needed whole, so the others travel as three columns.
-    calls = stream.source("api_calls").selectExpr("call_id", "called_at", "logged_at", f"if({late}, struct(*), NULL) AS late")
+    whole_if_late = f"if({late}, struct(*), NULL) AS late"
+
+    def set_aside(calls: DataFrame, batch_id: int) -> None:
+        side_table.append(calls.where("late IS NOT NULL").select("late.*"), stream.label(batch_id))
+
     return _keep_totals(
         stream,
-        calls,
+        stream.source("api_calls").selectExpr("call_id", "called_at", "logged_at", whole_if_late),
         WindowTable(stream, rollup),
         lambda calls: calls.selectExpr(
             _fixed_window(),
@@ -207,7 +213,7 @@ def stream_late_calls(
             "int(late IS NOT NULL) AS late_calls",
             f"{delay} AS max_delay_seconds",
         ),
-        lambda calls, batch_id: side_table.append(calls.where("late IS NOT NULL").select("late.*"), stream.label(batch_id)),
+        set_aside,
     )
 
 

@@ -6,9 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from scorewatch.operators.distributions import compare
+from scorewatch.operators.distributions import compare, compare_groups
 from scorewatch.operators.features import SHIFTED_FEATURES, shifted_features
-from scorewatch.operators.timeline import compare_groups
 from scorewatch.plans import capturing, monitoring
 from scorewatch.schema import FEATURES
 from scorewatch.sources.tables import read_split, read_table
@@ -31,7 +30,7 @@ from tests.support import (
 def test_groups_measure_as_if_each_were_compared_alone(spark, odd_dir):
     reference = read_split(spark, odd_dir, "valid")
     traffic = read_table(spark, odd_dir, "captures").selectExpr("*", "least(capture_id % 200, 3) AS part")
-    found = by(compare_groups(reference, traffic, "part", traffic.select("part").distinct()), "part", "feature")
+    found = by(compare_groups(reference, traffic, "part", range(4)), "part", "feature")
 
     valid, captured = split_rows(odd_dir, "valid"), captured_rows(odd_dir)
     for (part, feature), row in found.items():
