@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorewatch.functions.columns import finite, finite_columns, holds, named, number, text
 from scorewatch.operators.cohorts import unique_customers
 from scorewatch.operators.distributions import feature_values
+from scorewatch.operators.ordering import running_totals
 from scorewatch.schema import CUSTOMER_TYPES, FEATURE_TYPES, FEATURES, LABELLED, NUMERIC_FEATURES, require_columns
 
 SEED = 42
@@ -110,3 +111,17 @@ def sample_customers(features: DataFrame, size: int, seed: int = SEED) -> DataFr
     """``size`` customers drawn without replacement, the same ones in any row order."""
     drawn = features.orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").limit(size)
     return drawn.selectExpr("customer_id", *finite_columns(FEATURE_TYPES))
+
+
+def draw_with_replacement(features: DataFrame, draws: int | None = None, seed: int = SEED) -> DataFrame:
+    """``draws`` customers, by default as many as there are, each drawn by itself and numbered by ``draw_no``.
+
+    Customers get dense numbers, and each draw picks one by its hash, so any row order gives the same draws.
+    """
+    size = features.count()
+    ids = features.selectExpr("customer_id", "1L AS n")
+    numbered = running_totals(ids, [], "customer_id", ["n"]).selectExpr("customer_id", "cum_n - 1 AS pick")
+    picks = features.sparkSession.range(size if draws is None else draws).selectExpr(
+        "id + 1 AS draw_no", f"pmod(xxhash64(id, {int(seed)}), {max(size, 1)}L) AS pick"
+    )
+    return picks.join(numbered, "pick").join(features, "customer_id").select("draw_no", *features.columns)

@@ -21,7 +21,7 @@ ACCURACY = 5000
 # 2 ** 15 registers count distinct values with a standard error of 0.6%.
 DISTINCT_BITS = 15
 # Distances are measured on runs that keep the values at this many ranks and pool the rest.
-MARKS = 2000
+MARKS = 2100
 
 
 def _quantile_points(value: str) -> str:
@@ -92,7 +92,7 @@ def sketched_distances(
 ) -> DataFrame:
     """The KS statistic and the normed Wasserstein distance from pooled values, at a small part of the shuffle.
 
-    KS is within pi / MARKS = 0.0016 of the exact value. A pool keeps its mean, so the area changes only
+    KS is within pi / MARKS = 0.0015 of the exact value. A pool keeps its mean, so the area changes only
     within the pools in which the two distributions cross.
     """
     return compare(reference, current, features, MARKS).selectExpr(

@@ -11,7 +11,13 @@ from scorewatch.functions.columns import named, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_day
 from scorewatch.operators import captures, drift, sketches
 from scorewatch.operators.distributions import compare, compare_groups, summaries
-from scorewatch.operators.features import SHIFT_STRENGTH, SHIFTED_FEATURES, shifted_features
+from scorewatch.operators.features import (
+    SEED,
+    SHIFT_STRENGTH,
+    SHIFTED_FEATURES,
+    draw_with_replacement,
+    shifted_features,
+)
 from scorewatch.plans.analysis import (
     CATALOG_SCHEMA,
     MIN_SAMPLES,
@@ -22,7 +28,7 @@ from scorewatch.plans.analysis import (
     catalog,
     publish,
 )
-from scorewatch.schema import BINARY_FEATURES, NUMERIC_FEATURES
+from scorewatch.schema import BINARY_FEATURES, FEATURES, NUMERIC_FEATURES
 from scorewatch.session import concurrently, small_frame
 from scorewatch.sources.tables import read_split
 from scorewatch.sources.workspace import Workspace
@@ -212,3 +218,31 @@ def rehearse_drift_alarm(
         .selectExpr("'normal' AS scenario", "*")
         .union(shifted.outcome(spark).selectExpr("'shifted' AS scenario", "*"))
     )
+
+
+def draw_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    draws: int | None = None,
+    strength: float | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Draw scoring requests from the test split with replacement, to try out serving before real traffic.
+
+    There are ``draws`` of them, by default one per test row. With a ``strength`` they drift as in
+    ``inject_drift``. They are written as ``drawn_requests``, in the layout of ``predict_requests``.
+    """
+    test = read_split(spark, data_dir, "test")
+    drawn = draw_with_replacement(test if strength is None else shifted_features(test, strength, seed), draws, seed)
+    values = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in FEATURES)
+    requests = drawn.selectExpr(
+        "draw_no AS request_id",
+        "current_timestamp() AS received_at",
+        "customer_id",
+        f"array({values}) AS features",
+        f"{texts(FEATURES)} AS feature_names",
+    )
+    written = Workspace(spark, data_dir, out_dir).snapshot("drawn_requests").write(requests)
+    return written.select("request_id", "customer_id", "features")

@@ -1,6 +1,7 @@
 """The Spark session, its shared folder and the few things that jobs do with it directly."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 # The JVM compiles no method with more bytes than this to machine code.
 JIT_METHOD_LIMIT = 8000
 
+_SETTING_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master`` it is left to spark-submit."""
@@ -89,10 +92,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting while the block runs."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    """Change one session setting while the block runs. Threads take turns, so none undoes another's change."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

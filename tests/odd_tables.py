@@ -72,7 +72,8 @@ def card_customers(rng: random.Random) -> list[dict]:
 
 def extract_lines(rng: random.Random) -> list[dict]:
     header = ",".join(CUSTOMER_TYPES)
-    odd_cells = ["", "NA", "NaN", " NA", "na", " 7 ", "+7", "-0", "1.", ".5", "1e3", "1.5E-2", "1d", "Infinity", "٣", "7\t"]
+    odd_cells = ["", "NA", "NaN", " NA", "na", " 7 ", "+7", "-0"]
+    odd_cells += ["1.", ".5", "1e3", "1.5E-2", "1d", "Infinity", "٣", "7\t"]
     odd_cells += ["7\n", "9223372036854775807", "9223372036854775808", "2147483648", "1 000", "0x1F", "007", "x" * 5000]
 
     def line() -> str:
@@ -140,11 +141,19 @@ def predict_requests(rng: random.Random) -> list[dict]:
         values = feature_values(rng, 1.0)
         values |= {name: rng.choice([0.5, 1.5, 2.5, 1.0, 40.5, NAN, -0.4]) for name in INTEGER_FEATURES}
         vector = [NAN if values[name] is None else float(values[name]) for name in FEATURES]
-        vector = rng.choice([vector] * 12 + [None, [], vector[:-1], vector * 3, [None, *vector[1:]], [INF, *vector[1:]]])
+        vector = rng.choice(
+            [vector] * 12 + [None, [], vector[:-1], vector * 3, [None, *vector[1:]], [INF, *vector[1:]]]
+        )
         names = rng.choice([None, None, [], list(FEATURES), ["age", "age", None, "Âge "], [*reversed(FEATURES), "x"]])
         customer = rng.choice([None, i])
         rows.append(
-            {"request_id": i, "received_at": at(i // 2 * 3600), "customer_id": customer, "features": vector, "feature_names": names}
+            {
+                "request_id": i,
+                "received_at": at(i // 2 * 3600),
+                "customer_id": customer,
+                "features": vector,
+                "feature_names": names,
+            }
         )
     return with_repeats(rng, rows)
 
@@ -196,7 +205,9 @@ def monitor_uploads(rng: random.Random) -> list[dict]:
     odd_values = [None, "7", "", True, {"age": 1}, [1], 1e300, -0.0, 10**18, 2.5e-9, 7, 7.0, "NaN"]
 
     def record() -> dict:
-        keys = rng.sample([*FEATURES[:6], "propensity_score", "timestamp", "model_version", "Age", "é"], rng.randint(0, 9))
+        keys = rng.sample(
+            [*FEATURES[:6], "propensity_score", "timestamp", "model_version", "Age", "é"], rng.randint(0, 9)
+        )
         return {key: rng.choice(odd_values) for key in keys}
 
     extras = [
@@ -246,14 +257,24 @@ def metric_samples(rng: random.Random) -> list[dict]:
             total = 0.0
             for seconds in sorted(rng.sample(moments, 50) + ([] if instance == "a" else [10800.001])):
                 total = rng.randint(0, 3) if rng.random() < 0.05 else total + rng.randint(0, 40) / 2
-                value = dirty(rng, rng.choice(gauges[series]) if series in gauges else float(total), junk=(None, NAN, INF))
+                value = dirty(
+                    rng, rng.choice(gauges[series]) if series in gauges else float(total), junk=(None, NAN, INF)
+                )
                 rows.append(
-                    {"metric": series[0], "instance_name": instance, "label_text": series[1], "scraped_at": at(seconds), "sample_value": value}
+                    {
+                        "metric": series[0],
+                        "instance_name": instance,
+                        "label_text": series[1],
+                        "scraped_at": at(seconds),
+                        "sample_value": value,
+                    }
                 )
     return with_repeats(rng, rows)
 
 
-def random_tree(rng: random.Random, tree_no: int, depth: int, features=FEATURES[:8], split_chance: float = 0.8) -> list[dict]:
+def random_tree(
+    rng: random.Random, tree_no: int, depth: int, features=FEATURES[:8], split_chance: float = 0.8
+) -> list[dict]:
     """A lopsided tree whose nodes are numbered with gaps and that may split on a feature repeatedly."""
     nodes, numbers = [], iter([0, *rng.sample(range(1, 9000), 8000)])
 
@@ -290,7 +311,12 @@ def model_registry(rng: random.Random) -> list[dict]:
         for version_no, stage in stages.items():
             linear = name == "card_uptake_linear"
             weights = [
-                {"feature": f, "center": 1.0, "spread": 0.5, "weight": 0.0 if f == "pressure_score" else rng.gauss(0, 0.05)}
+                {
+                    "feature": f,
+                    "center": 1.0,
+                    "spread": 0.5,
+                    "weight": 0.0 if f == "pressure_score" else rng.gauss(0, 0.05),
+                }
                 for f in FEATURES
             ]
             depths = [0] if version_no == 13 else [3, 0, 5, 2, 4]
@@ -303,7 +329,9 @@ def model_registry(rng: random.Random) -> list[dict]:
                     "run_id": None if (name, version_no) == ("unlogged", 3) else f"{name}-{version_no}",
                     "created_at": at(-version_no * 3 * 86400),
                     "intercept": -0.25,
-                    "nodes": [] if linear else [n for t, depth in enumerate(depths) for n in random_tree(rng, t, depth)],
+                    "nodes": [] if linear else [
+                        n for t, depth in enumerate(depths) for n in random_tree(rng, t, depth)
+                    ],
                     "weights": weights if linear else [],
                 }
             )
@@ -316,11 +344,24 @@ def run_log(rng: random.Random) -> list[dict]:
         for version_no in (*stages, 50, 51, 52):
             run = {"run_id": f"{name}-{version_no}", "experiment": name}
             for key in rng.choices(["valid_ks", "valid_lift10", "test_auc", "learning_rate", "num_leaves"], k=9):
-                entry = {"param_value": rng.choice(["0.050", None, "31"]), "metric_value": dirty(rng, rng.choice([0.35, 2.5]))}
-                entries.append({**run, "logged_at": at(rng.randint(0, 1)), "kind": rng.choice(["param", "metric"]), "entry_key": key, **entry})
+                entry = {
+                    "param_value": rng.choice(["0.050", None, "31"]),
+                    "metric_value": dirty(rng, rng.choice([0.35, 2.5])),
+                }
+                entries.append(
+                    {
+                        **run,
+                        "logged_at": at(rng.randint(0, 1)),
+                        "kind": rng.choice(["param", "metric"]),
+                        "entry_key": key,
+                        **entry,
+                    }
+                )
             final = 0.8 if name == "equal" else NAN if version_no == 52 else 0.86 - version_no % 50 / 100
             for seconds, value in ((0, 0.99), (1, 0.1), (1, final)):
-                entries.append({**run, "logged_at": at(seconds), "kind": "metric", "entry_key": "valid_auc", "metric_value": value})
+                entries.append(
+                    {**run, "logged_at": at(seconds), "kind": "metric", "entry_key": "valid_auc", "metric_value": value}
+                )
     rows = [{"entry_id": i, **entry} for i, entry in enumerate(entries)]
     rng.shuffle(rows)
     return rows

@@ -1,33 +1,39 @@
 """Every job whose result SQL can state gives that result: on delivered, on awkward and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scorewatch.jobs import JOBS
 from scorewatch.sql_checks import check_statements
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, rows_of
 
 CHECKED = list(check_statements())
-
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_delivered_tables(spark, small_dir, name):
-    expected = expected_rows(small_dir, name)
-    assert expected
-    assert_same_rows(JOBS[name](spark, small_dir), expected)
-
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_on_awkward_tables(spark, odd_dir, name):
-    expected = expected_rows(odd_dir, name)
-    assert expected
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
-
-
-@pytest.mark.parametrize("name", [name for name in CHECKED if name != "validate_feature_table"])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), expected_rows(empty_dir, name))
-
-
-@pytest.mark.parametrize("name", ["drift_by_feature", "daily_drift", "analyze_drift", "stream_retention"])
-def test_with_a_reference_large_enough_for_distances_and_a_full_buffer(spark, large_dir, name):
-    assert_same_rows(JOBS[name](spark, large_dir), expected_rows(large_dir, name))
+CASES = [
+    *(("small_dir", name) for name in CHECKED),
+    *(("odd_dir", name) for name in CHECKED),
+    *(("empty_dir", name) for name in CHECKED if name != "validate_feature_table"),
+    # Only these tables have a reference large enough for distances, and enough captures to fill the buffer.
+    *(("large_dir", name) for name in ("drift_by_feature", "daily_drift", "analyze_drift", "stream_retention")),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' rows. A job on small tables leaves most cores idle, so several run at a time."""
+
+    def run(data_dir: str, name: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, data_dir))
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(case["tables"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(tables, name): pool.submit(run, request.getfixturevalue(tables), name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_the_job_returns_what_its_statement_does(request, results, tables, name):
+    expected = expected_rows(request.getfixturevalue(tables), name)
+    assert expected or tables == "empty_dir"
+    assert_same_rows(results.pop((tables, name)).result(), expected)

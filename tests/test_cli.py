@@ -18,7 +18,9 @@ def test_a_jobs_keyword_parameters_are_its_options():
     assert (options.force, options.dry_run, options.window, options.threshold) == (False, True, None, 0.2)
 
 
-@pytest.mark.parametrize("words", [["unknown", "--data", "tables"], ["roll_back_to", "--data", "tables"], ["model_auc"]])
+@pytest.mark.parametrize(
+    "words", [["unknown", "--data", "tables"], ["roll_back_to", "--data", "tables"], ["model_auc"]]
+)
 def test_incomplete_commands_are_refused(words):
     with pytest.raises(SystemExit):
         cli.main(words)

@@ -61,7 +61,9 @@ def test_a_registered_champion_serves_and_is_the_new_reference(spark, small_dir,
     workspace, run_id = Workspace(spark, small_dir, out_dir), result["test"]["run_id"]
     assert in_production(workspace) == [version_no] == [result["test"]["version_no"]]
     stages = by(workspace.registry().select("version_id", "stage"), "version_id")
-    assert all(stages[row["version_id"]]["stage"] == row["stage"] for row in registry if row["model_name"] != MAIN_MODEL)
+    assert all(
+        stages[row["version_id"]]["stage"] == row["stage"] for row in registry if row["model_name"] != MAIN_MODEL
+    )
 
     scores = by(scoring.batch_score(spark, small_dir, out_dir), "customer_id")
     logged = by(workspace.run_log().where(f"run_id = '{run_id}'"), "entry_key")

@@ -1,6 +1,7 @@
 """Drift jobs whose results SQL does not state, against brute force, and what the analyses leave behind."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -113,3 +114,21 @@ def test_the_sampled_reference_is_even_repeatable_and_used(spark, large_dir, out
     reordered = write_tables(tmp_path / "reordered", card_features=valid[::-1])
     assert by(capturing.sample_reference(spark, reordered), "customer_id") == sample
     assert monitoring.analyze_drift(spark, large_dir, out_dir).first().reference_samples == 500
+
+
+def test_drawn_requests_are_even_repeatable_copies_of_test_rows(spark, odd_dir, empty_dir, tmp_path):
+    test = {row["customer_id"]: row for row in split_rows(odd_dir, "test")}
+    draws = 100 * len(test)
+    requests = by(monitoring.draw_requests(spark, odd_dir, draws=draws), "request_id")
+    assert sorted(requests) == list(range(1, draws + 1))
+    times_drawn = Counter(request["customer_id"] for request in requests.values())
+    assert set(times_drawn) == set(test) and 50 < min(times_drawn.values()) <= max(times_drawn.values()) < 150
+    for request in requests.values():
+        stored = np.array([test[request["customer_id"]][name] for name in FEATURES], float)
+        assert np.array_equal(request["features"], stored, equal_nan=True)
+
+    reordered = write_tables(tmp_path, card_features=list(test.values())[::-1])
+    again = by(monitoring.draw_requests(spark, reordered), "request_id")
+    assert len(again) == len(test)
+    assert all(request["customer_id"] == requests[i]["customer_id"] for i, request in again.items())
+    assert monitoring.draw_requests(spark, empty_dir, draws=5).count() == 0

@@ -1,12 +1,14 @@
 """Statistics over sorted slices are exact however finely the values are cut, and slices stay small."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorewatch.jobs import JOBS
 from scorewatch.operators import correlations, slices
 from scorewatch.operators.distributions import compare, compare_groups
 from scorewatch.operators.separation import auc_by_position
+from scorewatch.operators.sketches import sketched_distances
 from scorewatch.session import small_frame
 from tests.support import INF, NAN, assert_same_rows, by, cdf_gaps, column, expected_rows, pairwise_auc, rows_of
 
@@ -79,6 +81,23 @@ def test_no_slice_grows_with_a_value_that_most_rows_share(monkeypatch, spark):
     assert largest < 2 * 3000 and counted == 60_000
 
 
+def test_pooled_distances_stay_close_with_ties_and_long_tails(spark):
+    def side(seed: int, scale: float) -> pa.Table:
+        random = np.random.default_rng(seed)
+        smooth = random.normal(0, scale, 300_000)
+        tied = np.where(random.random(len(smooth)) < 0.3, 0.1, smooth)
+        return pa.table({"smooth": smooth, "tied": tied, "long_tailed": np.exp(3 * smooth)})
+
+    reference, current = side(5, 1), side(6, 1.05)
+    frames = (spark.createDataFrame(table).coalesce(2) for table in (reference, current))
+    for name, row in by(sketched_distances(*frames, reference.column_names), "feature").items():
+        ours, theirs = reference[name].to_numpy(), current[name].to_numpy()
+        gap, area = cdf_gaps(ours, theirs)
+        assert (row["reference_count"], row["current_count"]) == (len(ours), len(theirs))
+        assert row["ks_statistic"] == pytest.approx(gap, abs=0.0015)
+        assert row["normed_distance"] == pytest.approx(area / ours.std(), rel=0.0025, abs=0.001)
+
+
 def test_the_auc_of_every_position_matches_all_pairs(fine_slices, spark):
     random = np.random.default_rng(4)
     targets = random.integers(0, 2, 700)
