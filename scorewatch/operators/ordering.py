@@ -7,7 +7,7 @@ the sums from one slice to the next. The cut points only balance the work; resul
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import named, number, numbers, over
-from scorewatch.session import materialize
+from scorewatch.session import materialize, small_frame
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
+TIE_SLICES_PER_QUANTILE = 4
 # Up to this many rows, Spark's top-k (a heap per task, merged in one) is cheaper than ranking.
 TOP_K_LIMIT = 100_000
 FLOOR_ACCURACY = 500
@@ -27,16 +28,16 @@ UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _bucketed(rows: DataFrame, column: str, cuts: Sequence[float], output: str) -> DataFrame:
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    return Bucketizer(splits=splits, inputCol=column, outputCol=output).transform(rows)
+def _splits(cuts: Iterable[float]) -> list[float]:
+    return sorted({-math.inf, 0.0, *cuts, math.inf})
 
 
 def _sliced(rows: DataFrame, position: str, tie_break: str | None) -> DataFrame:
     """Add ``_slice``, which never falls along (position, tie_break) and cuts the rows into even parts.
 
     The quantiles are pooled over all groups, so no group has more rows in a slice than the table as a
-    whole. A position shared by so many rows that it recurs among the quantiles is cut again by tie_break.
+    whole. A position shared by so many rows that it recurs among the quantiles is cut again by tie_break,
+    the finer the more often it recurs. So there are never more than a few slices per quantile.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
@@ -44,16 +45,36 @@ def _sliced(rows: DataFrame, position: str, tie_break: str | None) -> DataFrame:
     placed = rows.select("*", *named(**axes))
     cuts = placed.approxQuantile(list(axes), [i / slices for i in range(1, slices)], 0.25 / slices)
 
-    crowded = [cut for cut, times in Counter(cuts[0]).items() if times > 1 and tie_break]
-    placed = _bucketed(placed, "_position", cuts[0] + [math.nextafter(c, math.inf) for c in crowded], "_part")
+    crowded = {cut: times for cut, times in Counter(cuts[0]).items() if times > 1 and tie_break}
+    splits = _splits([*cuts[0], *(math.nextafter(cut, math.inf) for cut in crowded)])
+    placed = Bucketizer(splits=splits, inputCol="_position", outputCol="_part").transform(placed)
     slice_no = "bigint(_part)"
     if crowded:
-        placed = _bucketed(placed, "_tie", cuts[1], "_subpart")
-        subpart = f"if(array_contains({numbers(crowded)}, _position), _subpart, 0)"
-        slice_no = f"bigint(_part * {slices + 2} + {subpart})"
+        placed = Bucketizer(splits=_splits(cuts[1]), inputCol="_tie", outputCol="_subpart").transform(placed)
+        fineness = numbers(min(TIE_SLICES_PER_QUANTILE * crowded.get(low, 0) / slices, 1) for low in splits)
+        slice_no = f"bigint(_part) * {slices + 2} + bigint(_subpart * {fineness}[int(_part)])"
     return placed.select(*rows.columns, *named(_slice=slice_no))
 
 
+def _carried(per_slice: DataFrame, keys: Sequence[str], running: Sequence[str]) -> DataFrame:
+    """From each slice's sums, those of the slices before it and of its whole group."""
+    carried = per_slice.selectExpr(
+        *keys,
+        "_slice",
+        *(f"coalesce(sum(_sum_{c}) {over(keys, '_slice', BEFORE_HERE)}, 0) AS _before_{c}" for c in running),
+        *(f"sum(_sum_{c}) {over(keys)} AS all_{c}" for c in running),
+    )
+    if keys:
+        return carried
+
+    # A single group has a few times MAX_SLICES slices at most, so its sums can be collected and broadcast.
+    so_far, before = [0] * len(running), []
+    for slice_no, *sums in sorted(per_slice.collect()):
+        before.append([slice_no, *so_far])
+        so_far = [total + (part or 0) for total, part in zip(so_far, sums, strict=True)]
+    return F.broadcast(small_frame(per_slice.sparkSession, (row + so_far for row in before), carried.schema))
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,14 +95,9 @@ def running_totals(
     part = [*keys, "_slice"]
 
     per_slice = sliced.groupBy(*part).agg(*named(**{f"_sum_{c}": f"sum({c})" for c in running}))
-    carried = per_slice.selectExpr(
-        *part,
-        *(f"coalesce(sum(_sum_{c}) {over(keys, '_slice', BEFORE_HERE)}, 0) AS _before_{c}" for c in running),
-        *(f"sum(_sum_{c}) {over(keys)} AS all_{c}" for c in running),
-    )
     so_far = over(part, f"{position}, {tie_break}" if tie_break else position, UP_TO_HERE)
     within = sliced.selectExpr("*", *(f"sum({c}) {so_far} AS _within_{c}" for c in running))
-    return within.join(carried, part).selectExpr(
+    return within.join(_carried(per_slice, keys, running), part).selectExpr(
         *rows.columns, *(f"_before_{c} + _within_{c} AS cum_{c}" for c in running), *(f"all_{c}" for c in running)
     )
 

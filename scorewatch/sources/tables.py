@@ -99,9 +99,10 @@ def table_schema(name: str) -> str:
 
 def _read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """CSV files with a header, their columns in any order. A cell that does not fit its type fails the job."""
-    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
     names = spark.read.csv(path, header=True).columns
-    return spark.read.csv(path, ddl({f"`{name}`": types.get(name, "string") for name in names}), **options)
+    schema = ddl({f"`{name}`": types.get(name, "string") for name in names})
+    reader = spark.read.options(nanValue="nan", positiveInf="inf", negativeInf="-inf")
+    return reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
