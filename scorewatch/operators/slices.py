@@ -28,9 +28,11 @@ from scorewatch.operators.ordering import MAX_SLICES, UP_TO_HERE
 from scorewatch.schema import has_feature_map
 from scorewatch.session import materialize
 
+# A slice stands for about this many rows, so one task can merge it in memory.
 SLICE_ROWS = 1_000_000
 SAMPLED_ROWS_PER_SLICE = 200
-RUN_ROWS = 2**18
+# A task sorts this many values, of all features together, at a time.
+VALUES_IN_MEMORY = 2**23
 
 _RUN_FIELDS = ("owner", "feature_no", "slice_no", "size", "values", "counts")
 _RUN_SCHEMA = (
@@ -90,7 +92,7 @@ def _sorted_runs(
 ) -> Iterator[pa.RecordBatch]:
     names = ["owner", *features]
     wide = (pa.record_batch([batch["owner"], *as_matrix(batch["features"], features)], names) for batch in batches)
-    for batch in regrouped(wide, RUN_ROWS):
+    for batch in regrouped(wide, VALUES_IN_MEMORY // len(names)):
         owners, *columns = as_arrays(batch.columns)
         for owner in np.unique(owners):
             own = np.flatnonzero(owners == owner)

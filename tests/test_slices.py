@@ -40,7 +40,7 @@ def as_frame(spark, rows: list[dict]):
 @pytest.fixture
 def fine_slices(monkeypatch):
     monkeypatch.setattr(slices, "SLICE_ROWS", 150)
-    monkeypatch.setattr(slices, "RUN_ROWS", 200)
+    monkeypatch.setattr(slices, "VALUES_IN_MEMORY", 2000)
 
 
 @pytest.mark.parametrize("slice_rows", [40, 10_000])
