@@ -1,12 +1,13 @@
 """Choosing whom to offer a card: the best-scoring tenth of the customers, and what they are like."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.functions.columns import is_finite
 from scorewatch.models.boosting import CHAMPION
-from scorewatch.models.stored import will_open_card
+from scorewatch.models.stored import Model, will_open_card
 from scorewatch.operators import cohorts, quality
 from scorewatch.operators.features import derive_features, with_split
 from scorewatch.operators.histograms import kernel_density
@@ -14,7 +15,7 @@ from scorewatch.operators.separation import decision_summary
 from scorewatch.plans.scoring import model_and_rows
 from scorewatch.plans.training import fit_on_splits, held_out_quality, load_model, save_model
 from scorewatch.schema import MAIN_MODEL
-from scorewatch.session import materialize
+from scorewatch.session import concurrently, materialize
 from scorewatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -112,22 +113,34 @@ def campaign_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
     finished = result.version()
     run = 0 if finished is None else finished + 1
 
-    def stage(name: str, build) -> DataFrame:
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = workspace.snapshot(f"raw_campaign/{name}")
         return table.read(version=run) if table.has(run) else table.write(build(), run)
 
     features = stage("features", lambda: with_split(derive_features(workspace.current("card_customers"))))
     labelled = features.where("split_name != 'unlabelled'")
-    for name, check in (("table_checks", quality.table_checks), ("rule_checks", quality.rule_violations)):
-        failed = stage(name, lambda check=check: check(labelled)).where("NOT passed").count()
+
+    def check(name: str, report: Callable[[DataFrame], DataFrame]) -> None:
+        failed = stage(name, lambda: report(labelled)).where("NOT passed").count()
         log.log(logging.WARNING if failed else logging.INFO, "%d of the %s failed", failed, name.replace("_", " "))
 
-    if not workspace.snapshot("raw_campaign/model").has(run):
-        save_model(workspace, "raw_campaign/model", fit_on_splits(features, CHAMPION), run)
-    model = load_model(workspace, "raw_campaign/model", run)
-    stage("metrics", lambda: held_out_quality(model, features))
-    scores = stage(
-        "scores", lambda: model.score(features).select("customer_id", "target", "split_name", "propensity_score")
+    def champion() -> Model:
+        if workspace.snapshot("raw_campaign/model").has(run):
+            return load_model(workspace, "raw_campaign/model", run)
+        return save_model(workspace, "raw_campaign/model", fit_on_splits(features, CHAMPION), run)
+
+    # Failed checks are reported and stop nothing, so training need not wait for them.
+    *_, model = concurrently(
+        spark,
+        lambda: check("table_checks", quality.table_checks),
+        lambda: check("rule_checks", quality.rule_violations),
+        champion,
+    )
+    scored = model.score(features).select("customer_id", "target", "split_name", "propensity_score")
+    scores, _ = concurrently(
+        spark,
+        lambda: stage("scores", lambda: scored),
+        lambda: stage("metrics", lambda: held_out_quality(model, features)),
     )
 
     members = _write_campaign(workspace, "raw_campaign", scores, run)["top_customers"]

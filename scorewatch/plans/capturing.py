@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorewatch.operators.captures import PRODUCTION_SCHEMA, as_production
 from scorewatch.operators.features import SEED, sample_customers
 from scorewatch.schema import FEATURES
-from scorewatch.session import materialize, small_frame
+from scorewatch.session import concurrently, materialize, small_frame
 from scorewatch.sources import uploads
 from scorewatch.sources.reference import describe_reference, store_reference
 from scorewatch.sources.tables import read_split
@@ -31,8 +31,9 @@ def capture_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     workspace = Workspace(spark, data_dir, out_dir)
     parsed = uploads.parse_uploads(workspace.delivered("monitor_uploads"), uploads.BATCH_ENDPOINT)
-    records = materialize(uploads.upload_records(parsed))
-    _quarantine(workspace, "batches", parsed)
+    records, _ = concurrently(
+        spark, lambda: materialize(uploads.upload_records(parsed)), lambda: _quarantine(workspace, "batches", parsed)
+    )
 
     production = workspace.journal("production")
     held = production.read(PRODUCTION_SCHEMA).where("record_no = 1").select("upload_id")
