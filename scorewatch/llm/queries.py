@@ -1,16 +1,17 @@
 """The corpus operators applied, with their production settings, to the tables of a data folder."""
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm import (
-    decontamination,
-    quality_rules,
-    sharding,
-)
+from scorewatch.llm import html_extraction, packing, quality_rules
+from scorewatch.llm.decontamination import decontaminate
 from scorewatch.llm.frames import new_folder
+from scorewatch.llm.jaccard_join import JaccardJoin
+from scorewatch.llm.language_id import LanguageModel
+from scorewatch.llm.line_dedup import dedup_lines
+from scorewatch.llm.passage_dedup import dedup_passages
+from scorewatch.llm.sharding import write_shards
+from scorewatch.llm.suffix_dedup import remove_repeats
 
 SHARDS = 16
 
@@ -20,15 +21,61 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def statement(name: str) -> str:
-    """DuckDB SQL that states the result of the query ``name`` a second time, without regard to scale."""
-    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on pages that mark their article."""
+    pages = read(spark, data_dir, "pages")
+    extracted = html_extraction.extract(pages, html_extraction.fit(html_extraction.label_by_landmarks(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document. A quarter of them is ``held_out`` from training, to measure accuracy on."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out"))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs.drop("lang")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether the rules keep it."""
+    judged = quality_rules.judge(_texts(spark, data_dir))
+    return judged.select("doc_id", *quality_rules.BASE_SIGNALS, "base_failed", "kept")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal or closely resemble an earlier one."""
+    cleaned = dedup_lines(_texts(spark, data_dir))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that occurred earlier, and where those stood."""
+    return dedup_passages(_texts(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many others it resembles directly."""
+    return JaccardJoin().classes(_texts(spark, data_dir))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in a benchmark item, and a digest of those items' ids."""
-    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
-    return decontamination.decontaminate(docs.select("doc_id", "text"), benchmark).select(
+    return decontaminate(_texts(spark, data_dir), read(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -39,9 +86,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document goes in sequences of 1024 tokens."""
+    return packing.pack(_texts(spark, data_dir), with_ids=False)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shuffle the documents into 16 shards in the new folder ``out_dir``, and list what the files hold."""
-    written = sharding.write_shards(read(spark, data_dir, "documents"), out_dir or new_folder(spark, "shards"), SHARDS)
+    written = write_shards(read(spark, data_dir, "documents"), out_dir or new_folder(spark, "shards"), SHARDS)
     content = F.coalesce("text", F.lit("")).cast("binary")
     return written.select(
         "doc_id",
@@ -52,9 +104,3 @@ def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
-
-
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, and whether the rules keep it."""
-    judged = quality_rules.judge(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", *quality_rules.BASE_SIGNALS, "base_failed", "kept")
