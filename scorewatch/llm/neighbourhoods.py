@@ -92,13 +92,14 @@ class Comparison:
 
     def _compare(self, seated: DataFrame, once: bool) -> DataFrame:
         """For each text in a tile: ``other``, the smallest id it is connected to there, and its partners' weight."""
+        minhash, verify = self.minhash, self.verify
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tiles in whole_groups(batches, _TILE, "text", SLICE_BYTES):
                 left, right = _pairs(tiles, once)
                 if len(left):
-                    shingles = self.minhash.shingles([normalised(text) for text in tiles["text"].to_pylist()])
-                    linked = self.verify(shingles, left, right)
+                    shingles = minhash.shingles([normalised(text) for text in tiles["text"].to_pylist()])
+                    linked = verify(shingles, left, right)
                     left, right = left[linked], right[linked]
                 ids, weights, size = tiles["id"].to_numpy(), tiles["weight"].to_numpy(), len(tiles)
                 root, smallest = union_find(size, left, right), ids.copy()
