@@ -74,8 +74,13 @@ def finite_features(features: Sequence[str] = FEATURES) -> list[str]:
 def feature_moments(
     rows: DataFrame, deviation: str = "stddev_pop", features: Sequence[str] = FEATURES
 ) -> dict[str, tuple[float | None, float | None]]:
-    """Each feature's mean and deviation over its finite values."""
-    moments = feature_values(rows, features).groupBy("feature").agg(F.avg("value"), F.expr(f"{deviation}(value)"))
+    """Each feature's mean and deviation over its finite values.
+
+    Merging partial moments leaves rounding noise, so a constant feature is recognised by its range.
+    """
+    constant = "min(value) = max(value)"
+    measures = named(mean=f"if({constant}, min(value), avg(value))", spread=f"if({constant}, 0D, {deviation}(value))")
+    moments = feature_values(rows, features).groupBy("feature").agg(*measures)
     return dict.fromkeys(features, (None, None)) | {name: (mean, spread) for name, mean, spread in moments.collect()}
 
 
