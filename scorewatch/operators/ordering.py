@@ -18,6 +18,7 @@ from scorewatch.functions.columns import named, number, numbers, over
 from scorewatch.session import materialize, small_frame
 
 SLICES_PER_PARTITION = 4
+ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 16_384
 TIE_SLICES_PER_QUANTILE = 4
 # Up to this many rows, Spark's top-k (a heap per task, merged in one) is cheaper than ranking.
@@ -40,7 +41,7 @@ def _sliced(rows: DataFrame, position: str, tie_break: str | None) -> DataFrame:
     the finer the more often it recurs. So there are never more than a few slices per quantile.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(max(SLICES_PER_PARTITION * partitions, rows.count() // ROWS_PER_SLICE), MAX_SLICES)
     axes = {"_position": f"double({position}) + 0D"} | ({"_tie": f"double({tie_break})"} if tie_break else {})
     placed = rows.select("*", *named(**axes))
     cuts = placed.approxQuantile(list(axes), [i / slices for i in range(1, slices)], 0.25 / slices)
@@ -88,7 +89,7 @@ def running_totals(
     of the finite number ``by``, and ``all_<c>``, its whole sum, both within the row's group of ``keys``.
 
     Keys are not null. ``by`` is unique within a group, unless the integer ``tie_break`` settles the order.
-    The input is read three times, so it should be a plain scan or materialized.
+    The input is read four times, so it should be a plain scan or materialized.
     """
     position = f"-{by}" if descending else by
     sliced = _sliced(rows, position, tie_break)

@@ -89,9 +89,9 @@ def ks_cutoff(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def roc_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every point of the ROC curve, one per distinct score."""
-    return score_ladder(scores, keys).select(
+def roc_points(scores: DataFrame, keys: Sequence[str], ladder: DataFrame | None = None) -> DataFrame:
+    """Every point of the ROC curve, one per distinct score. A caller may have the ``score_ladder`` at hand."""
+    return (score_ladder(scores, keys) if ladder is None else ladder).select(
         *keys,
         *named(
             threshold="score",
@@ -151,28 +151,32 @@ def top_lift(scores: DataFrame, keys: Sequence[str], tie_break: str, share: floa
     )
 
 
-def model_quality(scores: DataFrame, keys: Sequence[str], tie_break: str) -> DataFrame:
-    """``row_count``, ``target_rate``, ``auc``, ``ks`` and ``lift10`` from a single ranking of the rows."""
-    top_rows = share_of("all_rows", TOP_SHARE)
-    ladder = (
-        _ranked_outcomes(scores, keys, tie_break)
-        .groupBy(*keys, "score")
-        .agg(
-            *named(
-                pos="sum(pos)",
-                neg="sum(1 - pos)",
-                cum_pos="max(cum_pos)",
-                cum_neg="max(score_rank - cum_pos)",
-                all_pos="max(all_pos)",
-                all_neg="max(all_rows - all_pos)",
-                top_pos=f"count_if(score_rank <= {top_rows} AND pos = 1)",
-            )
-        )
+def model_quality(scores: DataFrame, keys: Sequence[str], tie_break: str, ladder: DataFrame | None = None) -> DataFrame:
+    """``row_count``, ``target_rate``, ``auc``, ``ks`` and ``lift10`` from the ``score_ladder``.
+
+    Single rows are read again only where the top tenth ends among takers and non-takers with the same score.
+    """
+    room = f"({share_of('(all_pos + all_neg)', TOP_SHARE)} - (cum_pos - pos) - (cum_neg - neg))"
+    is_cut = f"{room} > 0 AND {room} < pos + neg AND pos > 0 AND neg > 0"
+    measures = named(
+        row_count="sum(pos + neg)",
+        target_rate="sum(pos) / sum(pos + neg)",
+        auc=AUC,
+        ks=KS,
+        top_pos=f"sum(if({room} <= 0 OR {is_cut}, 0, least(pos, {room})))",
+        cut_score=f"max(if({is_cut}, score, NULL))",
+        room=f"max(if({is_cut}, {room}, NULL))",
     )
-    rows = "sum(pos + neg)"
-    rate = f"(sum(pos) / {rows})"
-    lift = f"try_divide(try_divide(sum(top_pos), {share_of(rows, TOP_SHARE)}), {rate})"
-    return ladder.groupBy(*keys).agg(*named(row_count=rows, target_rate=rate, auc=AUC, ks=KS, lift10=lift))
+    quality = materialize((score_ladder(scores, keys) if ladder is None else ladder).groupBy(*keys).agg(*measures))
+
+    cuts, top_pos = quality.where("room IS NOT NULL").selectExpr(*keys, "cut_score AS score", "room"), "top_pos"
+    if not cuts.isEmpty():
+        tied = materialize(join_lookup(scores.select(*keys, "score", tie_break, "target"), cuts, [*keys, "score"]))
+        admitted = ranked(tied, keys, "score", tie_break).where("score_rank <= room")
+        quality = quality.join(admitted.groupBy(*keys).agg(*named(tied_pos="sum(target)")), list(keys), "left")
+        top_pos = "top_pos + coalesce(tied_pos, 0)"
+    lift = f"try_divide(try_divide({top_pos}, {share_of('row_count', TOP_SHARE)}), target_rate)"
+    return quality.select(*keys, "row_count", "target_rate", "auc", "ks", *named(lift10=lift))
 
 
 def meets_targets(**columns: str) -> str:
