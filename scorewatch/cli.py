@@ -11,6 +11,8 @@ from scorewatch.session import build_session
 from scorewatch.sources.workspace import Workspace
 
 SHOWN_ROWS = 20
+# Options that a command must state, since running it on the default by accident would do harm.
+ALWAYS_REQUIRED = {"version_no"}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -25,7 +27,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         return None if optional and word.lower() == "none" else kind(word)
 
     parse.__name__ = kind.__name__
-    if parameter.default is parameter.empty:
+    if parameter.default is parameter.empty or parameter.name in ALWAYS_REQUIRED:
         parser.add_argument(flag, type=parse, required=True)
     else:
         parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")

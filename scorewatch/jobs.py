@@ -14,6 +14,7 @@ from scorewatch.plans import (
     ingestion,
     lifecycle,
     monitoring,
+    retraining,
     scoring,
     training,
     validation,
@@ -31,6 +32,7 @@ _MODULES = (
     capturing,
     monitoring,
     lifecycle,
+    retraining,
     dashboards,
     capture,
     traffic,

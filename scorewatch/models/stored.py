@@ -6,7 +6,7 @@ it follows a split's ``missing_left`` and adds nothing to a weight's term.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from scorewatch.schema import DECISION_THRESHOLD, FEATURES, NODES_TYPE, WEIGHTS_
 from scorewatch.session import small_frame
 
 MODEL_SCHEMA = f"intercept double, nodes {NODES_TYPE}, weights {WEIGHTS_TYPE}"
+MODELS_AT_ONCE = 16
 
 
 class Weight(NamedTuple):
@@ -142,10 +143,12 @@ class Model:
         return rows.withColumn("margin", self.margin()).selectExpr("*", f"{probability('margin')} AS {column}")
 
 
-def registered_models(registry: DataFrame, name: str) -> list[Model]:
-    """Every registered version of one model, oldest first."""
-    versions = registry.where(registry.model_name == name).collect()
-    return [Model.from_row(row) for row in sorted(versions, key=lambda row: row.version_no)]
+def registered_models(registry: DataFrame, name: str) -> Iterator[list[Model]]:
+    """Every registered version of one model, oldest first, loaded ``MODELS_AT_ONCE`` at a time."""
+    versions = remaining = registry.where(registry.model_name == name)
+    while rows := remaining.orderBy("version_no").limit(MODELS_AT_ONCE).collect():
+        yield [Model.from_row(row) for row in rows]
+        remaining = versions.where(versions.version_no > rows[-1].version_no)
 
 
 def serving_version(registry: DataFrame, name: str) -> DataFrame:

@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.batches import as_lists, as_matrix
-from scorewatch.functions.columns import finite, is_finite, named, number, over, texts
+from scorewatch.functions.columns import finite, is_finite, named, number, over, text, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_text
 from scorewatch.operators.distributions import feature_values, for_every_feature
 from scorewatch.operators.lookups import name_frame
-from scorewatch.operators.ordering import BEFORE_HERE, TOP_K_LIMIT, last_rows
+from scorewatch.operators.ordering import TOP_K_LIMIT, UP_TO_HERE, last_rows
 from scorewatch.operators.quality import MAX_MISSING_RATE
-from scorewatch.schema import FEATURES, ddl
+from scorewatch.schema import FEATURES, ddl, has_feature_map
 from scorewatch.session import concurrently, materialize, small_frame
 
-# The production table. A record came either by itself (capture_id) or in an upload (upload_id, record_no).
-PRODUCTION_TYPES = {
+# The sources of records that were sent to the monitor. Those that a stream served carry that stream's name.
+SINGLE, UPLOADED = "capture", "upload"
+
+# Within its source, a record is known by its capture_id, or by its upload_id and record_no.
+_ARRIVAL_TYPES = {
+    "source": "string",
     "capture_id": "bigint",
     "upload_id": "bigint",
     "record_no": "int",
     "received_at": "timestamp",
+}
+PRODUCTION_TYPES = {
+    **_ARRIVAL_TYPES,
     "record_time": "string",
     "prediction": "double",
     "propensity_score": "double",
@@ -37,19 +44,29 @@ def record_time(sent: str) -> str:
     return f"coalesce(nullif({sent}, ''), {utc_text('received_at')})"
 
 
-def as_production(rows: DataFrame) -> DataFrame:
+def _laid_out(rows: DataFrame, types: dict[str, str], source: str | None) -> DataFrame:
+    values = {name: name for name in rows.columns} | ({"source": text(source)} if source else {})
+    return rows.selectExpr(*(f"cast({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in types.items()))
+
+
+def as_production(rows: DataFrame, source: str) -> DataFrame:
     """The production table's columns in order, null where ``rows`` has no such column."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in PRODUCTION_TYPES.items())
-    )
+    return _laid_out(rows, PRODUCTION_TYPES, source)
+
+
+def as_keyed(rows: DataFrame, source: str | None = None) -> DataFrame:
+    """The columns that order records by arrival, and the map ``features``, made of the filled columns if need be."""
+    if not has_feature_map(rows):
+        by_name = F.expr(f"map_from_arrays({texts(FEATURES)}, array({', '.join(FEATURES)}))")
+        rows = rows.withColumn("features", F.map_filter(by_name, lambda _, value: value.isNotNull()))
+    return _laid_out(rows, {**_ARRIVAL_TYPES, "features": "map<string, double>"}, source)
 
 
 def _in_canonical_order(maps: pa.Array) -> pa.Array:
     return as_lists(as_matrix(maps, FEATURES))
 
 
-def production_records(captures: DataFrame) -> DataFrame:
+def production_records(captures: DataFrame, source: str) -> DataFrame:
     """Single captures as production records: a column per feature, and only finite numbers.
 
     Spark searches a map entry by entry, so looking up every feature takes quadratic time. Putting a whole
@@ -65,14 +82,14 @@ def production_records(captures: DataFrame) -> DataFrame:
         *(f"{finite(name)} AS {name}" for name in ("prediction", "propensity_score")),
         *(f"{finite(f'vector[{i}]')} AS {name}" for i, name in enumerate(FEATURES)),
     )
-    return as_production(records)
+    return as_production(records, source)
 
 
 def arrival_order(traffic: DataFrame) -> list[str]:
     """The integer expressions by which captures, or production records, arrived."""
     if "upload_id" not in traffic.columns:
         return ["unix_micros(received_at)", "capture_id"]
-    return ["unix_micros(received_at)", "coalesce(capture_id, upload_id)", "coalesce(record_no, 0)"]
+    return ["unix_micros(received_at)", "coalesce(capture_id, upload_id)", "coalesce(record_no, 0)", "hash(source)"]
 
 
 def arrivals_per_minute(traffic: DataFrame) -> DataFrame:
@@ -80,6 +97,17 @@ def arrivals_per_minute(traffic: DataFrame) -> DataFrame:
     return traffic.groupBy(*named(minute=period_no("received_at", 60))).agg(*named(captures="count(*)"))
 
 
+def window_start(per_minute: DataFrame, count: int) -> int | None:
+    """The epoch second at which the minutes that hold the last ``count`` arrivals begin; None if there are fewer."""
+    so_far = f"sum(captures) {over([], 'minute DESC', UP_TO_HERE)} AS so_far"
+    recent = per_minute.orderBy(F.desc("minute")).limit(count).selectExpr("minute", so_far)
+    return recent.where(f"so_far >= {count}").selectExpr("max(minute) * 60").first()[0]
+
+
+def since(traffic: DataFrame, start: int | None) -> DataFrame:
+    return traffic if start is None else traffic.where(f"received_at >= timestamp_seconds({start}L)")
+
+
 def newest(traffic: DataFrame, count: int | None, per_minute: DataFrame | None = None) -> DataFrame:
     """The ``count`` captures that arrived last, or all of them for None.
 
@@ -91,18 +119,16 @@ def newest(traffic: DataFrame, count: int | None, per_minute: DataFrame | None =
         return traffic
     if 0 < count <= TOP_K_LIMIT:
         minutes = arrivals_per_minute(traffic) if per_minute is None else per_minute
-        later = f"coalesce(sum(captures) {over([], 'minute DESC', BEFORE_HERE)}, 0) AS later"
-        needed = minutes.orderBy(F.desc("minute")).limit(count).selectExpr("minute", later).where(f"later < {count}")
-        start = needed.selectExpr("coalesce(min(minute), 0) * 60").first()[0]
-        traffic = traffic.where(f"received_at >= timestamp_seconds({start}L)")
+        traffic = since(traffic, window_start(minutes, count))
     return last_rows(traffic, arrival_order(traffic), count)
 
 
-def by_night(traffic: DataFrame, count: int, hour: int) -> DataFrame:
+def by_night(traffic: DataFrame, count: int, hour: int, check_days: Sequence[int] | None = None) -> DataFrame:
     """For a check at ``hour`` UTC on the day after each day of traffic, the ``count`` captures before it.
 
-    Adds ``check_day``. No check can reach more than the last ``count`` captures of a stretch between two
-    checks. Where those begin is found from the time column alone, by a top-k that runs before the shuffle.
+    Adds ``check_day``; given ``check_days``, only those are checked. No check can reach more than the last
+    ``count`` captures of a stretch between two checks. Where those begin is found from the time column alone, by
+    a top-k that runs before the shuffle.
     """
     next_check = period_no(f"(received_at + INTERVAL {24 - hour} HOURS)", DAY_SECONDS)
     traffic_by_stretch = traffic.selectExpr("*", f"{next_check} AS next_check")
@@ -118,7 +144,7 @@ def by_night(traffic: DataFrame, count: int, hour: int) -> DataFrame:
 
     # Which stretches each check draws on, and how much of each. The calendar bounds this list.
     draws, stretches = [], sorted(stretches, reverse=True)
-    for check_day in range(first_day + 1, last_day + 2) if stretches else ():
+    for check_day in (check_days or range(first_day + 1, last_day + 2)) if stretches else ():
         wanted = count
         for stretch in stretches:
             if stretch.next_check <= check_day and wanted > 0:

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions.columns import is_finite, named, over, records, text
-from scorewatch.operators.slices import Slice, Tally, measure_slices, owned
+from scorewatch.operators.lookups import name_frame
+from scorewatch.operators.slices import Slice, Tally, measure_slices, owned, presorted
 from scorewatch.schema import FEATURES, ddl, has_feature_map
+from scorewatch.session import materialize
 
 SIDES = {"ref": "reference", "cur": "current"}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -169,6 +171,11 @@ def _side_summary(side: str) -> dict[str, str]:
     }
 
 
+def sort_reference(reference: DataFrame) -> DataFrame:
+    """The reference's features in the sorted form that saves a comparison from reading and sorting its rows."""
+    return presorted(reference, _REFERENCE, FEATURES)
+
+
 def compare_groups(
     reference: DataFrame,
     current: DataFrame,
@@ -176,6 +183,7 @@ def compare_groups(
     groups: Sequence[int],
     features: Sequence[str] = FEATURES,
     marks: int | None = None,
+    sorted_reference: DataFrame | None = None,
 ) -> DataFrame:
     """For each feature and each of the ``groups`` in the int column ``key``, both sides' summaries and the
     raw measures of their difference:
@@ -185,10 +193,13 @@ def compare_groups(
     * ``chi_square``: against the reference shares, leaving out the ``unseen_values`` the reference lacks;
     * ``ref_at_top`` and ``cur_at_top``: both sides' counts of the group's greatest value.
 
-    All are exact, unless ``marks`` asks for the pooled values of ``slices.measure_slices``.
+    All are exact, unless ``marks`` asks for the pooled values of ``slices.measure_slices``. For a bounded
+    window of current rows, a stored ``sort_reference`` can stand in for the reference's rows.
     """
-    sources = [owned(reference, str(_REFERENCE), features), owned(current, key, features)]
-    parts = measure_slices(sources, features, partial(_slice_parts, groups), ddl(_PART_TYPES), marks)
+    sources = [owned(current, key, features)]
+    if sorted_reference is None:
+        sources.append(owned(reference, str(_REFERENCE), features))
+    parts = measure_slices(sources, features, partial(_slice_parts, groups), ddl(_PART_TYPES), marks, sorted_reference)
     whole = over([key, "feature"])
     centers = (f"try_divide(sum({side}_sum) {whole}, sum({side}_count) {whole}) AS {side}_center" for side in SIDES)
     measures = {name: f"sum({name})" for name in _SUMMED_PARTS} | {
@@ -204,10 +215,34 @@ def compare_groups(
 
 
 def compare(
-    reference: DataFrame, current: DataFrame, features: Sequence[str] = FEATURES, marks: int | None = None
+    reference: DataFrame,
+    current: DataFrame,
+    features: Sequence[str] = FEATURES,
+    marks: int | None = None,
+    sorted_reference: DataFrame | None = None,
 ) -> DataFrame:
     """One row per feature with the measures of ``compare_groups``, for all the current rows as one group."""
-    return compare_groups(reference, current.withColumn("whole", F.lit(0)), "whole", [0], features, marks).drop("whole")
+    whole = current.withColumn("whole", F.lit(0))
+    return compare_groups(reference, whole, "whole", [0], features, marks, sorted_reference).drop("whole")
+
+
+def compare_categories(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Those measures of ``compare`` that need no order of the values, from plain counts per value."""
+    counts = paired_values(reference, current, features).groupBy("feature", *named(value="value + 0D"))
+    counts = materialize(counts.agg(*named(ref="sum(ref)", cur="sum(cur)")))
+    # There is one row of totals per feature.
+    totals = F.broadcast(counts.groupBy("feature").agg(*named(ref_total="sum(ref)", cur_total="sum(cur)")))
+    shares = counts.join(totals, "feature").select("*", *named(p="try_divide(ref, ref_total)", q="try_divide(cur, cur_total)"))
+    measures = named(
+        reference_count="sum(ref)",
+        current_count="sum(cur)",
+        distinct_values="count(*)",
+        unseen_values="count_if(ref = 0)",
+        divergence="sum(if(p = 0, 0, p * ln(2 * p / (p + q))) + if(q = 0, 0, q * ln(2 * q / (p + q)))) / 2",
+        chi_square="sum(try_divide(pow(q - p, 2), p)) * sum(cur)",
+    )
+    counted = ["reference_count", "current_count", "distinct_values", "unseen_values"]
+    return for_every_feature(shares.groupBy("feature").agg(*measures), name_frame(counts.sparkSession, features), counted)
 
 
 def summaries(comparison: DataFrame, reference_rows: int, current_rows: int) -> DataFrame:

@@ -153,7 +153,7 @@ def verdict(
             drifted_count="int(count_if(drifted))",
             drift_score=score,
             drift_detected=f"{score} >= {number(drift_share)}",
-            drifted_features=f"array_intersect({texts(FEATURES)}, {drifting})",
+            drifted_features=f"array_union(array_intersect({texts(FEATURES)}, {drifting}), sort_array({drifting}))",
         ),
         *also,
     )

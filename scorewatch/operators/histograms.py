@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import finite, named, number, numbers, records, text
+from scorewatch.functions.columns import finite, named, number, numbers, over, records, text
+from scorewatch.operators.distributions import paired_values
 from scorewatch.operators.lookups import join_lookup
 from scorewatch.session import materialize, small_frame
 
@@ -88,6 +90,46 @@ def equal_width_histograms(rows: DataFrame, bins: dict[str, int]) -> DataFrame:
     )
 
 
+def paired_histograms(
+    reference: DataFrame, current: DataFrame, features: Sequence[str], bins: int, max_categories: int
+) -> DataFrame:
+    """Each feature's counts and shares on both sides, in equal bins over the range that the two span together.
+
+    A feature with at most ``max_categories`` distinct values has a bin for each instead. A sketch tells which
+    features may be such, and only their values are listed exactly.
+    """
+    values = paired_values(reference, current, features).selectExpr("feature", "value + 0D AS value", "ref", "cur")
+    spans = values.groupBy("feature").agg(F.min("value"), F.max("value"), F.approx_count_distinct("value")).collect()
+    maybe_few = values.where(values.feature.isin([name for name, *_, distinct in spans if distinct <= 4 * max_categories]))
+    listed = dict(maybe_few.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect())
+
+    edges = []
+    for name, low, high, _ in spans:
+        if name in listed and len(listed[name]) <= max_categories:
+            edges.append((name, listed[name], listed[name]))
+        else:
+            lower = [low + i * ((high - low) / bins) for i in range(bins)]
+            edges.append((name, lower, [*lower[1:], high]))
+    # There is one row of edges per feature.
+    edges = small_frame(values.sparkSession, edges, "feature string, lower array<double>, upper array<double>")
+    bin_no = " + ".join(f"if(value >= get(lower, {i}), 1, 0)" for i in range(1, max(bins, max_categories)))
+    placed = values.join(F.broadcast(edges), "feature").groupBy("feature", *named(bin_no=bin_no))
+    counts = {"reference_count": "sum(ref)", "current_count": "sum(cur)"}
+    layout = edges.selectExpr("feature", "posexplode(lower) AS (bin_no, lower_edge)", "upper")
+    return (
+        layout.join(placed.agg(*named(**counts)), ["feature", "bin_no"], "left")
+        .fillna(0, list(counts))
+        .selectExpr(
+            "feature",
+            "bin_no",
+            "lower_edge",
+            "upper[bin_no] AS upper_edge",
+            *counts,
+            *(f"try_divide({c}, sum({c}) {over(['feature'])}) AS {c.replace('count', 'share')}" for c in counts),
+        )
+    )
+
+
 def kernel_density(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """A Gaussian density estimate with Scott's bandwidth, for each group with two or more distinct values.
 

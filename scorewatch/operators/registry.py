@@ -106,11 +106,11 @@ def promotions(registry: DataFrame) -> DataFrame:
 
 
 def handover(registry: DataFrame, model_name: str, version_no: int) -> DataFrame:
-    """Add ``stage_after``: the named version takes over. An unknown version is refused."""
+    """Add ``stage_after`` and ``outcome``: the named version takes over, or is unknown and changes nothing."""
     named_model = f"model_name = {text(model_name)}"
-    if registry.where(f"{named_model} AND version_no = {int(version_no)}").isEmpty():
-        raise LookupError(f"{model_name} has no version {version_no}")
-    return registry.selectExpr("*", f"{_handed_over(f'if({named_model}, {int(version_no)}, NULL)')} AS stage_after")
+    is_known = not registry.where(f"{named_model} AND version_no = {int(version_no)}").isEmpty()
+    stage = _handed_over(f"if({named_model}, {int(version_no)}, NULL)") if is_known else "stage"
+    return registry.select("*", *named(stage_after=stage, outcome=text("rolled_back" if is_known else "unknown_version")))
 
 
 def acceptance(registry: DataFrame, run_log: DataFrame) -> DataFrame:

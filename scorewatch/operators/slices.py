@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,9 @@ _RUN_SCHEMA = (
     "owner bigint, feature_no bigint, slice_no bigint, size bigint, values array<double>, counts array<bigint>"
 )
 
+# Runs that were merged and stored, each with the cut point above its slice.
+SORTED_SCHEMA = f"{_RUN_SCHEMA}, cut double"
+
 
 class Tally(NamedTuple):
     """One owner's distinct values within a slice, rising, and their place among all its values."""
@@ -157,12 +160,43 @@ def owned(rows: DataFrame, owner: str, features: Sequence[str]) -> DataFrame:
     return rows.select(*named(owner=f"bigint({owner})", features=values))
 
 
+def _runs(sources: Sequence[DataFrame], features: Sequence[str], cuts: np.ndarray, marks: int | None) -> DataFrame:
+    sort = partial(_sorted_runs, features=features, cuts=cuts, marks=marks)
+    return reduce(DataFrame.union, (rows.mapInArrow(sort, _RUN_SCHEMA) for rows in sources))
+
+
+def _by_slice(runs: DataFrame, features: int, slices: int) -> GroupedData:
+    """The runs grouped by feature and slice. Each feature has its first ``slices`` groups even without values."""
+    placeholders = runs.sparkSession.range(features * slices, numPartitions=1).select(
+        *named(owner="0L", feature_no=f"id div {slices}", slice_no=f"id % {slices}", before="0L", after="0L")
+    )
+    runs = runs.unionByName(placeholders, allowMissingColumns=True).drop("size").fillna(0, ["before", "after"])
+    return runs.groupBy("feature_no", "slice_no")
+
+
+def presorted(rows: DataFrame, owner: int, features: Sequence[str]) -> DataFrame:
+    """One owner's values with one merged run per feature and slice, to be stored and used in many measurements."""
+    sources = [owned(rows, str(owner), features)]
+    cuts = _cut_points(sources, features)
+
+    def merge_runs(key: tuple[pa.Scalar, ...], own_runs: pa.Table) -> pa.Table:
+        feature_no, slice_no = (part.as_py() for part in key)
+        tally = dict(_tallies(own_runs)).get(owner, Tally())
+        cut = cuts[feature_no, slice_no] if slice_no < cuts.shape[1] else math.inf
+        fields = (owner, feature_no, slice_no, tally.total, tally.values, tally.counts, cut)
+        return pa.table([[field] for field in fields], names=(*_RUN_FIELDS, "cut"))
+
+    grouped = _by_slice(_runs(sources, features, cuts, None), len(features), cuts.shape[1] + 1)
+    return grouped.applyInArrow(merge_runs, SORTED_SCHEMA)
+
+
 def measure_slices(
     sources: Sequence[DataFrame],
     features: Sequence[str],
     measure: Callable[[Slice], Iterable[dict]],
     schema: str,
     marks: int | None = None,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """The records, with the given schema, that ``measure`` makes of each slice, beside its ``feature``.
 
@@ -172,18 +206,22 @@ def measure_slices(
 
     With ``marks`` the result is approximate: every row still counts, but each run is pooled into at most
     about twice that many values before the shuffle.
+
+    ``beside`` adds an owner whose values are ``presorted``. Its cut points are then used for all, so the sources
+    should have no more rows than one slice.
     """
-    cuts = _cut_points(sources, features)
-    slices = cuts.shape[1] + 1
-    sort = partial(_sorted_runs, features=features, cuts=cuts, marks=marks)
-    runs = reduce(DataFrame.union, (rows.mapInArrow(sort, _RUN_SCHEMA) for rows in sources))
-    if slices > 1:
+    if beside is None:
+        cuts = _cut_points(sources, features)
+    else:
+        tops = [row.cut for row in sorted(beside.select("feature_no", "slice_no", "cut").collect())]
+        cuts = np.reshape(tops, (len(features), -1))[:, :-1]
+    runs = _runs(sources, features, cuts, marks)
+    if cuts.size:
         runs = materialize(runs)
-        runs = runs.unionByName(_counts_outside(runs, slices), allowMissingColumns=True)
-    every_feature = runs.sparkSession.range(len(features), numPartitions=1).select(
-        *named(owner="0L", feature_no="id", slice_no="0L", before="0L", after="0L")
-    )
-    runs = runs.unionByName(every_feature, allowMissingColumns=True).drop("size").fillna(0, ["before", "after"])
+    if beside is not None:
+        runs = runs.union(beside.drop("cut"))
+    if cuts.size:
+        runs = runs.unionByName(_counts_outside(runs, cuts.shape[1] + 1), allowMissingColumns=True)
 
     result = StructType.fromDDL(f"feature string, {schema}")
     arrow_schema = to_arrow_schema(result)
@@ -193,4 +231,4 @@ def measure_slices(
         records = measure(_slice(own_runs, cuts[feature_no, max(slice_no - 1, 0) : slice_no + 1]))
         return pa.Table.from_pylist([{"feature": features[feature_no], **record} for record in records], arrow_schema)
 
-    return runs.groupBy("feature_no", "slice_no").applyInArrow(measured, result)
+    return _by_slice(runs, len(features), 1).applyInArrow(measured, result)

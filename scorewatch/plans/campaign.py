@@ -16,7 +16,7 @@ from scorewatch.plans.scoring import model_and_rows
 from scorewatch.plans.training import fit_on_splits, held_out_quality, load_model, save_model
 from scorewatch.schema import MAIN_MODEL
 from scorewatch.session import concurrently, materialize
-from scorewatch.sources.workspace import Workspace
+from scorewatch.sources.workspace import DEFAULT_FEATURE_TABLE, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,12 @@ PROFILED_COLUMNS = ("age", "gender", "avg_casa_this_m", "avg_loan_lmt", "max_loa
 def _champion_cohort(workspace: Workspace, *columns: str) -> DataFrame:
     """The top tenth by the champion's last stored score, with some raw columns."""
     scores = cohorts.latest_scores(workspace.delivered("model_scores"), {"propensity_score": "champion"})
-    return cohorts.top_cohort(cohorts.scored_population(workspace.current("card_customers"), scores, columns))
+    return cohorts.top_cohort(cohorts.scored_population(workspace.customers(), scores, columns))
 
 
 def _write_campaign(workspace: Workspace, folder: str, scores: DataFrame, version: int | None = None) -> dict:
     """Choose the cohort, and write its list and its profile."""
-    customers = workspace.current("card_customers")
+    customers = workspace.customers()
     population = cohorts.scored_population(customers, scores, PROFILED_COLUMNS)
     cohort = materialize(cohorts.top_cohort(population))
     return workspace.publish(
@@ -53,7 +53,7 @@ def attach_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     workspace = Workspace(spark, data_dir, out_dir)
     columns = {f"{model}_score": model for model in COMPARED_MODELS}
-    customers = cohorts.unique_customers(workspace.current("card_customers")).select("customer_id", "age", "gender")
+    customers = cohorts.unique_customers(workspace.customers()).select("customer_id", "age", "gender")
     scored = customers.join(cohorts.latest_scores(workspace.delivered("model_scores"), columns), "customer_id", "left")
     decided = scored.selectExpr("*", f"{will_open_card('champion_score')} AS will_open_card")
     return workspace.snapshot("scored_customers").write(decided)
@@ -65,7 +65,7 @@ def top_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes the list as CSV with a header, to ``top_customers``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    members = materialize(cohorts.campaign_list(workspace.current("card_customers"), _champion_cohort(workspace)))
+    members = materialize(cohorts.campaign_list(workspace.customers(), _champion_cohort(workspace)))
     workspace.snapshot("top_customers", "csv").write(members.sortWithinPartitions("score_rank"))
     return members
 
@@ -90,7 +90,12 @@ def top_cohort_age_density(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def score_and_profile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = MAIN_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_name: str = MAIN_MODEL,
+    feature_table: str = DEFAULT_FEATURE_TABLE,
 ) -> DataFrame:
     """Score the valid customers with the Production model and profile the top tenth against everyone.
 
@@ -98,7 +103,7 @@ def score_and_profile(
     profile, the list with all raw columns, the cohort's distributions and the mean and highest score.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    model, rows = model_and_rows(workspace, model_name, "valid")
+    model, rows = model_and_rows(workspace, model_name, "valid", feature_table)
     return _write_campaign(workspace, "campaign", model.score(rows))["profile"]
 
 
@@ -117,7 +122,7 @@ def campaign_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
         table = workspace.snapshot(f"raw_campaign/{name}")
         return table.read(version=run) if table.has(run) else table.write(build(), run)
 
-    features = stage("features", lambda: with_split(derive_features(workspace.current("card_customers"))))
+    features = stage("features", lambda: with_split(derive_features(workspace.customers())))
     labelled = features.where("split_name != 'unlabelled'")
 
     def check(name: str, report: Callable[[DataFrame], DataFrame]) -> None:

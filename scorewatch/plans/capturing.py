@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.operators.captures import PRODUCTION_SCHEMA, as_production
+from scorewatch.operators.captures import PRODUCTION_SCHEMA, UPLOADED, as_production
 from scorewatch.operators.features import SEED, sample_customers
 from scorewatch.schema import FEATURES
 from scorewatch.session import concurrently, materialize, small_frame
@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 REFERENCE_SAMPLE_ROWS = 500
 
 
-def _quarantine(workspace: Workspace, name: str, parsed: DataFrame) -> None:
-    refused = parsed.where("records IS NULL").select("upload_id", "received_at", "body")
+def _quarantine(workspace: Workspace, name: str, offered: DataFrame) -> None:
+    refused = offered.where("refusal IS NOT NULL").select("upload_id", "received_at", "refusal", "body")
     workspace.snapshot(f"refused_uploads/{name}").write(refused)
 
 
@@ -30,15 +30,15 @@ def capture_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Refused bodies go to ``refused_uploads/batches``, and the numbers added and held to ``capture_totals``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    parsed = uploads.parse_uploads(workspace.delivered("monitor_uploads"), uploads.BATCH_ENDPOINT)
+    offered, texts = uploads.parse_uploads(workspace.delivered("monitor_uploads"), uploads.BATCH_ENDPOINT)
     records, _ = concurrently(
-        spark, lambda: materialize(uploads.upload_records(parsed)), lambda: _quarantine(workspace, "batches", parsed)
+        spark, lambda: materialize(uploads.typed_records(texts)), lambda: _quarantine(workspace, "batches", offered)
     )
 
     production = workspace.journal("production")
     held = production.read(PRODUCTION_SCHEMA).where("record_no = 1").select("upload_id")
     new = records.join(held, "upload_id", "left_anti") if production.exists() else records
-    totals = (production.append(as_production(new)).count(), production.read(PRODUCTION_SCHEMA).count())
+    totals = (production.append(as_production(new, UPLOADED)).count(), production.read(PRODUCTION_SCHEMA).count())
     log.info("added %d records; the production table holds %d", *totals)
     workspace.snapshot("capture_totals").write(small_frame(spark, [totals], "added bigint, total bigint"))
     return records.select(
@@ -49,20 +49,30 @@ def capture_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def replace_reference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the newest good reference upload the stored drift reference, and give every upload's status.
 
-    Invalid and empty uploads are refused. If all are, the earlier reference stays in force.
+    Invalid and empty uploads are refused. If all are, the earlier reference stays in force. The snapshot holds
+    each record whole, as the JSON text ``record``, beside a column for each feature and for the score.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    parsed = uploads.parse_uploads(workspace.delivered("monitor_uploads"), uploads.REFERENCE_ENDPOINT)
-    statuses = workspace.snapshot("reference/uploads").write(uploads.reference_statuses(parsed))
-    _quarantine(workspace, "references", parsed)
-
-    current = statuses.where("status = 'current'").first()
-    if current is not None:
-        records = uploads.upload_records(parsed.where(parsed.upload_id == current.upload_id))
-        store_reference(workspace, records.select(*FEATURES, "propensity_score"), current.description, current.features)
+    offered, records = uploads.parse_uploads(workspace.delivered("monitor_uploads"), uploads.REFERENCE_ENDPOINT)
+    statuses, _ = concurrently(
+        spark,
+        lambda: workspace.snapshot("reference/uploads").write(uploads.reference_statuses(offered, records)),
+        lambda: _quarantine(workspace, "references", offered),
+    )
+    for current in statuses.where("status = 'current'").toArrow().to_pylist():
+        typed = uploads.typed_records(records.where(records.upload_id == current["upload_id"]), whole=True)
+        store_reference(
+            workspace,
+            typed.select("record_no", "record", *FEATURES, "propensity_score"),
+            current["description"],
+            current["features"],
+            column_names=current["keys"] or [],
+            upload_id=current["upload_id"],
+            uploaded_at=current["received_at"],
+        )
     about = describe_reference(workspace).first()
-    log.info("reference loaded: %s, with %s rows and the columns %s", about.loaded, about.samples, about.columns)
-    return statuses
+    log.info("reference loaded: %s, with %s rows and the columns %s", about.loaded, about.samples, about.column_names)
+    return statuses.drop("keys")
 
 
 def sample_reference(
@@ -83,5 +93,12 @@ def sample_reference(
 
 
 def reference_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tell whether the workspace holds a drift reference, and its size, columns and metadata."""
-    return describe_reference(Workspace(spark, data_dir, out_dir))
+    """Tell which drift reference is loaded: its size, the columns that its records really hold, and its metadata.
+
+    A workspace that holds no reference yet first takes in the reference uploads, as ``replace_reference`` does.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    if workspace.reference_version() is None and workspace.has_delivered("monitor_uploads"):
+        replace_reference(spark, data_dir, workspace.root)
+    about = describe_reference(workspace)
+    return about.select("loaded", "upload_id", "uploaded_at", "samples", "column_names", "description", "features")

@@ -7,17 +7,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.functions.columns import named, number
-from scorewatch.functions.times import DAY_SECONDS, MICROS, utc_day
+from scorewatch.functions.columns import number
 from scorewatch.operators import panels, service, timeseries
-from scorewatch.sources.tables import TABLES, read_table
+from scorewatch.sources.retention import RetainedSamples
+from scorewatch.sources.tables import read_table
 from scorewatch.sources.workspace import Workspace
 
 RETENTION_DAYS = 30
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_samples")
+def _samples(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    return Workspace(spark, data_dir, out_dir).metric_samples()
 
 
 def service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +40,21 @@ def error_rate_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.error_timeline(read_table(spark, data_dir, "api_calls"))
 
 
-def counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_increase(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn every scraped counter into its increase per five minutes, allowing for restarts.
 
     Nothing is extrapolated, so growth between a process's last scrape and its restart is lost.
     """
-    windows = timeseries.series_windows(_samples(spark, data_dir).where(timeseries.IS_COUNTER), service.WINDOW_SECONDS)
+    counters = _samples(spark, data_dir, out_dir).where(timeseries.IS_COUNTER)
+    windows = timeseries.series_windows(counters, service.WINDOW_SECONDS)
     return windows.drop("last_value", "last_at").selectExpr(
         "*", f"increase / {number(service.WINDOW_SECONDS)} AS per_second"
     )
 
 
-def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the trailing per-second rates behind the request, prediction and score charts at every scrape."""
-    samples = _samples(spark, data_dir)
+    samples = _samples(spark, data_dir, out_dir)
     rates = (
         timeseries.trailing_rates(samples.where(samples.metric.isin(*metrics)), seconds)
         for seconds, metrics in panels.RATE_RANGES.items()
@@ -61,34 +62,34 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, rates)
 
 
-def bucket_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_latency_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive median, 95th and 99th percentile prediction latency per five minutes from scraped buckets."""
-    return panels.scraped_latency_quantiles(_samples(spark, data_dir))
+    return panels.scraped_latency_quantiles(_samples(spark, data_dir, out_dir))
 
 
-def mean_score_from_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_score_from_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive each process's mean propensity score per five minutes from its scraped sum and count."""
-    return panels.mean_scores(_samples(spark, data_dir))
+    return panels.mean_scores(_samples(spark, data_dir, out_dir))
 
 
-def latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every series' last known value, as single-value panels show it, and each metric's top series."""
-    return timeseries.last_values(_samples(spark, data_dir))
+    return timeseries.last_values(_samples(spark, data_dir, out_dir))
 
 
-def dashboard_service_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_service_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the request, latency, error-rate and model-version panels, with colours, over all history."""
-    return panels.service_panels(_samples(spark, data_dir))
+    return panels.service_panels(_samples(spark, data_dir, out_dir))
 
 
-def dashboard_drift_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_drift_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the drift panels for every monitor and hour: status, score, drifted features and analyses."""
-    return panels.drift_panels(_samples(spark, data_dir))
+    return panels.drift_panels(_samples(spark, data_dir, out_dir))
 
 
-def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate the drift alert rules over the scraped gauges, and list when each alert fired and resolved."""
-    return timeseries.alert_periods(_samples(spark, data_dir), panels.DRIFT_ALERTS)
+    return timeseries.alert_periods(_samples(spark, data_dir, out_dir), panels.DRIFT_ALERTS)
 
 
 def expire_metric_samples(
@@ -96,19 +97,8 @@ def expire_metric_samples(
 ) -> DataFrame:
     """Keep the last ``days`` of scraped samples, each once, and count what was kept and what expired.
 
-    The kept samples become the workspace's ``metric_samples``; the counts are taken from that table.
+    The samples are those delivered and those that the workspace has kept so far. Only the days that gain or lose
+    a sample are written again. The dashboards of that workspace read the kept samples and any newer deliveries.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    samples = workspace.current("metric_samples").select(*TABLES["metric_samples"])
-    latest = samples.selectExpr("coalesce(unix_micros(max(scraped_at)), 0)").first()[0]
-    recent = f"scraped_at >= timestamp_micros({latest - days * DAY_SECONDS * MICROS}L)"
-
-    identity = [*timeseries.SERIES, "scraped_at"]
-    kept = workspace.snapshot("metric_samples").write(samples.where(recent).dropDuplicates(identity))
-    expired = samples.where(f"NOT {recent}").select(*identity).distinct()
-    return (
-        kept.select(*identity)
-        .union(expired)
-        .groupBy(*named(sample_date=utc_day("scraped_at")), "metric")
-        .agg(*named(kept=f"count_if({recent})", expired=f"count_if(NOT {recent})"))
-    )
+    return RetainedSamples(spark, workspace.path("metric_samples")).update(workspace.delivered("metric_samples"), days)

@@ -1,16 +1,20 @@
 """Comparing captured traffic with the drift reference.
 
-The reference is the workspace's stored snapshot or else the valid split, and the traffic is the
-workspace's production table or else ``captures``. Keys match exactly, retries count, and only finite
-values are compared.
+The reference is the workspace's stored snapshot or else the valid split, and the traffic is ``captures``
+together with whatever else the workspace's production table holds. Keys match exactly, retries count, and
+only finite values are compared.
 """
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorewatch.functions.columns import named, texts
+from scorewatch.functions.columns import named, number, numbers, texts
 from scorewatch.functions.times import DAY_SECONDS, period_no, utc_day
-from scorewatch.operators import captures, drift, sketches
-from scorewatch.operators.distributions import compare, compare_groups, summaries
+from scorewatch.operators import captures, drift, shared_columns, sketches
+from scorewatch.operators.distributions import compare, compare_categories, compare_groups, summaries
 from scorewatch.operators.features import (
     SEED,
     SHIFT_STRENGTH,
@@ -18,22 +22,34 @@ from scorewatch.operators.features import (
     draw_with_replacement,
     shifted_features,
 )
+from scorewatch.operators.histograms import paired_histograms
 from scorewatch.plans.analysis import (
     CATALOG_SCHEMA,
     MIN_SAMPLES,
     REPORT_NAME,
     TEST_COLUMNS,
+    TEST_SCHEMA,
     WINDOW_ROWS,
+    Analysis,
     analyse,
+    analyse_newest,
     catalog,
+    concluded,
     publish,
+    refusal,
 )
 from scorewatch.schema import BINARY_FEATURES, FEATURES, NUMERIC_FEATURES
-from scorewatch.session import concurrently, small_frame
+from scorewatch.session import concurrently, materialize, small_frame
+from scorewatch.sources import uploads
 from scorewatch.sources.tables import read_split
 from scorewatch.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 NIGHTLY_HOUR = 2
+CHART_BINS = 30
+# The upper bounds, in seconds, of the buckets of analysis durations.
+DURATION_BOUNDS = (0.1, 0.5, 1, 2, 5, 10, 30)
 GAUGE_SCHEMA = "metric string, feature_name string, gauge_value double"
 
 
@@ -63,7 +79,7 @@ def analyze_drift(
     column summaries to ``reports``, replaces ``gauges`` and records the run in ``analyses``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    analysis = analyse(workspace.reference(), workspace.traffic(), window, drift_share)
+    analysis = analyse_newest(workspace, window, drift_share)
     publish(workspace, analysis, drift_share)
     return analysis.outcome(spark)
 
@@ -86,9 +102,9 @@ def column_summary_approx(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def match_capture_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show which feature names the reference and the raw captures share, and which are absent or unknown."""
+    """Show which feature names the reference and the captured traffic share, and which are absent or unknown."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return captures.column_coverage(workspace.reference(), workspace.delivered("captures"))
+    return captures.column_coverage(workspace.reference(), workspace.keyed_traffic())
 
 
 def daily_missing_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,12 +125,12 @@ def drift_wasserstein(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def drift_chi_square(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test the binary features, stray codes included, with a chi-square test against the reference shares."""
-    return drift.chi_square(compare(*_sides(spark, data_dir, out_dir), BINARY_FEATURES))
+    return drift.chi_square(compare_categories(*_sides(spark, data_dir, out_dir), BINARY_FEATURES))
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure the binary features' drift as the Jensen-Shannon distance of their category shares."""
-    return drift.jensen_shannon(compare(*_sides(spark, data_dir, out_dir), BINARY_FEATURES))
+    return drift.jensen_shannon(compare_categories(*_sides(spark, data_dir, out_dir), BINARY_FEATURES))
 
 
 def drift_proportion_z(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,13 +149,70 @@ def drift_by_feature(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tests.select(*TEST_COLUMNS[:3], "distinct_values", *TEST_COLUMNS[3:])
 
 
+def drift_distributions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, bins: int = CHART_BINS
+) -> DataFrame:
+    """Give every feature's histogram in the reference and in all captured traffic, on bins that both share."""
+    return paired_histograms(*_sides(spark, data_dir, out_dir), FEATURES, bins, drift.MAX_CATEGORIES)
+
+
+def _uploaded_sides(workspace: Workspace) -> list[DataFrame]:
+    """The newest good reference upload and all traffic, single or uploaded, as records with all their keys."""
+    bodies = workspace.delivered("monitor_uploads")
+
+    def reference() -> DataFrame:
+        offered, records = uploads.parse_uploads(bodies, uploads.REFERENCE_ENDPOINT)
+        return materialize(uploads.keyed_records(records.where(records.upload_id == uploads.current_upload(offered))))
+
+    def traffic() -> DataFrame:
+        batches, records = uploads.parse_uploads(bodies, uploads.BATCH_ENDPOINT)
+        uploaded = materialize(captures.as_keyed(uploads.keyed_records(records), captures.UPLOADED))
+        others = workspace.keyed_traffic()
+        stored = others.where("upload_id IS NOT NULL").join(batches, "upload_id", "left_anti")
+        return uploaded.unionByName(others.where("upload_id IS NULL")).unionByName(stored)
+
+    return concurrently(workspace.spark, reference, traffic)
+
+
+def drift_on_shared_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, window: int | None = None
+) -> DataFrame:
+    """Test single and batch captures against the uploaded reference, on every numeric column that both have.
+
+    There is a row for each key of the reference's records, whose ``status`` says why it is not compared, if it is
+    not. ``window`` limits the traffic to its newest records. Writes a report and gauges like ``analyze_drift``.
+    Without a reference or enough traffic there are no rows, and ``analyses`` records which was lacking.
+    """
+    workspace, start = Workspace(spark, data_dir, out_dir), time.monotonic()
+    reference, traffic = _uploaded_sides(workspace)
+    if window is not None:
+        traffic = materialize(captures.newest(traffic, window))
+    columns, *sizes = concurrently(
+        spark, lambda: materialize(shared_columns.column_statuses(reference, traffic)), reference.count, traffic.count
+    )
+    if analysis := refusal(*sizes):
+        columns = columns.limit(0)
+    elif names := sorted(row.column_name for row in columns.where("status = 'compared'").collect()):
+        analysis = concluded(shared_columns.chosen_tests(reference, traffic, names), sizes, start)
+    else:
+        analysis = Analysis("no_shared_columns", *sizes)
+    publish(workspace, analysis)
+
+    tests = analysis.features
+    if tests is None:
+        log.error("cannot check drift: %s", analysis.status)
+        tests = small_frame(spark, [], TEST_SCHEMA)
+    tested = columns.join(tests.selectExpr("feature AS column_name", *TEST_COLUMNS[1:]), "column_name", "left")
+    return tested.withColumn("drift_score", F.lit(analysis.drift_score).cast("double"))
+
+
 def drift_gauges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Analyse all captured traffic and replace ``gauges``, the rows that dashboards and alerts read.
 
     If there is nothing to analyse, the result is empty and the earlier gauges stay.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    analysis = analyse(workspace.reference(), workspace.traffic(), window=None)
+    analysis = analyse_newest(workspace, window=None)
     if analysis.features is None:
         return small_frame(spark, [], GAUGE_SCHEMA)
     return workspace.snapshot("gauges").write(drift.gauges(analysis.features, analysis.current_samples))
@@ -183,6 +256,29 @@ def drift_report_catalog(
     return catalog(stored.read_with_sizes(CATALOG_SCHEMA))
 
 
+def monitor_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run and time the nightly checks, and give the monitor's own counters and its histogram of durations.
+
+    The checks run together, so they share the elapsed time equally. Each is recorded in ``nightly_analyses``, and
+    the result, with one row per cumulative bucket, replaces ``monitor_metrics``.
+    """
+    workspace, start = Workspace(spark, data_dir, out_dir), time.monotonic()
+    reports = drift_report_catalog(spark, data_dir, workspace.root)
+    each = (time.monotonic() - start) / max(reports.count(), 1)
+    recorded = workspace.snapshot("nightly_analyses").write(reports.select("created_at", *named(seconds=number(each))))
+    within = ", ".join(f"count_if(seconds <= {number(bound)})" for bound in DURATION_BOUNDS)
+    totals = named(
+        duration_sum="coalesce(sum(seconds), 0D)",
+        analyses_total="count(*)",
+        captures_total=f"{workspace.traffic().count()}L",
+        last_analysis="max(created_at)",
+    )
+    overall = recorded.agg(*totals, *named(counts=f"array({within}, count(*))"))
+    buckets = overall.selectExpr(f"posexplode(array_append({numbers(DURATION_BOUNDS)}, NULL)) AS (bucket_no, upper_bound)", "*")
+    metrics = buckets.selectExpr("bucket_no", "upper_bound", "counts[bucket_no] AS cum_count", *overall.columns[:-1])
+    return workspace.snapshot("monitor_metrics").write(metrics)
+
+
 def inject_drift(spark: SparkSession, data_dir: str, *, strength: float = SHIFT_STRENGTH) -> DataFrame:
     """Shift ten features of the test split on purpose, and measure how far every feature moved."""
     test = read_split(spark, data_dir, "test")
@@ -210,8 +306,8 @@ def rehearse_drift_alarm(
     test = read_split(spark, data_dir, "test")
     normal, shifted = concurrently(
         spark,
-        lambda: analyse(reference, test, window=None),
-        lambda: analyse(reference, shifted_features(test, strength), window=None),
+        lambda: analyse(reference, test),
+        lambda: analyse(reference, shifted_features(test, strength)),
     )
     return (
         normal.outcome(spark)

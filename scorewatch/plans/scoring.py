@@ -3,6 +3,8 @@
 The model is a name's highest Production version. Without one, a job returns no rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.functions.columns import text
@@ -14,7 +16,7 @@ from scorewatch.operators.registry import split_gains
 from scorewatch.operators.separation import leaderboard
 from scorewatch.schema import FEATURES, MAIN_MODEL, SCORECARD_MODEL
 from scorewatch.session import materialize
-from scorewatch.sources.workspace import Workspace
+from scorewatch.sources.workspace import DEFAULT_FEATURE_TABLE, Workspace
 
 PROGRESS_EVERY = 50
 
@@ -22,21 +24,28 @@ PROGRESS_EVERY = 50
 _NO_MODEL = Model(0.0, weights=[Weight(FEATURES[0], 0.0, 1.0, 0.0)], version_no=0)
 
 
-def model_and_rows(workspace: Workspace, model_name: str, split_name: str | None = None) -> tuple[Model, DataFrame]:
+def model_and_rows(
+    workspace: Workspace, model_name: str, split_name: str | None = None, feature_table: str = DEFAULT_FEATURE_TABLE
+) -> tuple[Model, DataFrame]:
     """The serving model and the feature rows to apply it to; no rows if nothing serves."""
     model = production_model(workspace.registry(), model_name)
-    rows = workspace.delivered("card_features")
+    rows = workspace.features(feature_table)
     if split_name:
         rows = rows.where(rows.split_name == split_name)
     return (model, rows) if model else (_NO_MODEL, rows.limit(0))
 
 
 def batch_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_name: str = MAIN_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_name: str = MAIN_MODEL,
+    feature_table: str = DEFAULT_FEATURE_TABLE,
 ) -> DataFrame:
     """Score the whole feature table with the Production model, and write the result as ``scores``."""
     workspace = Workspace(spark, data_dir, out_dir)
-    model, rows = model_and_rows(workspace, model_name)
+    model, rows = model_and_rows(workspace, model_name, feature_table=feature_table)
     scores = model.score(rows).selectExpr(
         "customer_id",
         "split_name",
@@ -116,9 +125,12 @@ def backtest_versions(
     """Score the test split with every registered version of a model, to choose one to promote or restore."""
     workspace = Workspace(spark, data_dir, out_dir)
     registry = workspace.registry()
-    models = {str(model.version_no): model for model in registered_models(registry, model_name)}
     rows = workspace.delivered("card_features").where("split_name = 'test'")
-    quality = judge(models, rows) if models else judge({"0": _NO_MODEL}, rows.limit(0))
+    judged = [
+        materialize(judge({str(model.version_no): model for model in models}, rows))
+        for models in registered_models(registry, model_name)
+    ]
+    quality = reduce(DataFrame.union, judged or [judge({"0": _NO_MODEL}, rows.limit(0))])
     versions = (
         registry.where(f"model_name = {text(model_name)}")
         .join(quality.selectExpr("int(model) AS version_no", "*"), "version_no", "left")

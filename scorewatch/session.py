@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,16 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEANING_SETTING: "true",
 }
 
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -70,6 +73,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def warn_if_checkpoints_pile_up(spark: SparkSession) -> None:
+    """A job that keeps running checkpoints every batch, and relies on Spark to remove those checkpoints."""
+    if spark.sparkContext.getConf().get(CLEANING_SETTING, "false").lower() != "true":
+        warnings.warn(f"{CLEANING_SETTING} is off, so every batch leaves checkpoints behind", stacklevel=2)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the heavy per-row work that follows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

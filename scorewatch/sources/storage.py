@@ -5,6 +5,7 @@ marker there. Nothing is renamed or overwritten, so a failed write is simply nev
 expects one writer at a time.
 """
 
+import hashlib
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ Schema = str | StructType
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": "false"},
+    "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
@@ -40,6 +41,16 @@ class Folder:
         return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def files_digest(rows: DataFrame) -> str:
+    """A name that changes whenever one of the files that ``rows`` reads is added, removed or rewritten."""
+    jvm, digest = rows.sparkSession._jvm, hashlib.sha256()
+    for address in sorted(rows.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+        status = path.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).getFileStatus(path)
+        digest.update(f"{address} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]
+
+
 class _CommittedTable(Folder, ABC):
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         super().__init__(spark, path)

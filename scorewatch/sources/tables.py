@@ -6,8 +6,11 @@ from scorewatch.schema import CUSTOMER_TYPES, FEATURE_TYPES, NODES_TYPE, WEIGHTS
 from scorewatch.session import allow_wide_rows
 from scorewatch.sources.storage import Folder
 
+_TRAINING_TYPES = {"customer_id": "bigint", "split_name": "string", **FEATURE_TYPES, "target": "int"}
+
 TABLES = {
-    "card_features": {"customer_id": "bigint", "split_name": "string", **FEATURE_TYPES, "target": "int"},
+    "card_features": _TRAINING_TYPES,
+    "feature_exports": {"row_id": "bigint", "exported_at": "timestamp", **_TRAINING_TYPES},
     "card_customers": CUSTOMER_TYPES,
     "extract_lines": {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"},
     "account_postings": {
@@ -105,6 +108,10 @@ def _read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFram
     return reader.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return bool(Folder(spark, data_dir).matches(f"{name}.{{parquet,csv}}"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered table. Its stored columns are checked, since an imposed schema hides absent ones as nulls."""
     allow_wide_rows(spark)
@@ -123,6 +130,15 @@ def read_split(spark: SparkSession, data_dir: str, split_name: str) -> DataFrame
     return features.where(features.split_name == split_name)
 
 
+def export_at(exports: DataFrame, micros: int) -> DataFrame:
+    """One export of ``feature_exports``, which is a whole training table."""
+    return exports.where(f"exported_at = timestamp_micros({micros}L)").select(*_TRAINING_TYPES)
+
+
+def newest_export(exports: DataFrame) -> DataFrame:
+    return export_at(exports, exports.selectExpr("coalesce(unix_micros(max(exported_at)), 0)").first()[0])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A delivered table as a stream of its files, with the declared schema."""
     allow_wide_rows(spark)

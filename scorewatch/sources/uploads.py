@@ -1,110 +1,152 @@
 """JSON bodies posted to the monitor: ``{"data": [record, ...]}`` with free-form records.
 
-Bodies are parsed into variants, which keep each value's JSON type: a quoted number stays text.
+Spark's JSON functions stop at the first value, and cannot tell a malformed body from one that exceeds their size
+limits. So Python's parser, which is strict and has no such limits, validates each body and cuts it into records.
+The records are then dealt out over all tasks to be typed, so that one large upload does not hold up the rest.
 """
 
+import json
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from scorewatch.functions.columns import holds, named, text
+from scorewatch.functions.columns import named
 from scorewatch.operators.captures import record_time
 from scorewatch.schema import FEATURES
-from scorewatch.session import materialize, setting, spread
+from scorewatch.session import materialize
 
 BATCH_ENDPOINT = "/capture/batch"
 REFERENCE_ENDPOINT = "/reference"
 
+_ROWS_PER_BATCH = 2000
+_NUMERIC = ("propensity_score", *FEATURES)
+_PLACE = "upload_id bigint, received_at timestamp, record_no int, added int"
+_PIECES = f"{_PLACE}, record string, refusal string, body string, description string, feature_names array<string>"
+_TYPED = f"{_PLACE}, sent string, model_version string, {', '.join(f'{name} double' for name in _NUMERIC)}"
+
+
+def _refuse_constant(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")
+
+
+def _whole_number(digits: str) -> int | float:
+    """An integer too long to be converted to a double is read as one straight away."""
+    return int(digits) if len(digits) < 300 else float(digits)
+
+
+def _decode(document: str):
+    return json.loads(document, parse_constant=_refuse_constant, parse_int=_whole_number)
+
 
-def _string(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
+def _string(value) -> str | None:
+    """A JSON string, with any half of a surrogate pair replaced, since UTF-8 cannot hold that."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
 
-def _number(value: str) -> str:
-    is_number = f"left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU')"
-    return f"if({is_number}, try_cast({value} AS double), NULL)"
+def _number(value) -> float | None:
+    return float(value) if type(value) in (int, float) else None
 
 
-def parse_uploads(uploads: DataFrame, endpoint: str) -> DataFrame:
-    """The uploads to one endpoint, materialized, with ``records``, ``description`` and ``feature_names``.
+def _flat_map(rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    ``records`` is null, and ``body`` is kept for the quarantine, unless the body is a well-formed JSON
-    object whose data is an array of objects only.
+    def parse_json(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for batch in batches for row in batch.to_pylist() for result in function(row))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(parse_json, schema)
+
+
+def _cut(upload: dict) -> Iterator[dict]:
+    try:
+        document = _decode(upload["body"] or "")
+    except (ValueError, RecursionError) as error:
+        yield upload | {"refusal": "nested_too_deeply" if isinstance(error, RecursionError) else "malformed"}
+        return
+    records = document.get("data") if isinstance(document, dict) else None
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        yield upload | {"refusal": "no_array_of_records"}
+        return
+
+    names = document.get("feature_names")
+    names = [_string(name) for name in names] if isinstance(names, list) else []
+    accepted = upload | {"body": None, "added": len(records)}
+    yield accepted | {
+        "description": _string(document.get("description")) or None,
+        "feature_names": names if names and None not in names else None,
+    }
+    for record_no, record in enumerate(records, start=1):
+        yield accepted | {"record_no": record_no, "record": json.dumps(record, separators=(",", ":"))}
+
+
+def parse_uploads(uploads: DataFrame, endpoint: str) -> tuple[DataFrame, DataFrame]:
+    """The uploads to one endpoint, and the records of the accepted ones, each whole as the JSON text ``record``.
+
+    An upload is accepted if its body is exactly one JSON object whose data is an array of objects. It then has
+    ``added``, ``description`` and ``feature_names``; otherwise it has a ``refusal`` and keeps its ``body``. Of a
+    key that is given twice, the last value counts.
     """
-    # The parser stops after the first value. A closing mark that no body can contain exposes trailing text.
-    mark = "string(xxhash64(body))"
-    wrapped = f"""try_parse_json('{{"body":' || body || ',"mark":' || {mark} || '}}')"""
-    whole = f"if(try_variant_get(wrapped, '$.mark', 'string') = {mark}, try_variant_get(wrapped, '$.body'), NULL)"
-    only_objects = holds("forall(data, record -> try_cast(record AS struct<age: variant>) IS NOT NULL)")
-    only_strings = holds("size(names) > 0 AND forall(names, name -> schema_of_variant(name) <=> 'STRING')")
-    parsed = (
-        spread(uploads.where(uploads.endpoint == endpoint))
-        .selectExpr("upload_id", "received_at", "body", f"{wrapped} AS wrapped")
-        .selectExpr("*", f"{whole} AS document")
-        .selectExpr(
-            "*",
-            "try_variant_get(document, '$.data', 'array<variant>') AS data",
-            "try_variant_get(document, '$.feature_names', 'array<variant>') AS names",
-            "try_variant_get(document, '$.description') AS note",
-        )
-        .selectExpr("*", f"{only_objects} AS well_formed")
-        .selectExpr(
-            "upload_id",
-            "received_at",
-            "if(well_formed, data, NULL) AS records",
-            "if(well_formed, NULL, body) AS body",
-            f"nullif({_string('note')}, '') AS description",
-            f"if({only_strings}, transform(names, name -> cast(name AS string)), NULL) AS feature_names",
-        )
-    )
-    # A key given twice is well-formed JSON; its last value counts.
-    with setting(uploads.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(parsed)
-
-
-def upload_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the well-formed uploads, with a column per feature."""
-    numeric = ("propensity_score", *FEATURES)
-    kept = ["upload_id", "record_no", "added", "received_at"]
-    records = parsed.selectExpr(
-        "upload_id", "size(records) AS added", "received_at", "posexplode(records) AS (i, record)"
-    ).selectExpr(
-        "*",
-        "i + 1 AS record_no",
-        *(f"try_variant_get(record, '$.{key}') AS json_{key}" for key in (*numeric, "timestamp", "model_version")),
-    )
-    # Whole numbers too long for a bigint are parsed as decimals without a fraction.
-    version_types = text(r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z")
-    version = f"if(schema_of_variant(json_model_version) RLIKE {version_types}, string(json_model_version), NULL)"
-    return records.selectExpr(
-        *kept,
-        f"{record_time(_string('json_timestamp'))} AS record_time",
-        f"{version} AS model_version",
-        *(f"{_number(f'json_{key}')} AS {key}" for key in numeric),
-    )
+    bodies = uploads.where(uploads.endpoint == endpoint).select("upload_id", "received_at", "body")
+    pieces = materialize(_flat_map(bodies, _cut, _PIECES))
+    records = pieces.where("record_no IS NOT NULL").select("upload_id", "received_at", "record_no", "added", "record")
+    return pieces.where("record_no IS NULL").drop("record_no", "record"), records.repartition("upload_id", "record_no")
 
 
-def reference_statuses(parsed: DataFrame) -> DataFrame:
-    """Each reference upload's status, and for the usable ones their size, description and features."""
-    usable = parsed.where("size(records) > 0")
-    current = usable.selectExpr("max_by(upload_id, struct(received_at, upload_id))").first()[0]
-    keys = (
-        usable.where("feature_names IS NULL")
-        .selectExpr("upload_id", "explode(records) AS record")
-        .selectExpr("upload_id", "explode(map_keys(cast(record AS map<string, variant>))) AS key")
-        .groupBy("upload_id")
-        .agg(*named(keys="array_sort(collect_set(key))"))
-    )
-    uploads = parsed.selectExpr(
-        "upload_id", "received_at", "bigint(array_size(records)) AS size", "description", "feature_names"
-    )
+def _typed(row: dict) -> Iterator[dict]:
+    record = json.loads(row["record"])
+    version = record.get("model_version")
+    texts = {"sent": record.get("timestamp"), "model_version": str(version) if type(version) is int else version}
+    numbers = {key: _number(record.get(key)) for key in _NUMERIC}
+    yield row | numbers | {name: _string(value) for name, value in texts.items()}
+
+
+def typed_records(records: DataFrame, *, whole: bool = False) -> DataFrame:
+    """Records with a column per feature, which only a JSON number fills. With ``whole``, ``record`` stays too."""
+    typed = _flat_map(records, _typed, f"{_TYPED}, record string" if whole else _TYPED)
+    return typed.select("*", *named(record_time=record_time("sent"))).drop("sent")
+
+
+def _keyed(row: dict) -> Iterator[dict]:
+    record = {_string(key): value for key, value in json.loads(row["record"]).items()}
+    numbers = {key: _number(value) for key, value in record.items()}
+    others = [key for key, value in record.items() if value is not None and numbers[key] is None]
+    yield row | {"features": numbers, "non_numeric": others}
+
+
+def keyed_records(records: DataFrame) -> DataFrame:
+    """Records with all their keys in the map ``features``. ``non_numeric`` lists those with another kind of value."""
+    return _flat_map(records, _keyed, f"{_PLACE}, features map<string, double>, non_numeric array<string>")
+
+
+def current_upload(uploads: DataFrame) -> int | None:
+    """The id of the last accepted upload that has any records."""
+    return uploads.where("added > 0").selectExpr("max_by(upload_id, struct(received_at, upload_id))").first()[0]
+
+
+def record_keys(records: DataFrame) -> DataFrame:
+    """For each upload whose records have any, the sorted distinct top-level ``keys``."""
+    keys = keyed_records(records).selectExpr("upload_id", "explode(map_keys(features)) AS key")
+    return keys.groupBy("upload_id").agg(*named(keys="array_sort(collect_set(key))"))
+
+
+def reference_statuses(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """Each reference upload's status, and for the usable ones their size, description, features and real ``keys``."""
+    current = current_upload(uploads)
     status = (
-        "CASE WHEN size IS NULL THEN 'invalid' WHEN size = 0 THEN 'empty' "
+        "CASE WHEN added IS NULL THEN 'invalid' WHEN added = 0 THEN 'empty' "
         f"WHEN upload_id = {'NULL' if current is None else f'{current}L'} THEN 'current' ELSE 'superseded' END"
     )
-    return uploads.join(keys, "upload_id", "left").selectExpr(
+    return uploads.join(record_keys(records), "upload_id", "left").selectExpr(
         "upload_id",
         "received_at",
         f"{status} AS status",
-        "nullif(size, 0) AS samples",
-        "if(size > 0, description, NULL) AS description",
-        "if(size > 0, coalesce(feature_names, keys, array()), NULL) AS features",
+        "bigint(nullif(added, 0)) AS samples",
+        "if(added > 0, description, NULL) AS description",
+        "if(added > 0, coalesce(feature_names, keys, array()), NULL) AS features",
+        "keys",
     )

@@ -2,31 +2,37 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewatch.operators import captures
+from scorewatch.operators.ordering import TOP_K_LIMIT, last_rows
 from scorewatch.session import concurrently, shared_folder
+from scorewatch.sources.retention import RetainedSamples
 from scorewatch.sources.storage import AppendTable, SnapshotTable
-from scorewatch.sources.tables import read_split, read_table, table_schema
+from scorewatch.sources.tables import TABLES, has_table, newest_export, read_split, read_table, table_schema
 
 log = logging.getLogger(__name__)
 
+DEFAULT_FEATURE_TABLE = "card_features"
+
 
 class Workspace:
-    """Named tables below one output folder, backed by the delivered tables of a data folder.
+    """Named tables below one output folder, on top of the delivered tables of a data folder.
 
-    The registry, the run log, the customers, the drift reference and the captured traffic are taken from
-    the workspace once a job has written them there, and from the data folder until then. Jobs that are
-    given the same ``out_dir`` thus build on each other. Without one, a job gets a new folder of its own
-    inside the session's shared folder.
+    The registry, the run log, the customers, the scraped samples and the captured traffic are the rows that jobs
+    have written here, plus every delivered row whose key those lack. Jobs that are given the same ``out_dir`` thus
+    build on each other and still see new deliveries. Without one, a job gets a new folder of its own inside the
+    session's shared folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = (out_dir or f"{shared_folder(spark)}/workspace-{uuid.uuid4().hex}").rstrip("/")
+        self.outlives_job = out_dir is not None
         log.info("workspace: %s", self.root)
 
     def path(self, name: str) -> str:
@@ -51,25 +57,85 @@ class Workspace:
     def delivered(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def current(self, name: str) -> DataFrame:
-        """A delivered table, or the version of it that jobs have since written to this workspace."""
-        written = self.snapshot(name)
-        return written.read(table_schema(name)) if written.exists() else self.delivered(name)
+    def has_delivered(self, name: str) -> bool:
+        return has_table(self.spark, self.data_dir, name)
+
+    def _overlaid(self, name: str, written: SnapshotTable, key: Sequence[str]) -> DataFrame:
+        if not written.exists():
+            return self.delivered(name)
+        own = written.read(table_schema(name))
+        if not self.has_delivered(name):
+            return own
+        return own.unionByName(self.delivered(name).select(*TABLES[name]).join(own, list(key), "left_anti"))
 
     def registry(self) -> DataFrame:
-        return self.current("model_registry")
+        return self._overlaid("model_registry", self.snapshot("model_registry"), ["model_name", "version_no"])
 
     def run_log(self) -> DataFrame:
-        return self.current("run_log")
+        return self._overlaid("run_log", self.snapshot("run_log"), ["run_id", "entry_id"])
+
+    def customers(self) -> DataFrame:
+        """The raw customers, each as the newest merged extract has them, or else as delivered."""
+        return self._overlaid("card_customers", self.snapshot("extract/updates"), ["customer_id"])
+
+    def metric_samples(self) -> DataFrame:
+        """The retained samples, and the delivered ones that are not too old for them. A sample may come twice."""
+        retained = RetainedSamples(self.spark, self.path("metric_samples"))
+        if retained.cut_off is None:
+            return self.delivered("metric_samples")
+        if not self.has_delivered("metric_samples"):
+            return retained.read()
+        delivered = self.delivered("metric_samples").select(*TABLES["metric_samples"])
+        return retained.read().union(delivered.where(f"scraped_at >= timestamp_micros({retained.cut_off}L)"))
+
+    def features(self, table: str = DEFAULT_FEATURE_TABLE) -> DataFrame:
+        """A feature table with splits: the delivered ``card_features``, the ``engineered_features`` that a job has
+        written here, or the newest export in ``feature_exports``.
+        """
+        if table == "engineered_features":
+            return self.snapshot(table).read()
+        if table == "feature_exports":
+            return newest_export(self.delivered(table))
+        if table == DEFAULT_FEATURE_TABLE:
+            return self.delivered(table)
+        raise ValueError(f"{table} is no feature table")
+
+    def reference_version(self) -> int | None:
+        """The version of the stored drift reference, or None if there is none."""
+        return self.snapshot("reference/metadata", "json").version()
 
     def reference(self) -> DataFrame:
         """The rows that live traffic is compared with: the stored snapshot, else the valid split."""
-        version = self.snapshot("reference/metadata", "json").version()
+        version = self.reference_version()
         if version is None:
             return read_split(self.spark, self.data_dir, "valid")
         return self.snapshot("reference/records").read(version=version)
 
-    def traffic(self) -> DataFrame:
-        """The captured predictions: the production table, else the delivered captures."""
+    def traffic(self, window: int | None = None) -> DataFrame:
+        """The captured predictions: the production table, and the delivered captures that it does not hold yet.
+
+        With a ``window``, only so many of the newest. Either table alone shows how far back those can lie at most,
+        so older rows are left in the scan and never joined.
+        """
         production = self.journal("production")
-        return production.read() if production.exists() else self.delivered("captures")
+        if not production.exists():
+            return captures.newest(self.delivered("captures"), window)
+        held = production.read(captures.PRODUCTION_SCHEMA)
+        if not self.has_delivered("captures"):
+            return captures.newest(held, window)
+
+        delivered = self.delivered("captures")
+        if window and window <= TOP_K_LIMIT:
+            starts = {captures.window_start(captures.arrivals_per_minute(rows), window) for rows in (held, delivered)}
+            held, delivered = (captures.since(rows, max(starts - {None}, default=None)) for rows in (held, delivered))
+        waiting = delivered.join(held.where(held.source == captures.SINGLE), "capture_id", "left_anti")
+        both = held.union(captures.production_records(waiting, captures.SINGLE))
+        return both if window is None else last_rows(both, captures.arrival_order(both), window)
+
+    def keyed_traffic(self) -> DataFrame:
+        """The traffic with its ``features`` as a map. Delivered captures keep all their keys, unknown ones too."""
+        held = captures.as_keyed(self.journal("production").read(captures.PRODUCTION_SCHEMA))
+        if not self.has_delivered("captures"):
+            return held
+        delivered = captures.as_keyed(self.delivered("captures"), captures.SINGLE)
+        return delivered.unionByName(held.join(delivered, ["source", "capture_id"], "left_anti"))

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewatch.functions.columns import finite, number, over
-from scorewatch.operators.captures import PRODUCTION_SCHEMA, arrivals_per_minute, production_records
-from scorewatch.plans.analysis import TEST_COLUMNS, WINDOW_ROWS, analyse
+from scorewatch.operators.captures import PRODUCTION_SCHEMA, SINGLE, arrivals_per_minute, production_records
+from scorewatch.plans.analysis import TEST_COLUMNS, TEST_SCHEMA, WINDOW_ROWS, analyse
 from scorewatch.session import concurrently, materialize
+from scorewatch.sources.reference import sorted_reference
 from scorewatch.sources.workspace import Workspace
 from scorewatch.streaming.runner import Stream
 from scorewatch.streaming.state import CaptureBuffer, CaptureCount
 
 BUFFER_ROWS = 20_000
 
-HISTORY_SCHEMA = (
-    "feature string, reference_count bigint, current_count bigint, test_name string, drift_value double, "
-    "drifted boolean, drift_score double"
-)
+HISTORY_SCHEMA = f"{TEST_SCHEMA}, drift_score double"
 
 
 def stream_capture(
@@ -36,8 +34,8 @@ def stream_capture(
     def handle(records: DataFrame, batch_id: int) -> None:
         count.add(production.append(records, stream.label(batch_id)), batch_id)
 
-    stream.run(production_records(stream.source("captures")), handle)
-    return production.read(PRODUCTION_SCHEMA, f"{stream.name}-*").drop("upload_id", "record_no")
+    stream.run(production_records(stream.source("captures"), SINGLE), handle)
+    return production.read(PRODUCTION_SCHEMA, f"{stream.name}-*").drop("source", "upload_id", "record_no")
 
 
 def stream_retention(
@@ -87,7 +85,11 @@ def stream_drift(
     def handle(captures: DataFrame, batch_id: int) -> None:
         if history.has(stream.label(batch_id)):
             return
-        analysis = analyse(stream.workspace.reference(), buffer.add(captures), window=None)
+        reference = stream.workspace.reference()
+        recent, sorted_values = concurrently(
+            spark, lambda: buffer.add(captures), lambda: sorted_reference(stream.workspace, reference)
+        )
+        analysis = analyse(reference, recent, sorted_values=sorted_values)
         if analysis.features is not None:
             tests = analysis.features.selectExpr(
                 *TEST_COLUMNS,
