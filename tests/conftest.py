@@ -4,7 +4,7 @@ import pytest
 
 from scorewatch.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import scatter, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -48,6 +50,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(odd_dir, tmp_path_factory):
+    return scatter(odd_dir, tmp_path_factory.mktemp("scattered"), 4)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables.BUILDERS, []))

@@ -60,6 +60,10 @@ def card_features(rng: random.Random) -> list[dict]:
     return rows + copies + [{"customer_id": 9000, "split_name": "Train"}]
 
 
+def feature_exports(rng: random.Random) -> list[dict]:
+    return [row | {"row_id": i, "exported_at": at(5.1 * 86400)} for i, row in enumerate(card_features(rng)[:300])]
+
+
 def card_customers(rng: random.Random) -> list[dict]:
     rows = []
     for i in range(CUSTOMERS - 20):
@@ -371,6 +375,7 @@ BUILDERS = {
     builder.__name__: builder
     for builder in (
         card_features,
+        feature_exports,
         card_customers,
         extract_lines,
         account_postings,

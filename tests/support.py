@@ -34,6 +34,16 @@ def write_tables(folder: Path, base: str | None = None, **tables: list[dict]) ->
     return str(folder)
 
 
+def scatter(data_dir: str, folder: Path, files: int) -> str:
+    """A copy of a data folder in which each table's rows are dealt out over several files."""
+    for source in Path(data_dir).glob("*.parquet"):
+        rows = pq.read_table(source)
+        (folder / source.name).mkdir(parents=True)
+        for part in range(files):
+            pq.write_table(rows.take(np.arange(part, len(rows), files)), folder / source.name / f"{part}.parquet")
+    return str(folder)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result: on delivered, on awkward and on empty tables."""
+"""Every job whose result SQL can state gives that result: on delivered, awkward, many-file and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +12,7 @@ CHECKED = list(check_statements())
 CASES = [
     *(("small_dir", name) for name in CHECKED),
     *(("odd_dir", name) for name in CHECKED),
+    *(("scattered_dir", name) for name in CHECKED if not name.startswith("stream_")),
     *(("empty_dir", name) for name in CHECKED if name != "validate_feature_table"),
     # Only these tables have a reference large enough for distances, and enough captures to fill the buffer.
     *(("large_dir", name) for name in ("drift_by_feature", "daily_drift", "analyze_drift", "stream_retention")),

@@ -1,13 +1,16 @@
 """Training, registering, rolling back and retraining, judged by held-out accuracy and by what is stored."""
 
+import math
+
 import pytest
 
 from scorewatch.operators.separation import TARGETS
-from scorewatch.plans import campaign, capturing, lifecycle, scoring, training
+from scorewatch.plans import campaign, lifecycle, retraining, scoring, training
 from scorewatch.schema import FEATURES, MAIN_MODEL
+from scorewatch.sources.reference import describe_reference
 from scorewatch.sources.tables import read_split
 from scorewatch.sources.workspace import Workspace
-from tests.support import by, expected_rows, pairwise_auc, rows_of, split_rows, stored_rows, write_tables
+from tests.support import by, expected_rows, pairwise_auc, rows_of, split_rows, stored_rows, walked_margin, write_tables
 
 
 def auc_of(rows) -> float:
@@ -71,11 +74,45 @@ def test_a_registered_champion_serves_and_is_the_new_reference(spark, small_dir,
         auc = auc_of(customer | scores[customer["customer_id"]] for customer in split_rows(small_dir, split_name))
         assert row["auc"] == logged[f"{split_name}_auc"]["metric_value"] == round(auc, 6) > 0.7
 
-    reference = capturing.reference_info(spark, small_dir, out_dir).first()
+    reference = describe_reference(workspace).first()
     assert (reference.samples, reference.valid_auc) == (len(split_rows(small_dir, "valid")), result["valid"]["auc"])
     assert workspace.snapshot(f"runs/{run_id}/input_example").read().count() == 5
 
 
+def test_a_champion_on_the_selected_features_needs_no_others(spark, small_dir, out_dir):
+    ranking = by(training.train_on_selected_features(spark, small_dir, out_dir, keep=6), "feature")
+    chosen = [name for name, row in ranking.items() if row["selected"]]
+    assert len(chosen) == 6 and all(bool(row["splits"]) == row["selected"] for row in ranking.values())
+
+    model = training.load_model(Workspace(spark, small_dir, out_dir), "selected_champion/model")
+    for split_name in ("valid", "test"):
+        auc = auc_of(rows_of(model.score(read_split(spark, small_dir, split_name).select("target", *chosen))))
+        assert ranking["age"][f"{split_name}_auc"] == pytest.approx(auc) and auc > 0.7
+
+
+def test_an_inserted_customer_goes_all_the_way_to_a_score_of_the_new_version(spark, small_dir, out_dir):
+    customers = by(retraining.retrain_from_extracts(spark, small_dir, out_dir, keep=8), "customer_id")
+    merged = expected_rows(small_dir, "merge_customer_extract")
+    assert {key: row["change_kind"] for key, row in customers.items()} == {
+        row["customer_id"]: row["change_kind"] for row in merged
+    }
+    assert auc_of(row for row in customers.values() if row["split_name"] == "test") > 0.7
+
+    workspace = Workspace(spark, small_dir, out_dir)
+    versions = by(workspace.registry().where(f"model_name = '{MAIN_MODEL}'"), "version_no")
+    newcomer = next(row for row in customers.values() if row["change_kind"] == "inserted")
+    assert in_production(workspace) == [newcomer["version_no"]] == [max(versions)]
+    features = by(workspace.features("engineered_features"), "customer_id")[newcomer["customer_id"]]
+    for version, score in [("version_no", "propensity_score"), ("previous_version", "previous_score")]:
+        margin = walked_margin(versions[newcomer[version]], features)
+        assert newcomer[score] == pytest.approx(1 / (1 + math.exp(-margin)))
+    kept = training.selected(workspace.snapshot("feature_selection").read())
+    assert {node["feature"] for node in versions[max(versions)]["nodes"]} - {None} <= set(kept) and len(kept) == 8
+
+    again = by(scoring.batch_score(spark, small_dir, out_dir, feature_table="engineered_features"), "customer_id")
+    assert all(again[key]["propensity_score"] == row["propensity_score"] for key, row in customers.items())
+
+
 def test_a_campaign_resumes_after_its_last_finished_stage(monkeypatch, spark, small_dir, out_dir):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
         patch.setattr(campaign, "held_out_quality", fail)
@@ -93,8 +130,9 @@ def test_a_campaign_resumes_after_its_last_finished_stage(monkeypatch, spark, sm
 
 def test_rolling_back_to_a_named_version(spark, odd_dir, out_dir):
     lifecycle.roll_back_to(spark, odd_dir, out_dir, version_no=9)
-    with pytest.raises(LookupError):
-        lifecycle.roll_back_to(spark, odd_dir, out_dir, version_no=99)
+    for version_no, outcome in [(99, "unknown_version"), (9, "rolled_back")]:
+        changes = lifecycle.roll_back_to(spark, odd_dir, out_dir, version_no=version_no).collect()
+        assert all((row.outcome, row.stage_after) == (outcome, row.stage_before) for row in changes)
     workspace = Workspace(spark, odd_dir, out_dir)
     assert in_production(workspace) == [9]
     before, after = (rows.drop("stage") for rows in (workspace.delivered("model_registry"), workspace.registry()))
@@ -129,4 +167,4 @@ def test_without_drift_only_force_retrains_and_a_failure_changes_nothing(monkeyp
     with pytest.raises(RuntimeError, match="made to fail"):
         lifecycle.retrain_on_drift(spark, data_dir, out_dir, force=True)
     assert in_production(Workspace(spark, data_dir, out_dir)) == [2, 10]
-    assert not capturing.reference_info(spark, data_dir, out_dir).first().loaded
+    assert not describe_reference(Workspace(spark, data_dir, out_dir)).first().loaded

@@ -65,6 +65,16 @@ def test_no_traffic_leaves_no_nightly_report(spark, empty_dir):
     assert monitoring.drift_report_catalog(spark, empty_dir).count() == 0
 
 
+def test_the_monitor_counts_and_times_its_nightly_checks(spark, odd_dir, empty_dir):
+    buckets = rows_of(monitoring.monitor_metrics(spark, odd_dir).orderBy("bucket_no"))
+    assert [row["upper_bound"] for row in buckets] == [0.1, 0.5, 1, 2, 5, 10, 30, None]
+    each, last = buckets[0]["duration_sum"] / 6, START + timedelta(days=6, hours=2)
+    for row in buckets:
+        assert (row["analyses_total"], row["captures_total"], row["last_analysis"]) == (6, 800, last)
+        assert row["cum_count"] == (6 if 0 < each <= (row["upper_bound"] or math.inf) else 0)
+    assert [row[2:] for row in monitoring.monitor_metrics(spark, empty_dir).collect()] == [(0, 0, 0, 0, None)] * 8
+
+
 def test_an_analysis_leaves_a_report_gauges_and_a_record(spark, odd_dir, out_dir):
     outcome = monitoring.analyze_drift(spark, odd_dir, out_dir, window=None).first()
     workspace = Workspace(spark, odd_dir, out_dir)

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from scorewatch.jobs import JOBS
-from scorewatch.operators import lookups
+from scorewatch.operators import lookups, separation
 from scorewatch.operators.captures import newest
 from scorewatch.session import setting
 from scorewatch.sources.tables import read_table
 
+BOTTLENECKS = "SinglePartition|CartesianProduct|NestedLoop"
+PYTHON = r"\w*(?:Python|Pandas|Arrow)\w*"
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -31,16 +34,43 @@ def test_the_newest_captures_are_cut_at_the_scan(plan_of, spark, odd_dir):
     assert "GreaterThanOrEqual(received_at" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.fixture
+def plans_of_job(monkeypatch, plan_of, spark, tiny_dir):
+    """The plan of a job's result, together with those of everything that it checkpoints on the way."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return lambda name: plan_of(JOBS[name](spark, tiny_dir)) + "".join(plans)
+
+
 @pytest.mark.parametrize(
-    "name", ["model_auc", "model_lift", "roc_curve", "ks_curve", "counter_rate", "error_rate_filled", "drift_ks"]
+    "name",
+    [
+        *("model_auc", "model_lift", "roc_curve", "ks_curve", "counter_rate", "error_rate_filled"),
+        *("drift_chi_square", "drift_jensen_shannon", "drift_proportion_z", "drift_distributions"),
+    ],
 )
-def test_ordered_jobs_use_no_single_task_no_product_and_no_python(plan_of, spark, tiny_dir, name):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan_of(JOBS[name](spark, tiny_dir)))
+def test_counting_jobs_use_no_single_task_no_product_and_no_python(plans_of_job, name):
+    assert not re.search(f"{BOTTLENECKS}|{PYTHON}", plans_of_job(name))
+
+
+def test_sorted_distributions_run_in_python_but_on_arrow_batches_only(plans_of_job):
+    plans = plans_of_job("drift_ks")
+    assert set(re.findall(PYTHON, plans)) == {"MapInArrow", "FlatMapGroupsInArrow"}
+    assert not re.search(BOTTLENECKS, plans)
+
+
+def test_comparing_models_ranks_only_the_ties_at_the_top_tenth(monkeypatch, spark):
+    sizes, ranked = [], separation.ranked
+    monkeypatch.setattr(separation, "ranked", lambda rows, *rest: sizes.append(rows.count()) or ranked(rows, *rest))
+    scores = spark.range(1000).selectExpr("'m' AS model", "id", "-double(id div 30) AS score", "int(id % 4 = 0) AS target")
+    assert separation.model_quality(scores, ["model"], "id").first().lift10 == 1.0
+    assert sizes == [30]
 
 
 @pytest.mark.parametrize("name", ["score_scorecard", "standardize_features"])
 def test_row_by_row_jobs_do_not_shuffle(plan_of, spark, tiny_dir, name):
-    assert not re.search("Exchange|EvalPython", plan_of(JOBS[name](spark, tiny_dir)))
+    assert not re.search(f"Exchange|{PYTHON}", plan_of(JOBS[name](spark, tiny_dir)))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])

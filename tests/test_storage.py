@@ -70,7 +70,8 @@ def test_merging_again_changes_no_value_and_keeps_one_quarantine(spark, odd_dir,
 
     texts = {line["line_id"]: line["line_text"] for line in stored_rows(odd_dir, "extract_lines")}
     rejected = [row["line_id"] for row in expected_rows(odd_dir, "ingest_customer_extract") if row["reject_reason"]]
-    quarantine = by(Workspace(spark, odd_dir, out_dir).snapshot("extract/quarantine").read(), "line_id")
+    lines = Workspace(spark, odd_dir, out_dir).snapshot("extract/lines").read()
+    quarantine = by(lines.where("outcome = 'quarantined'"), "line_id")
     assert {i: row["line_text"] for i, row in quarantine.items()} == {i: texts[i] for i in rejected}
 
 
@@ -86,7 +87,7 @@ def test_the_campaign_list_is_written_as_csv(spark, odd_dir, out_dir):
 def test_uploads_are_captured_once(spark, odd_dir, out_dir):
     records, _ = (capturing.capture_batches(spark, odd_dir, out_dir).count() for _ in range(2))
     workspace = Workspace(spark, odd_dir, out_dir)
-    assert workspace.traffic().count() == records
+    assert workspace.traffic().count() == records + len(stored_rows(odd_dir, "captures"))
     assert rows_of(workspace.snapshot("capture_totals").read()) == [{"added": 0, "total": records}]
     assert workspace.snapshot("refused_uploads/batches").read().where("body = '[]'").count() == 1
 
@@ -100,10 +101,11 @@ def test_refused_uploads_and_empty_samples_leave_the_reference(spark, small_dir,
     assert Workspace(spark, empty_dir, out_dir).reference().count() == current.samples
 
 
-def test_expiring_again_expires_nothing(spark, odd_dir, out_dir):
-    first, second = (rows_of(dashboards.expire_metric_samples(spark, odd_dir, out_dir)) for _ in range(2))
+def test_expiring_what_was_kept_expires_nothing(spark, odd_dir, empty_dir, out_dir):
+    first, second = (rows_of(dashboards.expire_metric_samples(spark, own, out_dir)) for own in (odd_dir, empty_dir))
     assert any(row["expired"] for row in first)
     assert_same_rows(second, [row | {"expired": 0} for row in first if row["kept"]])
+    assert_same_rows(dashboards.expire_metric_samples(spark, odd_dir, out_dir), first)
 
 
 @pytest.mark.parametrize(

@@ -1,15 +1,17 @@
 """Streams give the same tables however they are cut into batches, stopped and replayed."""
 
 import random
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from scorewatch.jobs import JOBS
 from scorewatch.sources.workspace import Workspace
-from scorewatch.streaming import capture, serving
+from scorewatch.streaming import capture, serving, state
 from scorewatch.streaming.runner import Stream
 from tests.support import assert_same_rows, by, captured_rows, duck, expected_rows, rows_of
 
@@ -71,7 +73,7 @@ def check_side_tables(name: str, workspace: Workspace, odd_dir: str) -> None:
     elif name == "stream_serve":
         errors = {row["request_id"]: row["error_type"] for row in expected_rows(odd_dir, "serve_requests")}
         refused = by(workspace.journal(f"{own}/refusals").read(), "request_id")
-        captured = by(workspace.traffic(), "capture_id")
+        captured = by(workspace.traffic().where("source = 'serve'"), "capture_id")
         assert dict.fromkeys(captured) | {i: row["error_type"] for i, row in refused.items()} == errors
 
 
@@ -95,23 +97,81 @@ def test_the_buffer_is_trimmed_by_arrival_time_not_by_reading_order(spark, odd_d
     assert [kept[recency]["capture_id"] for recency in sorted(kept)] == newest
 
 
-def test_the_loop_swaps_the_model_after_drift_and_answers_every_request_once(spark, odd_dir, out_dir):
-    cycles = rows_of(serving.serve_monitor_retrain_loop(spark, odd_dir, out_dir).orderBy("cycle_start"))
-    assert [(row["served_version"], row["action"]) for row in cycles] == [(10, "retrain"), (14, "cooldown")]
+def rows_scanned(rows) -> int:
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
-    expected = {row["request_id"]: row for row in expected_rows(odd_dir, "stream_serve")}
+
+def test_a_batch_reads_only_its_own_stretch_of_a_day_whose_files_are_merged(monkeypatch, spark, odd_dir, out_dir):
+    def batch(number: int):
+        """A thousand calls of its own, and the last hundred of the batch before."""
+        return spark.range(1000 * number, 1000 * number + 1100).selectExpr("id", "timestamp_seconds(id) AS called_at")
+
+    monkeypatch.setattr(state, "MERGED_WRITES", 3)
+    log, scanned = state._DayLog(Stream(Workspace(spark, odd_dir, out_dir), "calls"), "seen", "called_at"), []
+    log.append(batch(0), 0)
+    for number in range(1, 14):
+        earlier = log.earlier(batch(number), number)
+        scanned.append(rows_scanned(earlier))
+        assert earlier.count() == 100
+        log.append(batch(number), number)
+    assert max(scanned) <= 2 * state.PAGE_ROWS
+    assert len(list(Path(out_dir).rglob("*.parquet"))) == 4
+    assert log.read(batch(0)).count() == 14 * 1100
+
+
+def actions(cycles) -> list[tuple]:
+    return [(row.served_version, row.action) for row in cycles.orderBy("batch_id", "cycle_start").collect()]
+
+
+def fail(*arguments):
+    raise RuntimeError("made to fail")
+
+
+def test_the_loop_checks_daily_and_retrains_whenever_there_are_new_rows_to_fit(spark, odd_dir, out_dir):
+    cycles = serving.serve_monitor_retrain_loop(spark, odd_dir, out_dir)
+    assert actions(cycles) == [(10, "none")] * 3 + [(10, "retrain"), (14, "training_rows_unchanged"), (14, "retrain")]
+
+    cycles, expected = rows_of(cycles), {row["request_id"]: row for row in expected_rows(odd_dir, "stream_serve")}
+    assert {row["trained_version"] for row in cycles} == {None, 14, 15}
     responses = by(Workspace(spark, odd_dir, out_dir).journal("streams/loop/responses").read(), "request_id")
     assert set(responses) == set(expected) and sum(row["answered"] for row in cycles) == len(expected)
     by_old_version = [row for row in responses.values() if row["model_version"] == "10"]
-    assert len(by_old_version) == cycles[0]["answered"]
+    assert len(by_old_version) == sum(row["answered"] for row in cycles if row["served_version"] == 10)
     assert_same_rows(by_old_version, [expected[row["request_id"]] for row in by_old_version])
     assert_same_rows(serving.serve_monitor_retrain_loop(spark, odd_dir, out_dir), cycles)
 
 
-def test_the_loop_goes_on_serving_when_retraining_fails(monkeypatch, spark, odd_dir):
-    def fail(*arguments):
-        raise RuntimeError("made to fail")
-
+def test_the_loop_survives_a_crash_and_goes_on_serving_when_retraining_fails(monkeypatch, spark, odd_dir, out_dir):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        patch.setattr(serving, "publish", fail)
+        serving.serve_monitor_retrain_loop(spark, odd_dir, out_dir)
     monkeypatch.setattr(serving, "register_champion", fail)
-    cycles = rows_of(serving.serve_monitor_retrain_loop(spark, odd_dir))
-    assert [(row["served_version"], row["action"]) for row in cycles] == [(10, "retrain_failed")] * 2
+    cycles = serving.serve_monitor_retrain_loop(spark, odd_dir, out_dir)
+    assert actions(cycles) == [(10, "none")] * 3 + [(10, "retrain_failed")] * 3
+    responses = Workspace(spark, odd_dir, out_dir).journal("streams/loop/responses").read()
+    assert_same_rows(responses, expected_rows(odd_dir, "stream_serve"))
+
+
+def test_a_failed_live_fit_is_recorded_as_failed_and_tried_again_after_a_restart(monkeypatch, spark, odd_dir, tmp_path):
+    deliveries, served = Deliveries(odd_dir, tmp_path / "data", "predict_requests"), threading.Event()
+
+    def run_until_idle(query):
+        query.processAllAvailable()
+        served.set()
+
+    def fail_once_all_is_served(*arguments):
+        served.wait(300)
+        fail()
+
+    def run_live() -> list[str]:
+        cycles = serving.serve_monitor_retrain_loop(spark, deliveries.data_dir, str(tmp_path / "out"), every_seconds=0.2)
+        return [action for _, action in actions(cycles) if action not in ("none", "retrain_running")]
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", run_until_idle)
+    deliveries.deliver(0, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(serving, "register_champion", fail_once_all_is_served)
+        assert run_live() == ["retrain_failed"]
+    deliveries.deliver(2)
+    assert run_live()[:2] == ["retrain_failed", "retrain"]
