@@ -232,7 +232,7 @@ def compare_categories(reference: DataFrame, current: DataFrame, features: Seque
     counts = materialize(counts.agg(*named(ref="sum(ref)", cur="sum(cur)")))
     # There is one row of totals per feature.
     totals = F.broadcast(counts.groupBy("feature").agg(*named(ref_total="sum(ref)", cur_total="sum(cur)")))
-    shares = counts.join(totals, "feature").select("*", *named(p="try_divide(ref, ref_total)", q="try_divide(cur, cur_total)"))
+    shares = named(p="try_divide(ref, ref_total)", q="try_divide(cur, cur_total)")
     measures = named(
         reference_count="sum(ref)",
         current_count="sum(cur)",
@@ -242,7 +242,8 @@ def compare_categories(reference: DataFrame, current: DataFrame, features: Seque
         chi_square="sum(try_divide(pow(q - p, 2), p)) * sum(cur)",
     )
     counted = ["reference_count", "current_count", "distinct_values", "unseen_values"]
-    return for_every_feature(shares.groupBy("feature").agg(*measures), name_frame(counts.sparkSession, features), counted)
+    measured = counts.join(totals, "feature").select("*", *shares).groupBy("feature").agg(*measures)
+    return for_every_feature(measured, name_frame(counts.sparkSession, features), counted)
 
 
 def summaries(comparison: DataFrame, reference_rows: int, current_rows: int) -> DataFrame:

@@ -100,7 +100,8 @@ def paired_histograms(
     """
     values = paired_values(reference, current, features).selectExpr("feature", "value + 0D AS value", "ref", "cur")
     spans = values.groupBy("feature").agg(F.min("value"), F.max("value"), F.approx_count_distinct("value")).collect()
-    maybe_few = values.where(values.feature.isin([name for name, *_, distinct in spans if distinct <= 4 * max_categories]))
+    suspects = [name for name, *_, distinct in spans if distinct <= 4 * max_categories]
+    maybe_few = values.where(values.feature.isin(suspects))
     listed = dict(maybe_few.groupBy("feature").agg(F.sort_array(F.collect_set("value"))).collect())
 
     edges = []

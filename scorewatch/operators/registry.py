@@ -110,7 +110,8 @@ def handover(registry: DataFrame, model_name: str, version_no: int) -> DataFrame
     named_model = f"model_name = {text(model_name)}"
     is_known = not registry.where(f"{named_model} AND version_no = {int(version_no)}").isEmpty()
     stage = _handed_over(f"if({named_model}, {int(version_no)}, NULL)") if is_known else "stage"
-    return registry.select("*", *named(stage_after=stage, outcome=text("rolled_back" if is_known else "unknown_version")))
+    outcome = text("rolled_back" if is_known else "unknown_version")
+    return registry.select("*", *named(stage_after=stage, outcome=outcome))
 
 
 def acceptance(registry: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -274,7 +274,8 @@ def monitor_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = No
         last_analysis="max(created_at)",
     )
     overall = recorded.agg(*totals, *named(counts=f"array({within}, count(*))"))
-    buckets = overall.selectExpr(f"posexplode(array_append({numbers(DURATION_BOUNDS)}, NULL)) AS (bucket_no, upper_bound)", "*")
+    bounds = f"array_append({numbers(DURATION_BOUNDS)}, NULL)"
+    buckets = overall.selectExpr(f"posexplode({bounds}) AS (bucket_no, upper_bound)", "*")
     metrics = buckets.selectExpr("bucket_no", "upper_bound", "counts[bucket_no] AS cum_count", *overall.columns[:-1])
     return workspace.snapshot("monitor_metrics").write(metrics)
 

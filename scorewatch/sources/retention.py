@@ -24,7 +24,8 @@ class RetainedSamples:
         self.cut_off: int | None = days[0].cut_off if days else None
 
     def read(self) -> DataFrame:
-        schema, paths = table_schema("metric_samples"), [f"{self._changes.path}/{own}" for own in self._folders.values()]
+        schema = table_schema("metric_samples")
+        paths = [f"{self._changes.path}/{folder}" for folder in self._folders.values()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def update(self, delivered: DataFrame, days: int) -> DataFrame:
@@ -37,7 +38,9 @@ class RetainedSamples:
         recent = f"(scraped_at >= timestamp_micros({cut_off}L))"
 
         distinct = samples.groupBy("sample_date", *_IDENTITY).agg(*named(stored="bool_or(stored)"))
-        counts = named(kept=f"count_if({recent})", expired=f"count_if(NOT {recent})", changed=f"any({recent} != stored)")
+        counts = named(
+            kept=f"count_if({recent})", expired=f"count_if(NOT {recent})", changed=f"any({recent} != stored)"
+        )
         report = materialize(distinct.groupBy("sample_date", "metric").agg(*counts))
         by_day = report.groupBy("sample_date").agg(*named(changed="any(changed)", kept="sum(kept)")).where("kept > 0")
         is_changed = dict(by_day.drop("kept").collect())

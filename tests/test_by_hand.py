@@ -130,5 +130,6 @@ def test_live_latency(run):
 def test_a_worse_version_hands_back(run):
     entry = {"experiment": MAIN_MODEL, "logged_at": at(0), "kind": "metric", "entry_key": "valid_auc"}
     logged = [entry | {"entry_id": i, "run_id": f"run{i}", "metric_value": auc} for i, auc in [(1, 0.8), (2, 0.79)]]
-    changes = run("accept_or_roll_back", model_registry=[version(1, "Archived"), version(2, "Production")], run_log=logged)
+    versions = [version(1, "Archived"), version(2, "Production")]
+    changes = run("accept_or_roll_back", model_registry=versions, run_log=logged)
     assert {row.version_no: row.stage_after for row in changes.collect()} == {1: "Production", 2: "Archived"}

@@ -63,7 +63,9 @@ def test_sorted_distributions_run_in_python_but_on_arrow_batches_only(plans_of_j
 def test_comparing_models_ranks_only_the_ties_at_the_top_tenth(monkeypatch, spark):
     sizes, ranked = [], separation.ranked
     monkeypatch.setattr(separation, "ranked", lambda rows, *rest: sizes.append(rows.count()) or ranked(rows, *rest))
-    scores = spark.range(1000).selectExpr("'m' AS model", "id", "-double(id div 30) AS score", "int(id % 4 = 0) AS target")
+    scores = spark.range(1000).selectExpr(
+        "'m' AS model", "id", "-double(id div 30) AS score", "int(id % 4 = 0) AS target"
+    )
     assert separation.model_quality(scores, ["model"], "id").first().lift10 == 1.0
     assert sizes == [30]
 

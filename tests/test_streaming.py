@@ -165,7 +165,7 @@ def test_a_failed_live_fit_is_recorded_as_failed_and_tried_again_after_a_restart
         fail()
 
     def run_live() -> list[str]:
-        cycles = serving.serve_monitor_retrain_loop(spark, deliveries.data_dir, str(tmp_path / "out"), every_seconds=0.2)
+        cycles = serving.serve_monitor_retrain_loop(spark, deliveries.data_dir, f"{tmp_path}/out", every_seconds=0.2)
         return [action for _, action in actions(cycles) if action not in ("none", "retrain_running")]
 
     monkeypatch.setattr(StreamingQuery, "awaitTermination", run_until_idle)

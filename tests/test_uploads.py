@@ -99,7 +99,7 @@ def test_a_shared_column_analysis_says_what_it_lacks(spark, free_form_dir, empty
     posts = posted(("/reference", {"data": [{"unsent": 1}]}), ("/capture/batch", {"data": [{}] * 100}))
     unshared = write_tables(tmp_path / "unshared", captures=[], monitor_uploads=posts)
     cases = [(empty_dir, None), (free_form_dir, 99), (unshared, None)]
-    results = [monitoring.drift_on_shared_columns(spark, own, out_dir, window=window).collect() for own, window in cases]
+    results = [monitoring.drift_on_shared_columns(spark, own, out_dir, window=size).collect() for own, size in cases]
     assert results == [[], [], [("unsent", "not_shared", *[None] * 6)]]
     recorded = Workspace(spark, empty_dir, out_dir).journal("analyses").read().orderBy("created_at").collect()
     assert [row.status for row in recorded] == ["no_reference", "too_few_samples", "no_shared_columns"]

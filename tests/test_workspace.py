@@ -75,7 +75,7 @@ def test_written_customers_and_versions_do_not_hide_a_new_delivery(spark, odd_di
 
 
 @pytest.mark.parametrize("slice_rows", [slices.SLICE_ROWS, 40])
-def test_the_reference_is_sorted_once_for_each_delivery_of_it(monkeypatch, spark, odd_dir, tmp_path, out_dir, slice_rows):
+def test_the_reference_is_sorted_once_per_delivery(monkeypatch, spark, odd_dir, tmp_path, out_dir, slice_rows):
     sorts, sort = [], reference.sort_reference
     monkeypatch.setattr(reference, "sort_reference", lambda rows: sorts.append(rows) or sort(rows))
     monkeypatch.setattr(slices, "SLICE_ROWS", slice_rows)
