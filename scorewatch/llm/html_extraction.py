@@ -39,6 +39,7 @@ _EXPECTED = {
     "hint:furniture": (-4, -4, -4),
     "in_furniture": (-5, -8, -5),
     "beside_landmark": (-3, -5, -2),
+    "beside_story": (-2, -3, -1.5),
     "has_headline": (0, 1.5, 0),
     "length:0": (0, -0.5, 0),
     "length:1": (0, 0.5, 0.5),

@@ -8,7 +8,9 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader does not see as text of the page.
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+)
 # The kind of each element that starts a new block.
 _KINDS = {
     tag: kind
@@ -35,10 +37,12 @@ _IMPLIED_ENDS = {
 # Words that authors put in class, id and role attributes, by what they say about an element.
 _HINTS = {
     "furniture": re.compile(
-        r"ads?|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu\w*|breadcrumbs?|pag(er|ination)"
-        r"|masthead|topbar|toolbar|foot|footer|contentinfo|copyright|legal|disclaimer|side|sidebar|aside|rail|widgets?"
-        r"|complementary|related|recommend\w*|popular|trending|teasers?|share|sharing|social|tags|cookies?|consent|gdpr"
-        r"|notices?|alert|popup|modal|dialog|overlay|newsletter|subscri\w*|signup|login|search|paywall"
+        r"ads?|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner"
+        r"|nav|navbar|navigation|menu\w*|(bread)?crumbs?|pager|pagination|masthead|topbar|toolbar"
+        r"|foot|footer|contentinfo|copyright|legal|disclaimer"
+        r"|side|sidebar|aside|rail|widgets?|complementary|related|recommend\w*|popular|trending|teasers?"
+        r"|share|sharing|social|tags|newsletter|subscri\w*|signup|login|search|paywall"
+        r"|cookies?|consent|gdpr|notices?|alert|popup|modal|dialog|overlay"
         r"|comments?|commentlist|repl(y|ies)|respond|responses?|discussion|disqus|feedback"
     ),
     "header": re.compile("head|header|top|byline|meta"),
@@ -48,9 +52,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element that carries it.
 _MODIFIER = re.compile(r"(?<!\S)(?:\S+[-_])?(?:has|with|no|tag|category)[-_]\S+")
 
+# A run of text with so many characters outside links counts as a paragraph.
+_PARAGRAPH_CHARACTERS = 80
 # The borders between the bins of each measure.
 _BINS = {"length": (25, 80, 250), "links": (0.1, 0.5, 0.9), "share": (0.1, 0.3, 0.6)}
-_FLAGS = ("has_headline", "in_furniture", "beside_landmark")
+_FLAGS = ("has_headline", "in_furniture", "beside_landmark", "beside_story")
 FEATURES = (
     *(f"kind:{kind}" for kind in sorted({*_KINDS.values(), "page", "text"})),
     *(f"hint:{hint}" for hint in _HINTS),
@@ -66,13 +72,16 @@ class Node:
     parent: int
     kind: str
     hints: list[str] = field(default_factory=list)
+    tag: str = ""
     text: str = ""
     characters: int = 0
     link_characters: int = 0
+    paragraphs: int = 0
     has_headline: bool = False
     in_furniture: bool = False
     in_landmark: bool = False
     beside_landmark: bool = False
+    beside_story: bool = False
 
     @property
     def is_furniture(self) -> bool:
@@ -109,7 +118,8 @@ class _TreeBuilder(HTMLParser):
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.nodes.append(Node(self._open[-1][1], "text", [], text, len(text), min(self._link_characters, len(text))))
+            linked = min(self._link_characters, len(text))
+            self.nodes.append(Node(self._open[-1][1], "text", text=text, characters=len(text), link_characters=linked))
         self._pieces, self._link_characters = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -125,10 +135,11 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         attributes = dict(attrs)
-        unread = unread or tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
+        unread = unread or is_hidden or tag in _UNREAD
         if tag in _KINDS and not unread:
             self.end_run()
-            self.nodes.append(Node(block, _KINDS[tag], _hints(attributes) if attrs else []))
+            self.nodes.append(Node(block, _KINDS[tag], _hints(attributes) if attrs else [], tag))
             block, block_tag = len(self.nodes) - 1, tag
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, block, block_tag, unread))
@@ -171,8 +182,8 @@ def _simplified(nodes: list[Node]) -> list[Node]:
     return kept
 
 
-def _mark_landmark(nodes: list[Node]) -> None:
-    """The *landmark* is the largest article element, or failing that main element, with a fair share of the text."""
+def _landmark(nodes: list[Node]) -> int | None:
+    """The largest article element, or failing that main element, with the headline or a fair share of the text."""
     marked = [
         (node.kind == "article", node.has_headline, node.characters, -number)
         for number, node in enumerate(nodes)
@@ -180,17 +191,37 @@ def _mark_landmark(nodes: list[Node]) -> None:
         and not node.in_furniture
         and (node.has_headline or node.characters > 0.3 * nodes[0].characters)
     ]
-    if not marked:
-        return
-    number, path = -max(marked)[-1], set()
-    nodes[number].in_landmark = True
-    while number >= 0:
-        path.add(number)
+    return -max(marked)[-1] if marked else None
+
+
+def _story(nodes: list[Node]) -> int | None:
+    """The smallest element around a headline and some prose, if there is just one. A section is part of a story."""
+    holders = {
+        number
+        for number, node in enumerate(nodes)
+        if node.has_headline
+        and not node.in_furniture
+        and (node.paragraphs > 1 or node.characters - node.link_characters > 0.3 * nodes[0].characters)
+    }
+    innermost = holders - {nodes[number].parent for number in holders}
+    if len(innermost) != 1:
+        return None
+    (number,) = innermost
+    while nodes[number].tag == "section":
         number = nodes[number].parent
-    for number, node in enumerate(nodes):
-        if number not in path:
-            node.in_landmark = nodes[node.parent].in_landmark
-            node.beside_landmark = not node.in_landmark
+    return number
+
+
+def _places(nodes: list[Node], centre: int | None) -> list[str]:
+    """For each node, whether it is ``inside`` the centre, ``around`` it or ``beside`` it."""
+    if centre is None:
+        return ["around"] * len(nodes)
+    places = ["beside"] * len(nodes)
+    for number in range(centre, len(nodes)):
+        places[number] = "inside" if number == centre else places[nodes[number].parent]
+    while (centre := nodes[centre].parent) >= 0:
+        places[centre] = "around"
+    return places
 
 
 def parse(html: str | None, *, anonymous: bool = False) -> list[Node]:
@@ -211,10 +242,17 @@ def parse(html: str | None, *, anonymous: bool = False) -> list[Node]:
         if not node.is_furniture:
             parent.characters += node.characters
             parent.link_characters += node.link_characters
+            is_paragraph = node.kind == "text" and node.characters - node.link_characters >= _PARAGRAPH_CHARACTERS
+            parent.paragraphs += node.paragraphs + is_paragraph
             parent.has_headline |= node.has_headline or node.kind == "headline"
     for node in nodes[1:]:
         node.in_furniture = node.is_furniture or nodes[node.parent].in_furniture
-    _mark_landmark(nodes)
+
+    landmark = _landmark(nodes)
+    story = None if landmark is not None and nodes[landmark].kind == "article" else _story(nodes)
+    for node, by_landmark, by_story in zip(nodes, _places(nodes, landmark), _places(nodes, story), strict=True):
+        node.in_landmark, node.beside_landmark = by_landmark == "inside", by_landmark == "beside"
+        node.beside_story = by_story == "beside"
     return nodes
 
 

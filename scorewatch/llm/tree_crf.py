@@ -63,7 +63,8 @@ class TreeCrf:
         model, weights, sizes, last = self, prior, np.full(prior.shape, 0.05), np.zeros(prior.shape)
         for _ in range(steps):
             beliefs, edges = model.marginals(forest)
-            direction = np.sign(observed - np.vstack([forest.features.T @ beliefs, edges]) - stiffness * (weights - prior))
+            expected = np.vstack([forest.features.T @ beliefs, edges])
+            direction = np.sign(observed - expected - stiffness * (weights - prior))
             sizes *= np.select([direction * last > 0, direction * last < 0], [1.2, 0.5], 1.0)
             last = np.where(direction * last < 0, 0, direction)
             weights = weights + sizes * last

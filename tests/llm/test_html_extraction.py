@@ -31,6 +31,9 @@ LAYOUTS = {
     "comments inside": f'<article>{TITLE}{BODY}{FORM}<section class="comments">{CHATTER}</section></article>',
     "unnamed boxes": f"<div>{LINKS}</div><div><div>{TITLE}{BODY}</div><div><h3>More</h3>{LINKS}</div></div>"
     f"<div>{NOTICE}</div>",
+    "unnamed comments": f"<div><h1>Site</h1>{LINKS}</div><div>{NOTICE}</div><div><div>{TITLE}{BODY}</div>"
+    f"<div><h3>Replies</h3>{CHATTER}</div></div><div>{NOTICE}{NOTICE}</div>",
+    "sections": f"<div>{LINKS}</div><div><section>{TITLE}{BODY.replace('<div>', '</section><section><div>')}</section>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}<td>{LINKS}<tr><td>&copy; {prose(61, 6)}</table>",
     "form around all": f'<form><div class="menu">{LINKS}</div><div>{TITLE}{BODY}</div></form>',
     "flat": f"<nav>{LINKS}</nav>{TITLE}{BODY}<footer>{NOTICE}</footer>",
@@ -65,7 +68,8 @@ def test_labels_overrule_the_prior(spark):
     def page(seed):
         return f"<article><h1>{prose(seed, 5)}</h1><p>{prose(seed + 100, 50)}</p></article>", prose(seed + 100, 50)
 
-    trained = fit(frame(spark, [*map(page, range(30)), (None, "x"), ("<p>", None)], "html string, text string"), 20, 0.01)
+    labelled = frame(spark, [*map(page, range(30)), (None, "x"), ("<p>", None)], "html string, text string")
+    trained = fit(labelled, max_pages=20, stiffness=0.01)
     markup, without_headline = page(77)
     assert main_texts([markup], trained) == [without_headline] != main_texts([markup], PRIOR)
 
