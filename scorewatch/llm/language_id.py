@@ -20,6 +20,7 @@ from scorewatch.session import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+_CHARACTERS_AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 32
 _TEXTS_PER_TASK = 500
 # 2**32 divided by the golden ratio.
@@ -33,22 +34,23 @@ class Spectrum:
     longest: int = 4
     bits: int = 16
 
-    def cells(self, text: str) -> np.ndarray:
-        """The cell of every n-gram occurrence. A space at either end lets the outer words look like the others."""
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        grams = [points * _MULTIPLIER]
-        for extra in range(1, self.longest):
-            grams.append((grams[-1][:-1] + points[extra:]) * _MULTIPLIER)
-        return (np.concatenate(grams) >> np.uint32(32 - self.bits)).astype(np.intp)
+    def presence(self, text: str) -> np.ndarray:
+        """Which cells the text has an n-gram in. A space at either end lets the outer words look like the others."""
+        padded, present = f" {text.lower()} ", np.zeros(1 << self.bits, bool)
+        for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+            part = padded[start : start + _CHARACTERS_AT_ONCE + self.longest - 1]
+            points = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+            grams = [points * _MULTIPLIER]
+            for extra in range(1, self.longest):
+                grams.append((grams[-1][:-1] + points[extra:]) * _MULTIPLIER)
+            present[(np.concatenate(grams) >> np.uint32(32 - self.bits)).astype(np.intp)] = True
+        return present
 
     def products(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
         """The texts' presence vectors, scaled to length 1, times a matrix with a row per cell."""
         results = [np.empty((0, matrix.shape[1]))]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            batch = texts[start : start + _TEXTS_AT_ONCE]
-            present = np.zeros((len(batch), 1 << self.bits), bool)
-            for row, text in zip(present, batch, strict=True):
-                row[self.cells(text)] = True
+            present = np.array([self.presence(text) for text in texts[start : start + _TEXTS_AT_ONCE]])
             lengths = np.sqrt([np.count_nonzero(row) for row in present])
             results.append(present.astype(np.float32) @ matrix / lengths[:, None])
         return np.concatenate(results)
@@ -83,8 +85,7 @@ def _landmarks(sample: DataFrame, spectrum: Spectrum, count: int) -> np.ndarray:
     """The bit-packed presence vectors of the first texts of each language in turn."""
 
     def pack_presence(texts: list[str]) -> list[bytes]:
-        seen = (np.bincount(spectrum.cells(text), minlength=1 << spectrum.bits) > 0 for text in texts)
-        return [np.packbits(present).tobytes() for present in seen]
+        return [np.packbits(spectrum.presence(text)).tobytes() for text in texts]
 
     chosen = sample.orderBy("rank", "label").limit(count).select(text_udf(pack_presence, "binary")("text"))
     vectors = sorted(bytes(row[0]) for row in chosen.collect())

@@ -12,16 +12,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.llm.arrays import merged, mixed, ranges, runs, text_udf, whole_groups, without
-from scorewatch.llm.frames import document_key, store, store_numbered
+from scorewatch.llm.frames import document_key, let, store, store_numbered
 from scorewatch.llm.repeats import repeated_keys
 from scorewatch.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 
 GROUP_BYTES = 1 << 20
 _ARRAY_BYTES = 1 << 17
+# A longer text is searched in parts, each of which has this many of its windows.
+_PART_WINDOWS = 1 << 17
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
 _KEPT = "struct<spans array<struct<start long, end long>>, kept binary>"
@@ -92,19 +94,21 @@ def _shared_segments(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     def anchor_texts(values: list[bytes]) -> list[tuple[bytes, bytes]]:
         return segments_of(values, length, anchor)
 
-    texts = texts.where(F.length("data") >= length)
     anchors = text_udf(anchor_texts, "struct<keys binary, tags binary>")("data").alias("anchors")
     anchored = store_numbered(texts.select("owner", anchors).select("owner", "anchors.*"))
     shared = repeated_keys(anchored.select("id", "keys", "tags"))
     wanted = shared.groupBy("id").agg(F.collect_set(F.struct("tag", "key")).alias("wanted"))
     wanted = store(wanted.join(anchored.select("id", "owner"), "id").dropDuplicates(["owner"]))
 
-    def cut(place):
-        offset, size = F.shiftright(place["tag"], 32), place["tag"].bitwiseAND(0xFFFFFFFF)
-        data = F.col("data").substr((offset + 1).cast("int"), size.cast("int"))
-        return F.struct(offset.alias("offset"), place["key"].alias("anchor"), data.alias("data"))
+    def cut(data: Column) -> Column:
+        def segment(place: Column) -> Column:
+            offset, size = F.shiftright(place["tag"], 32), place["tag"].bitwiseAND(0xFFFFFFFF)
+            own = data.substr((offset + 1).cast("int"), size.cast("int"))
+            return F.struct(offset.alias("offset"), place["key"].alias("anchor"), own.alias("data"))
 
-    segments = texts.join(wanted, "owner").select("owner", F.inline(F.transform(F.sort_array("wanted"), cut)))
+        return F.transform(F.sort_array("wanted"), segment)
+
+    segments = texts.join(wanted, "owner").select("owner", F.inline(let(F.col("data"), cut)))
     return store(segments.withColumn("segment", F.unhex(F.sha2("data", 256)).substr(1, 16)))
 
 
@@ -132,6 +136,14 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, group_bytes: int
     return placed.select("owner", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
+def _in_parts(texts: DataFrame, length: int) -> DataFrame:
+    """Overlapping parts that hold each window of ``texts`` (doc, data) exactly once, owned by (doc, base)."""
+    bases = F.explode(F.sequence(F.lit(0), F.length("data") - length, F.lit(_PART_WINDOWS))).alias("base")
+    part = F.col("data").substr(F.col("base") + 1, F.lit(_PART_WINDOWS + length - 1)).alias("data")
+    long_enough = texts.where(F.length("data") >= length)
+    return long_enough.select("*", bases).select(F.struct("doc", "base").alias("owner"), part)
+
+
 def remove_repeats(docs: DataFrame, *, length: int = 400, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts somewhere else in the corpus.
 
@@ -149,11 +161,12 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, group_bytes: int = GRO
         spans = [merged(own or ()) for own in found]
         return [(own, without(text, own) if own else None) for text, own in zip(texts, spans, strict=True)]
 
-    texts = docs.select(document_key().alias("owner"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    spans = _repeated_spans(texts, length, max(8, length // 3), group_bytes)
-    spans = store(spans.groupBy("owner").agg(F.collect_set(F.array("start", "end")).alias("found")))
+    texts = docs.select(document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    spans = _repeated_spans(_in_parts(texts, length), length, max(8, length // 3), group_bytes)
+    in_text = F.array(*(F.col("owner.base") + F.col(edge) for edge in ("start", "end")))
+    spans = store(spans.groupBy("owner.doc").agg(F.collect_set(in_text).alias("found")))
 
     touched = F.when(F.col("found").isNotNull(), F.col("data"))
-    rows = texts.join(spans, "owner", "left").withColumn("cut", text_udf(cut_spans, _KEPT, 1 << 20)(touched, "found"))
+    rows = texts.join(spans, "doc", "left").withColumn("cut", text_udf(cut_spans, _KEPT, 1 << 20)(touched, "found"))
     size = F.length("data").cast("long").alias("n_bytes")
-    return rows.select("owner.doc_id", size, "cut.spans", F.coalesce("cut.kept", "data").alias("kept"))
+    return rows.select("doc.doc_id", size, "cut.spans", F.coalesce("cut.kept", "data").alias("kept"))

@@ -15,7 +15,7 @@ def test_the_matrix_product_is_the_normalised_count_of_shared_ngrams():
         return {f" {text} "[start : start + n] for n in (1, 2, 3) for start in range(len(text) + 3 - n)}
 
     spectrum, texts = Spectrum(longest=3, bits=20), ["banana band", "a nan", "東京"]
-    packed = np.packbits([np.bincount(spectrum.cells(text), minlength=1 << 20) > 0 for text in texts], axis=1)
+    packed = np.packbits([spectrum.presence(text) for text in texts], axis=1)
     expected = [[len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b))) ** 0.5 for b in texts] for a in texts]
     assert spectrum.products(texts, spectrum.columns(packed)) == pytest.approx(np.array(expected), abs=1e-6)
 

@@ -46,7 +46,9 @@ def test_the_result_equals_brute_force(spark, group_bytes):
     rng, phrase = random.Random(0), prose(1, 12).replace("é", "e")
     texts = [f"{prose(100 + n, 4)}{n}{phrase[: 25 + n % 30]}{n}{prose(200 + n, 4)}" for n in range(40)]
     texts += [edited(prose(2, 80), seed, 3) for seed in range(6)] + [f"{prose(3, 9)}|{prose(4, 5)}|{prose(3, 9)}"]
-    texts += ["x" * 40, "y" * 41, "<" + "東京" * 3000 + ">", "ab" * 21, "c" * 39, "c" * 39, prose(5, 20_000)]
+    texts += ["x" * 40, "y" * 41, "<" + "東京" * 3000 + ">", "ab" * 21, "c" * 39, "c" * 39]
+    very_long = prose(5, 25_000).replace("é", "e")
+    texts += [very_long, very_long[2**17 - 30 : 2**17 + 30]]
     texts += ["".join(rng.choices("01", [9, 1], k=200)) for _ in range(10)]
     whole = prose(6, 8)[:44]
     docs = list(enumerate([*texts, whole, whole[:22], whole[22:]])) + ODD_ROWS + [(None, prose(7, 10))] * 2
