@@ -19,7 +19,8 @@ _VISIBLE = r"[^\p{IsWhite_Space}\x1C-\x1F]"
 
 def _distinct_lines(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """(id, keys, doc, line_no): each distinct line with words, at its earliest place."""
-    lines = docs.select(document_key(), "text").select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     signed = lines.select("doc", "line_no", minhash.sign("line").alias("signed")).where(F.col("signed").isNotNull())
     earliest = signed.groupBy("signed.digest").agg(F.min(F.struct("doc", "line_no", "signed.keys")).alias("earliest"))
     return store_numbered(earliest.select("earliest.*"))

@@ -100,7 +100,7 @@ class MinHash:
         return keys
 
     def sign(self, text: Column | str) -> Column:
-        """A struct of the 128-bit ``digest`` of the normalised text and its packed band ``keys``; null without words."""
+        """The normalised text's 128-bit ``digest`` and packed band ``keys``, as a struct; null without words."""
 
         def sign_texts(texts: list[str | None]) -> list[tuple[bytes, bytes] | None]:
             texts = [normalised(one) for one in texts]

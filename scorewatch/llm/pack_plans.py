@@ -40,7 +40,8 @@ class _ActiveSet:
         novelty = column[self.patterns[number]].sum() + overlap @ direction[:-1]
         self._inverse[size, : size + 1] = self._inverse[: size + 1, size] = 0
         self._update(direction, 1 / novelty)
-        self.members, self.fit = np.append(self.members, number), np.append(self.fit, 0) + direction * gradient / novelty
+        self.members = np.append(self.members, number)
+        self.fit = np.append(self.fit, 0) + direction * gradient / novelty
 
     def remove(self, place: int) -> np.ndarray:
         """Drop a member, move the last one to its place, and return the old places of those that remain."""

@@ -1,5 +1,7 @@
 """The corpus operators applied, with their production settings, to the tables of a data folder."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The result of the query ``name`` stated a second time, in DuckDB's SQL and without regard to scale."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -82,7 +89,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 

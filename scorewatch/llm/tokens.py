@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How the byte-level pre-tokenizer cuts a text.
-_BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Anything but the long-settled Unicode blocks: European scripts, punctuation, kana, common Han and Hangul.
-_UNSETTLED = re.compile("[^\x00-ԯḀ-⁯€　-ヿ一-龥가-힣]")
+_UNSETTLED = re.compile(r"[^\x00-ԯḀ-⁯€　-ヿ一-龥가-힣]")
 # Beyond this many characters, one run of white space could exhaust the fast engine's stack.
 _FAST_LIMIT = 500_000
 
@@ -54,7 +54,7 @@ class Encoder:
         self._exact.no_padding()
         self._added = [token["content"] for token in parsed["added_tokens"]]
         ranks = _byte_ranks(parsed)
-        self._fast = ranks and tiktoken.Encoding("", pat_str=_BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._fast = ranks and tiktoken.Encoding("", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
         unusual = len(text) > _FAST_LIMIT or _UNSETTLED.search(text) or any(token in text for token in self._added)

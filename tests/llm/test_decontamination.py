@@ -81,7 +81,8 @@ def test_matches_are_cut_and_mostly_leaked_documents_are_dropped(spark):
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = frame(spark, [(1, None, "r", "f", "old")], "doc_id long, text string, row string, found string, N_HIT string")
+    schema = "doc_id long, text string, row string, found string, N_HIT string"
+    docs = frame(spark, [(1, None, "r", "f", "old")], schema)
     (row,) = decontaminate(docs, frame(spark, [], ITEMS)).collect()
     assert (row.text, row.row, row.found, row.n_hit, row.dropped) == (None, "r", "f", 0, False)
     assert decontaminate(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
@@ -94,4 +95,4 @@ def test_the_query_equals_brute_force_on_the_delivered_tables(spark, small_dir):
         for doc_id, n_words, n_hit, ids in brute_force(docs, queries.read(spark, small_dir, "benchmark").collect())
     ]
     assert any(row[-1] for row in expected)
-    assert unordered(queries.benchmark_overlap(spark, small_dir).drop("longest_match").collect()) == unordered(expected)
+    assert unordered(queries.benchmark_overlap(spark, small_dir).collect()) == unordered(expected)

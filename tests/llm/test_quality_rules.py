@@ -69,7 +69,8 @@ def test_a_rejected_document_never_reaches_the_later_rules(spark):
 
 def test_empty_tables_and_clashing_columns(spark):
     assert judge(frame(spark, []), BASE_RULES).collect() == keep_good(frame(spark, []), BASE_RULES).collect() == []
-    docs = frame(spark, [(1, CLEAN, "r", "old", "old")], "doc_id long, text string, row string, kept string, n_words string")
+    schema = "doc_id long, text string, row string, kept string, n_words string"
+    docs = frame(spark, [(1, CLEAN, "r", "old", "old")], schema)
     (row,) = judge(docs, BASE_RULES).collect()
     assert (row.row, row.kept, row.n_words) == ("r", True, 120)
 
