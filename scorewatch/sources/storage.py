@@ -9,6 +9,7 @@ import hashlib
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,10 @@ from scorewatch.session import small_frame
 
 Schema = str | StructType
 
+# So many parts of one size are merged into one of the next size, and no row is merged more often than this.
+MERGED_PARTS = 16
+MAX_MERGES = 2
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
@@ -130,17 +135,53 @@ class SnapshotTable(_CommittedTable):
 
 
 class AppendTable(_CommittedTable):
-    """A table that only grows. Each part has a label, and a label is appended at most once."""
+    """A table that only grows. Each part has a label, and a label is appended at most once.
+
+    A merged part is labelled ``FIRST+LAST`` and stands for all parts whose labels lie from the one to the other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path, file_format)
+        # The folders that this object wrote, by how often their rows have been merged and by label.
+        self._own: list[dict[str, str]] = [{} for _ in range(MAX_MERGES + 1)]
+        self._superseded: list[str] = []
+        self._schema: StructType | None = None
 
     def has(self, label: str) -> bool:
         return bool(self.commits(label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` unless the label is already there, and return that part as stored."""
-        label = label or uuid.uuid4().hex
-        folder = self.commits(label).get(label) or self._commit(rows, label)
+        label, self._schema = label or uuid.uuid4().hex, rows.schema
+        folder = self.commits(label).get(label)
+        if folder is None:
+            folder = self._own[0][label] = self._commit(rows, label)
         return self._load([folder], rows.schema)
 
     def read(self, schema: Schema | None = None, label: str = "*") -> DataFrame:
         """All parts, or those whose label matches a glob pattern. With a schema, none reads as empty."""
-        return self._load(list(self.commits(label).values()), schema)
+        spans = [(name.split("+")[0], name.split("+")[-1], folder) for name, folder in self.commits(label).items()]
+        folders, covered = [], ""
+        # Of the parts that start alike, the widest comes first.
+        for _, last, folder in sorted(sorted(spans, reverse=True), key=lambda span: span[0]):
+            if last > covered:
+                folders.append(folder)
+                covered = last
+        return self._load(folders, schema)
+
+    def merge_own(self) -> None:
+        """Merge the parts that this object appended, in rising order of label, and that nobody will append again.
+
+        The parts that a merge replaces stay until the next one, for readers that have already listed them.
+        """
+        if len(self._own[0]) < MERGED_PARTS:
+            return
+        while self._superseded:
+            system, path = Folder(self.spark, self._superseded.pop())._locate()
+            system.delete(path, True)
+        for parts, larger in pairwise(self._own):
+            if len(parts) >= MERGED_PARTS:
+                label = f"{min(parts).split('+')[0]}+{max(parts).split('+')[-1]}"
+                larger[label] = self._commit(self._load(list(parts.values()), self._schema).hint("rebalance"), label)
+                self._superseded += parts.values()
+                parts.clear()

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorewatch.functions.columns import finite, number, over
+from scorewatch.functions.columns import finite, number
 from scorewatch.operators.captures import PRODUCTION_SCHEMA, SINGLE, arrivals_per_minute, production_records
+from scorewatch.operators.ordering import ranked
 from scorewatch.plans.analysis import TEST_COLUMNS, TEST_SCHEMA, WINDOW_ROWS, analyse
 from scorewatch.session import concurrently, materialize
 from scorewatch.sources.reference import sorted_reference
@@ -13,7 +14,7 @@ from scorewatch.streaming.state import CaptureBuffer, CaptureCount
 
 BUFFER_ROWS = 20_000
 
-HISTORY_SCHEMA = f"{TEST_SCHEMA}, drift_score double"
+HISTORY_SCHEMA = f"{TEST_SCHEMA}, drift_score double, batch_id bigint"
 
 
 def stream_capture(
@@ -29,7 +30,7 @@ def stream_capture(
     Each capture becomes a record with a column per feature. Returns the records that this stream added.
     """
     stream = Stream(Workspace(spark, data_dir, out_dir), "capture", files_per_batch, every_seconds)
-    production, count = stream.workspace.journal("production"), CaptureCount(stream)
+    production, count = stream.journal("production"), CaptureCount(stream)
 
     def handle(records: DataFrame, batch_id: int) -> None:
         count.add(production.append(records, stream.label(batch_id)), batch_id)
@@ -56,10 +57,10 @@ def stream_retention(
         concurrently(spark, lambda: buffer.add(captures, per_minute), lambda: count.upsert(per_minute, batch_id))
 
     stream.run(stream.source("captures"), handle)
-    return buffer.read().selectExpr(
+    return ranked(buffer.read(), [], "unix_micros(received_at)", "~capture_id").selectExpr(
         "capture_id",
         "received_at",
-        f"row_number() {over([], 'received_at DESC, capture_id DESC')} AS recency",
+        "int(score_rank) AS recency",
         "size(features) AS key_count",
         f"{finite('propensity_score')} AS propensity_score",
         "model_version",
@@ -80,7 +81,7 @@ def stream_drift(
     Nothing is analysed until enough captures have arrived. Each analysis is appended to ``history``.
     """
     stream = Stream(Workspace(spark, data_dir, out_dir), "drift", files_per_batch, every_seconds)
-    buffer, history = CaptureBuffer(stream, window), stream.workspace.journal(stream.table("history"))
+    buffer, history = CaptureBuffer(stream, window), stream.journal(stream.table("history"))
 
     def handle(captures: DataFrame, batch_id: int) -> None:
         if history.has(stream.label(batch_id)):
@@ -100,4 +101,5 @@ def stream_drift(
             history.append(tests, stream.label(batch_id))
 
     stream.run(stream.source("captures"), handle)
-    return history.read(HISTORY_SCHEMA, max(history.commits(), default="none"))
+    analyses = history.read(HISTORY_SCHEMA)
+    return analyses.where(analyses.batch_id == analyses.selectExpr("max(batch_id)").first()[0]).drop("batch_id")

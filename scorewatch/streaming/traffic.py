@@ -191,7 +191,7 @@ def stream_late_calls(
     not depend on the order of reading and loses nothing.
     """
     stream = Stream(Workspace(spark, data_dir, out_dir), "late_calls", files_per_batch, every_seconds)
-    side_table = stream.workspace.journal(stream.table("late"))
+    side_table = stream.journal(stream.table("late"))
     delay = seconds_between("called_at", "logged_at")
     late = f"{delay} > {LATENESS_SECONDS}"
     rollup = Rollup(

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from scorewatch.plans import campaign, capturing, dashboards, features, ingestion, scoring, validation
 from scorewatch.schema import CUSTOMER_TYPES, SchemaError
 from scorewatch.session import materialize, setting, shared_folder
+from scorewatch.sources import storage
 from scorewatch.sources.extracts import read_lines
 from scorewatch.sources.storage import AppendTable, SnapshotTable
 from scorewatch.sources.tables import read_table
@@ -43,6 +44,18 @@ def test_a_label_is_appended_once(spark, out_dir):
     assert table.read().count() == 4
 
 
+def test_merging_bounds_the_parts_and_leaves_those_of_others(monkeypatch, spark, out_dir):
+    monkeypatch.setattr(storage, "MERGED_PARTS", 2)
+    AppendTable(spark, out_dir).append(spark.range(1), "part-00")
+    table = AppendTable(spark, out_dir)
+    for number in range(1, 11):
+        table.append(spark.range(number, number + 1), f"part-{number:02d}")
+        table.merge_own()
+        assert sorted(row.id for row in AppendTable(spark, out_dir).read().collect()) == list(range(number + 1))
+    merged = {"part-01+part-04", "part-05+part-08", "part-09+part-10"}
+    assert set(table.commits()) == {"part-00", *merged, "part-09", "part-10"}
+
+
 def test_checkpoints_and_default_workspaces_lie_in_the_shared_folder(spark, tiny_dir):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(folder).glob("*/rdd-*"))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewatch.jobs import JOBS
+from scorewatch.sources import storage
 from scorewatch.sources.workspace import Workspace
 from scorewatch.streaming import capture, serving, state
 from scorewatch.streaming.runner import Stream
@@ -97,6 +98,15 @@ def test_the_buffer_is_trimmed_by_arrival_time_not_by_reading_order(spark, odd_d
     assert [kept[recency]["capture_id"] for recency in sorted(kept)] == newest
 
 
+@pytest.mark.parametrize("name", ["stream_capture", "stream_serve", "stream_late_calls"])
+def test_merging_small_writes_changes_no_result(monkeypatch, spark, odd_dir, scattered_dir, out_dir, name):
+    monkeypatch.setattr(storage, "MERGED_PARTS", 2)
+    monkeypatch.setattr(state, "MERGED_WRITES", 2)
+    assert_same_rows(JOBS[name](spark, scattered_dir, out_dir, files_per_batch=1), expected_rows(odd_dir, name))
+    check_side_tables(name, Workspace(spark, odd_dir, out_dir), odd_dir)
+    assert list(Path(out_dir).rglob("*+*"))
+
+
 def rows_scanned(rows) -> int:
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
