@@ -1,6 +1,7 @@
 """Pearson correlations in which each pair uses the rows where both of its values are finite."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +33,40 @@ def _least_beside(values: np.ndarray, present: np.ndarray) -> np.ndarray:
     return least
 
 
-def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each large batch's moments and ranges for all pairs of columns, by matrix products.
-
-    The values are centered on the batch's medians first, which keeps the sums of squares well conditioned.
+def _batch_moments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For all pairs of columns, by matrix products: the count, the first's mean and squares, the products, and
+    the first's range. The values are centered on their medians first, which keeps the squares well conditioned.
     """
-    for batch in regrouped(batches, BATCH_ROWS):
-        values = np.array(as_arrays(batch.columns))
-        present = ~np.isnan(values)
-        centers = np.array([[np.median(x[has]) if has.any() else 0.0] for x, has in zip(values, present, strict=True)])
-        weights, centered = present.astype(float), np.where(present, values - centers, 0.0)
-        n, sums = weights @ weights.T, centered @ weights.T
-        offsets = sums / np.maximum(n, 1)
-        means, squares = centers + offsets, centered**2 @ weights.T - sums * offsets
-        products = centered @ centered.T - sums * offsets.T
-        low, high = _least_beside(values, present), -_least_beside(-values, present)
-
-        a, b = np.triu_indices(len(values))
+    values = np.array(as_arrays(batch.columns))
+    present = ~np.isnan(values)
+    centers = np.array([[np.median(x[has]) if has.any() else 0.0] for x, has in zip(values, present, strict=True)])
+    weights, centered = present.astype(float), np.where(present, values - centers, 0.0)
+    n, sums = weights @ weights.T, centered @ weights.T
+    offsets = sums / np.maximum(n, 1)
+    means, squares = centers + offsets, centered**2 @ weights.T - sums * offsets
+    products = centered @ centered.T - sums * offsets.T
+    return n, means, squares, products, _least_beside(values, present), -_least_beside(-values, present)
+
+
+def _merged_moments(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    (n, more), (means, more_means), squares, products, lows, highs = zip(first, second, strict=True)
+    share, shift = more / np.maximum(n + more, 1), np.where(n * more > 0, more_means - means, 0.0)
+    return (
+        n + more,
+        np.where(n > 0, means + share * shift, more_means),
+        sum(squares) + n * share * shift**2,
+        sum(products) + n * share * shift * shift.T,
+        np.minimum(*lows),
+        np.maximum(*highs),
+    )
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of moments and ranges for each pair of columns, over all of a task's rows."""
+    moments = map(_batch_moments, regrouped(batches, BATCH_ROWS))
+    if (first := next(moments, None)) is not None:
+        n, means, squares, products, low, high = reduce(_merged_moments, moments, first)
+        a, b = np.triu_indices(len(n))
         matrices = (n, means, means.T, squares, squares.T, products, low, high, low.T, high.T)
         columns = [a.astype(np.int32), b.astype(np.int32), *(matrix[a, b] for matrix in matrices)]
         yield pa.record_batch(columns, names=["a", "b", *_MOMENTS])

@@ -116,3 +116,8 @@ def test_drift_tests_do_not_depend_on_the_slices(fine_slices, spark, odd_dir, na
 def test_correlations_do_not_depend_on_the_batches(monkeypatch, spark, odd_dir):
     monkeypatch.setattr(correlations, "BATCH_ROWS", 37)
     assert_same_rows(JOBS["feature_correlations"](spark, odd_dir), expected_rows(odd_dir, "feature_correlations"))
+
+
+def test_correlations_do_not_depend_on_how_a_task_cuts_its_rows(monkeypatch, spark, odd_dir):
+    monkeypatch.setattr(correlations, "BATCH_ROWS", 7)
+    assert_same_rows(JOBS["feature_correlations"](spark, odd_dir), expected_rows(odd_dir, "feature_correlations"))
