@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm.frames import document_key, store, store_numbered, wrapped
 from scorewatch.llm.minhash import MinHash, Shingles
-from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates
+from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates, store_candidates
 
 SIGNATURE_SIZE = 160
 VALUES_PER_STEP = 32
@@ -82,7 +82,7 @@ class JaccardJoin:
         texts = copies.agg(F.min(F.struct("doc", "keys")).alias("first"), F.count("*").alias("weight"))
         texts = store_numbered(texts.select("digest", "first.*", "weight"))
         located = find_candidates(texts, minhash.bands).join(texts.select("id", "doc", "weight"), "id")
-        candidates = store(located.join(keyed, "doc").drop("doc").dropDuplicates(["id"]))
+        candidates = store_candidates(located.join(keyed, "doc").drop("doc"))
         verifier = BayesianVerifier(self.threshold, self.tolerance)
         return signed, texts, candidates, Comparison(minhash, verifier, self.block_texts)
 

@@ -4,15 +4,17 @@ Equal lines are merged by digest. The distinct ones are banded on their characte
 by exact Jaccard similarity, and union-find joins the links. Of each component one line stays.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.llm.frames import document_key, let, store, store_numbered, unwrapped, wrapped
 from scorewatch.llm.minhash import MinHash, Shingles
-from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates
+from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates, store_candidates
 
-SIGNATURE_SIZE = 120
+SIGNATURE_SIZE = 168
 # A character that Python's str.split does not take for white space.
 _VISIBLE = r"[^\p{IsWhite_Space}\x1C-\x1F]"
 
@@ -34,8 +36,19 @@ def _with_text(candidates: DataFrame, lines: DataFrame, docs: DataFrame) -> Data
     def pick(split: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", split[line["line_no"]]))
 
-    picked = texts.select(F.inline(let(F.split("text", "\n"), pick)))
-    return store(picked.dropDuplicates(["id"]).withColumn("weight", F.lit(1)))
+    picked = texts.select("doc", F.inline(let(F.split("text", "\n"), pick)))
+    return store_candidates(picked.withColumn("weight", F.lit(1)))
+
+
+def _kept_lines(lines: DataFrame, linked: DataFrame) -> DataFrame:
+    """(doc, kept): the numbers of the distinct ``lines`` that are not linked or are the earliest of a component."""
+    linked = store(linked)
+    earliest = linked.groupBy("component").agg(F.min(F.struct("doc", "line_no")).alias("place")).select("place.*")
+    roles = {"distinct": lines, "linked": linked, "earliest": earliest}
+    listed = (rows.select("doc", F.col("line_no").alias(role)) for role, rows in roles.items())
+    by_doc = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), listed).groupBy("doc")
+    alone = F.array_except(F.collect_list("distinct"), F.collect_list("linked"))
+    return store(by_doc.agg(F.concat(alone, F.collect_list("earliest")).alias("kept")))
 
 
 def _rewritten(text: Column, kept: Column) -> Column:
@@ -56,7 +69,13 @@ def _rewritten(text: Column, kept: Column) -> Column:
 
 
 def dedup_lines(
-    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, recall: float = 0.995, block_texts: int = BLOCK_TEXTS
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.995,
+    signature_size: int = SIGNATURE_SIZE,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Remove each line that is linked, directly or through others, to an earlier one. Every row is returned.
 
@@ -64,12 +83,13 @@ def dedup_lines(
     space collapsed, their sets of ``width``-character shingles have a Jaccard similarity of at least
     ``threshold``. No link is false; one right at the threshold is found with probability ``recall``, and closer
     ones more surely. ``text`` is what remains, ``n_lines`` counts the original lines and ``removed_lines`` lists
-    the removed ones, numbered from 0.
+    the removed ones, numbered from 0. A larger ``signature_size`` reaches the same recall with fewer false
+    candidates, which pays off as the corpus grows.
 
     Blank lines always stay. A null text stays null and has no lines. Rows equal in id and text are one document
     listed twice: each gets that document's result.
     """
-    minhash = MinHash.reaching("character", width, threshold, recall, SIGNATURE_SIZE)
+    minhash = MinHash.reaching("character", width, threshold, recall, signature_size)
 
     def similar(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return shingles.jaccard(left, right) >= threshold
@@ -77,10 +97,7 @@ def dedup_lines(
     lines = _distinct_lines(docs, minhash)
     candidates = _with_text(find_candidates(lines, minhash.bands), lines, docs)
     components = Comparison(minhash, similar, block_texts).components(candidates)
-
-    labelled = lines.join(components, "id", "left").groupBy(F.coalesce("component", "id"))
-    earliest = labelled.agg(F.min(F.struct("doc", "line_no")).alias("earliest")).select("earliest.*")
-    kept = store(earliest.groupBy("doc").agg(F.collect_list("line_no").alias("kept")))
+    kept = _kept_lines(lines, components.join(candidates.select("id", "doc", "line_no"), "id"))
 
     rows = wrapped(docs, "n_lines", "removed_lines").join(kept, "doc", "left")
     rows = rows.select("row", F.inline(F.array(_rewritten(F.col("row.text"), F.coalesce("kept", F.array())))))

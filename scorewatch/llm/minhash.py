@@ -8,27 +8,32 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column
 
-from scorewatch.llm.arrays import GOLDEN, mixed, ranges, runs, text_udf
+from scorewatch.llm.arrays import GOLDEN, mixed, runs, text_udf
 
+# The 32-bit hashes of this much text, and one permutation of them, fit a core's cache.
+_SIGNED_BYTES = 96 << 10
+_REMEMBERED_TEXTS = 100_000
 # Bit sets are compared this many 64-bit words at a time.
 _COMPARED_WORDS = 1 << 18
 
 
 def normalised(text: str | None) -> str:
     """The words of a text in lower case, one space apart."""
-    return " ".join((text or "").lower().split())
+    lowered = (text or "").lower()
+    # The space is the only printable white space, so most lines need not be split.
+    return lowered.strip() if lowered.isprintable() and "  " not in lowered else " ".join(lowered.split())
 
 
 @dataclass(frozen=True)
 class Shingles:
-    """The 64-bit hashes of some texts' shingles, text after text, and how many each text has."""
+    """The hashes of some texts' shingles, text after text, and how many each text has."""
 
     hashes: np.ndarray
     counts: np.ndarray
 
     def signatures(self, size: int) -> np.ndarray:
-        """A row per text with its least shingle under each of ``size`` permutations of the 32-bit integers."""
-        values, starts = self.hashes.astype(np.uint32), self.counts.cumsum() - self.counts
+        """A row per text with its least shingle under each of ``size`` permutations of odd 32-bit integers."""
+        values, starts = self.hashes.astype(np.uint32) | np.uint32(1), self.counts.cumsum() - self.counts
         multipliers = mixed(mixed(np.arange(1, size + 1))).astype(np.uint32) | np.uint32(1)
         least, permuted = np.empty((size, len(starts)), np.uint32), np.empty_like(values)
         for multiplier, row in zip(multipliers, least, strict=True):
@@ -37,10 +42,11 @@ class Shingles:
 
     def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The exact similarity of the given pairs of texts, by bit sets over the shingles that several texts have."""
-        order = self.hashes.argsort(kind="stable")
-        hashes, texts = self.hashes[order], np.arange(len(self.counts)).repeat(self.counts)[order]
-        distinct, _ = runs(hashes, texts)
-        texts, (_, holders) = texts[distinct], runs(hashes[distinct])
+        # The text's number takes the place of the hash's last bits, so that one plain sort orders both.
+        low_bits = np.uint64((1 << len(self.counts).bit_length()) - 1)
+        held = np.sort(self.hashes & ~low_bits | np.arange(len(self.counts), dtype=np.uint64).repeat(self.counts))
+        held = held[runs(held)[0]]
+        texts, (_, holders) = (held & low_bits).view(np.int64), runs(held & ~low_bits)
         sizes, shared = np.bincount(texts), holders[holders > 1]
 
         columns = np.arange(len(shared), dtype=np.uint64).repeat(shared)
@@ -74,22 +80,25 @@ class MinHash:
                 return cls(unit, width, size // rows, rows)
         raise ValueError(f"no banding of {size} values has a recall of {recall} at {threshold}")
 
-    def shingles(self, texts: Sequence[str]) -> Shingles:
-        """The shingles of normalised texts."""
+    def shingles(self, texts: Sequence[str], kind: type = np.uint64) -> Shingles:
+        """The shingles of normalised texts, hashed to unsigned integers of the given kind."""
         if self.unit == "word":
             words = (text.encode().split() for text in texts)
             padded = [[*map(xxhash.xxh3_64_intdigest, one), *[0] * (self.width - len(one))] for one in words]
             symbols = np.concatenate([np.array(one, np.uint64) for one in padded])
         else:
             padded = [text.ljust(self.width, "\n") for text in texts]
-            symbols = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = np.array([len(one) for one in padded])
-        windows = np.zeros(len(symbols) - self.width + 1, np.uint64)
+            symbols = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        symbols, lengths = symbols.astype(kind, copy=False), np.array([len(one) for one in padded])
+        windows = np.zeros(len(symbols) - self.width + 1, kind)
         for offset in range(self.width):
             windows += symbols[offset : offset + len(windows)]
-            windows *= GOLDEN
-        counts = lengths - self.width + 1
-        return Shingles(mixed(windows[ranges(lengths.cumsum() - lengths, counts)]), counts)
+            windows *= GOLDEN.astype(kind)
+        windows ^= windows >> kind(4 * windows.itemsize)
+
+        within_text = np.ones(len(windows), bool)
+        within_text[lengths.cumsum()[:-1, None] - np.arange(1, self.width)] = False
+        return Shingles(windows[within_text], lengths - self.width + 1)
 
     def band_keys(self, shingles: Shingles) -> np.ndarray:
         """A row per text with a 64-bit key per band. Different bands have different keys."""
@@ -101,13 +110,17 @@ class MinHash:
 
     def sign(self, text: Column | str) -> Column:
         """The normalised text's 128-bit ``digest`` and packed band ``keys``, as a struct; null without words."""
+        # Common texts come up again and again within a task.
+        recent: dict[bytes, bytes] = {}
 
         def sign_texts(texts: list[str | None]) -> list[tuple[bytes, bytes] | None]:
+            if len(recent) > _REMEMBERED_TEXTS:
+                recent.clear()
             texts = [normalised(one) for one in texts]
-            keys = self.band_keys(self.shingles(texts))
-            return [
-                (xxhash.xxh3_128_digest(one.encode()), own.tobytes()) if one else None
-                for one, own in zip(texts, keys, strict=True)
-            ]
+            digests = [xxhash.xxh3_128_digest(one.encode()) for one in texts]
+            if new := {digest: one for digest, one in zip(digests, texts, strict=True) if digest not in recent}:
+                keys = self.band_keys(self.shingles(list(new.values()), np.uint32))
+                recent.update(zip(new, map(np.ndarray.tobytes, keys), strict=True))
+            return [(digest, recent[digest]) if one else None for digest, one in zip(digests, texts, strict=True)]
 
-        return text_udf(sign_texts, "struct<digest binary, keys binary>")(text)
+        return text_udf(sign_texts, "struct<digest binary, keys binary>", _SIGNED_BYTES)(text)

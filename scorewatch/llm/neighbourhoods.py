@@ -45,6 +45,13 @@ def find_candidates(signed: DataFrame, bands: int) -> DataFrame:
     )
 
 
+def store_candidates(fetched: DataFrame) -> DataFrame:
+    """Store candidates with their texts, each once. Only a repeated row of the corpus can have fetched one twice."""
+    stored = store(fetched)
+    has_repeats = stored.agg(F.count("id") > F.count_distinct("id")).first()[0]
+    return store(stored.dropDuplicates(["id"])) if has_repeats else stored
+
+
 def _pairs(tiles: pa.RecordBatch, once: bool) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that face each other in a tile and share a bucket.
 
@@ -85,10 +92,12 @@ class Comparison:
     block_texts: int = BLOCK_TEXTS
 
     def _in_blocks(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``members`` with their ``block`` out of ``blocks``, and the table (leader, blocks)."""
+        """``members`` with their ``block`` out of ``blocks``, and (leader, blocks) where there is more than one."""
         needed = F.greatest(F.count("*") / self.block_texts, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-        sizes = store(members.groupBy("leader").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks")))
-        return members.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), sizes
+        sizes = members.groupBy("leader").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+        large = store(sizes.where(F.col("blocks") > 1))
+        sized = members.join(large, "leader", "left").fillna(1, "blocks")
+        return sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), large
 
     def _compare(self, seated: DataFrame, once: bool) -> DataFrame:
         """For each text in a tile: ``other``, the smallest id it is connected to there, and its partners' weight."""
@@ -130,17 +139,17 @@ class Comparison:
         Each block is first compared with itself and its leader. Texts that this connects to the leader need not
         meet each other, so a crowd of near copies takes linear time. Only the strays then meet the other blocks.
         """
-        members, sizes = self._in_blocks(candidates.withColumn("leader", F.explode("leaders")))
+        members, large = self._in_blocks(candidates.withColumn("leader", F.explode("leaders")))
         leads = F.col("id") == F.col("leader")
         seats = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
         within = members.withColumn("seat", F.explode(seats))
         found = self._compare(_seat(within, _BOTH, F.col("seat"), F.col("seat")), once=False)
 
-        apart = found.where(F.col("other") != F.col("leader")).join(sizes.where(F.col("blocks") > 1), "leader")
+        apart = found.where(F.col("other") != F.col("leader")).join(large, "leader")
         apart = store(apart.select("leader", "id", F.col("blocks").alias("all_blocks")))
         if apart.count():
-            strays, stray_sizes = self._in_blocks(store(candidates.join(apart, "id")))
-            hosts = members.join(stray_sizes.withColumnRenamed("blocks", "stray_blocks"), "leader")
+            strays, _ = self._in_blocks(store(candidates.join(apart, "id")))
+            hosts = members.join(store(strays.groupBy("leader").agg(F.max("blocks").alias("stray_blocks"))), "leader")
             left = _seat(strays, _LEFT, F.col("block"), _each_of("all_blocks"))
             right = _seat(hosts, _RIGHT, _each_of("stray_blocks"), F.col("block"))
             found = found.unionByName(self._compare(left.unionByName(right), once=False))

@@ -17,31 +17,45 @@ from scorewatch.llm.frames import task_count
 
 KEYS_PER_TASK = 2_000_000
 _PACKED_BYTES = 4 << 20
+_SUSPECT_CELLS = 1 << 20
 
 
 def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.int64)
 
 
-def _destinations(sorted_keys: np.ndarray, ids: np.ndarray, parts: int) -> np.ndarray:
+def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys that occur more than once, key by key, and how often each of those occurs.
+
+    Sorting values is much faster than sorting positions, so the last bits of the repeats rule out the rest first.
+    """
+    ordered, suspect = np.sort(keys), np.zeros(_SUSPECT_CELLS, bool)
+    suspect[ordered[1:][ordered[1:] == ordered[:-1]] & _SUSPECT_CELLS - 1] = True
+    places = np.flatnonzero(suspect[keys & _SUSPECT_CELLS - 1])
+    places = places[keys[places].argsort(kind="stable")]
+    _, counts = runs(keys[places])
+    return places[(counts > 1).repeat(counts)], counts[counts > 1]
+
+
+def _destinations(keys: np.ndarray, ids: np.ndarray, parts: int) -> np.ndarray:
     """Where each occurrence goes, such that no key can crowd one place.
 
     A key's occurrences in the batch are taken in twos, and an odd one joins the last two. The first two go to
     the key's home to meet those of other batches. The others prove each other repeated, so they can go anywhere.
     """
-    starts, counts = runs(sorted_keys)
-    rank = np.minimum(ranges(np.zeros_like(starts), counts), np.maximum(counts - 2, 0).repeat(counts)) & ~1
-    salt = np.where(rank > 0, mixed(ids[starts.repeat(counts) + rank]).view(np.int64) + rank, 0)
-    return (mixed(sorted_keys + salt) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    places, counts = _repeated(keys)
+    rank = np.minimum(ranges(np.zeros_like(counts), counts), (counts - 2).repeat(counts)) & ~1
+    first_of_two = places[(counts.cumsum() - counts).repeat(counts) + rank]
+    salted = keys.copy()
+    salted[places] += np.where(rank > 0, mixed(ids[first_of_two]).view(np.int64) + rank, 0)
+    return (mixed(salted) % np.uint64(parts)).astype(np.min_scalar_type(parts))
 
 
 def _pack(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
     counts = pc.binary_length(batch["keys"]).to_numpy().astype(np.int64) // 8
     ids, keys = batch["id"].to_numpy().repeat(counts), _numbers(batch["keys"])
     tags = _numbers(batch["tags"]) if "tags" in batch.schema.names else ranges(np.zeros_like(counts), counts)
-    by_key = keys.argsort(kind="stable")
-    destination = np.empty(len(keys), np.min_scalar_type(parts))
-    destination[by_key] = _destinations(keys[by_key], ids[by_key], parts)
+    tags, destination = tags.astype(np.min_scalar_type(tags.max(initial=0))), _destinations(keys, ids, parts)
     order = destination.argsort(kind="stable")
     starts, _ = runs(destination[order])
     packed = {
@@ -52,19 +66,20 @@ def _pack(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
 
 
 def _keep_repeated(packed: pa.Table) -> pa.Table:
-    keys = _numbers(packed["key"])
-    order = keys.argsort()
-    _, counts = runs(keys[order])
-    repeated = order[(counts > 1).repeat(counts)]
-    return pa.table({name: _numbers(packed[name])[repeated] for name in ("id", "key", "tag")})
+    keys, key_bytes = _numbers(packed["key"]), pc.binary_length(packed["key"]).to_pylist()
+    # Each task packed its tags as narrowly as they allowed.
+    shares = zip(packed["tag"].to_pylist(), key_bytes, strict=True)
+    tags = np.concatenate([np.frombuffer(share, f"u{8 * len(share) // size}") for share, size in shares])
+    places, _ = _repeated(keys)
+    return pa.table({"id": _numbers(packed["id"])[places], "key": keys[places], "tag": tags[places].astype(np.int64)})
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:
     """(id, key, tag) for every occurrence of a key that occurs more than once.
 
     ``keyed`` has an ``id`` and ``keys``, 64-bit integers packed into a binary value. ``tags``, packed alike, may
-    give each key a number to carry; otherwise the tag is the key's position. ``keyed`` must be a stored table, so
-    that a task that runs again sends every key where it sent it before.
+    give each key a number, not negative, to carry; otherwise the tag is the key's position. ``keyed`` must be a
+    stored table, so that a task that runs again sends every key where it sent it before.
     """
     total = keyed.agg(F.sum(F.length("keys"))).first()[0]
     parts = task_count(keyed.sparkSession, total, 8 * KEYS_PER_TASK)
@@ -73,4 +88,5 @@ def repeated_keys(keyed: DataFrame) -> DataFrame:
         return (_pack(batch, parts) for batch in whole_groups(batches, ["id"], "keys", _PACKED_BYTES))
 
     packed = keyed.mapInArrow(pack_keys, "part int, id binary, key binary, tag binary")
-    return packed.repartition(parts, "part").groupBy("part").applyInArrow(_keep_repeated, "id long, key long, tag long")
+    by_part = packed.repartitionById(parts, "part").groupBy("part")
+    return by_part.applyInArrow(_keep_repeated, "id long, key long, tag long")
