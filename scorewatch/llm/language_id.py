@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.llm.arrays import text_udf
@@ -72,13 +72,12 @@ def _balanced_sample(labelled: DataFrame, per_language: int) -> tuple[list[str],
     shares = [(lang, label, 1.25 * per_language / count) for label, (lang, count) in enumerate(counts)]
     shares = small_frame(labelled.sparkSession, shares, "lang string, label int, share double")
     drawn = usable.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * (1 << 40))
-    distinct = drawn.select("label", "hash", "text").distinct()
+    distinct = store(drawn.select("label", "hash", "text").distinct())
 
-    # Only hashes are ranked, so that no task has to hold a language's texts.
-    stored = store(distinct)
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash")).alias("rank")
-    ranks = stored.select("label", "hash", rank).where(F.col("rank") <= per_language)
-    return [lang for lang, _ in counts], store(stored.join(F.broadcast(ranks), ["label", "hash"]))
+    # The draw has left little more than the wanted number of hashes per language.
+    firsts = F.slice(F.sort_array(F.collect_set("hash")), 1, per_language).alias("firsts")
+    ranks = distinct.groupBy("label").agg(firsts).select("label", F.posexplode("firsts").alias("rank", "hash"))
+    return [lang for lang, _ in counts], store(distinct.join(F.broadcast(ranks), ["label", "hash"]))
 
 
 def _landmarks(sample: DataFrame, spectrum: Spectrum, count: int) -> np.ndarray:
