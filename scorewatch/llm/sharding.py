@@ -50,7 +50,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
     buckets = max(shards * BUCKETS_PER_SHARD, -(-size // bucket_bytes))
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{size} bytes need {buckets} buckets, more than {MAX_BUCKETS}: raise bucket_bytes")
-    scattered = rows.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    scattered = rows.withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int"))
 
     counted = scattered.groupBy("bucket").count().toArrow()
     counts = np.zeros(buckets, np.int64)
@@ -68,7 +68,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0, bucket_b
         return pa.table({"row": table["row"].take(order), "shard": shard, "slot": places - shard_starts[shard]})
 
     schema = StructType().add("row", rows.schema["row"].dataType).add("shard", "integer").add("slot", "long")
-    grouped = scattered.repartition(task_count(spark, size, bucket_bytes), "bucket").groupBy("bucket")
+    grouped = scattered.repartitionById(task_count(spark, size, bucket_bytes), "bucket").groupBy("bucket")
     return grouped.applyInArrow(shuffle_bucket, schema).select("row.*", "shard", "slot")
 
 
