@@ -124,15 +124,15 @@ def _repeated_spans(texts: DataFrame, length: int, anchor: int, group_bytes: int
     hot = store(sizes.where((F.col("bytes") > group_bytes) & F.lit(anchor < length)).select("anchor"))
 
     ordinary = distinct.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    found = ordinary.mapInArrow(search_groups, "segment binary, start long, end long")
+    found = store(ordinary.mapInArrow(search_groups, "segment binary, start long, end long"))
     if hot.count():
         # A common phrase gives one anchor to many different segments. Anchors as long as the window part them.
         crowded = distinct.join(hot, "anchor", "left_semi")
         once_or_twice = F.explode(F.array_repeat("data", F.least("copies", F.lit(2)).cast("int")))
         crowded = store(crowded.select(F.col("segment").alias("owner"), once_or_twice.alias("data")))
-        found = found.union(_repeated_spans(crowded, length, length, group_bytes))
+        found = found.union(store(_repeated_spans(crowded, length, length, group_bytes)))
 
-    placed = segments.select("owner", "offset", "segment").join(store(found), "segment")
+    placed = segments.select("owner", "offset", "segment").join(found, "segment")
     return placed.select("owner", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
