@@ -16,11 +16,10 @@ from scorewatch.llm.arrays import text_udf
 from scorewatch.llm.frames import store_numbered
 from scorewatch.llm.pack_plans import Plan, plan_packing
 from scorewatch.llm.tokens import shared_encoder
+from scorewatch.operators.lookups import join_lookup
 from scorewatch.session import small_frame
 
 _PIECE = "piece int, start long, length long, ids_crc32 long"
-# Pieces are numbered in stretches of this many neighbouring ids, so that a common length crowds no task.
-_STRETCH_BITS = 16
 
 
 def cut_pieces(
@@ -62,18 +61,20 @@ def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with ``rank``, gapless from 0 among those of one length."""
-    stretched = pieces.withColumn("stretch", F.shiftright("id", _STRETCH_BITS))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("stretch")) - F.col("count")
-    offsets = stretched.groupBy("length", "stretch").count().select("length", "stretch", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "stretch").orderBy("id")) - 1
-    return stretched.join(offsets, ["length", "stretch"]).withColumn("rank", F.col("before") + within)
+    """``pieces`` with ``rank``, gapless from 0 among those of one length.
+
+    Those that one task wrote have consecutive ids already, so even the commonest length needs no common sort.
+    """
+    written = pieces.groupBy("length", "task").agg(F.min("id").alias("first_id"), F.count("*").alias("count"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    shifts = written.select("length", "task", (before - F.col("first_id")).alias("shift"))
+    return join_lookup(pieces, shifts, ["length", "task"]).withColumn("rank", F.col("id") + F.col("shift"))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Rows with a ``length`` from 1 to ``capacity``, each with a ``sequence_id`` and its gapless ``offset`` there."""
-    given = pieces.drop("sequence_id", "offset")
-    stored = store_numbered(given.select("length", F.struct("*").alias("row")))
+    given = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    stored = store_numbered(given.sortWithinPartitions("length").withColumn("task", F.spark_partition_id()))
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy(valid).count().collect():
