@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +11,51 @@ from scorewatch.session import setting, shared_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that ``store`` has written during the innermost ``store_outcome``.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder as Parquet and read it back.
 
     It outlives the loss of any executor, so the shuffle files that led to it are released at once. The table
-    itself is removed when the application ends.
+    itself is removed when the application ends, if not before.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
-    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    system, path = _located(spark, folder)
+    system.deleteOnExit(path)
+    _STEPS.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way there."""
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = build()
+    finally:
+        _STEPS.reset(outer)
+    outcome = store(rows)
+    for folder in steps:
+        system, path = _located(rows.sparkSession, folder)
+        system.delete(path, True)
+    return outcome
+
+
 def store_numbered(rows: DataFrame) -> DataFrame:
     """Store ``rows`` with a unique ``id``. Once written, the ids no longer depend on which tasks run again."""
     return store(rows.withColumn("id", F.monotonically_increasing_id()))

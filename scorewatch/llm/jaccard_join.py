@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.frames import document_key, store, store_numbered, wrapped
+from scorewatch.llm.frames import document_key, store, store_numbered, store_outcome, wrapped
 from scorewatch.llm.minhash import MinHash, Shingles
 from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates, store_candidates
 
@@ -88,6 +88,9 @@ class JaccardJoin:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``class_id`` (the first doc_id of its class) and ``n_links`` to other rows."""
+        return store_outcome(lambda: self._classes(docs))
+
+    def _classes(self, docs: DataFrame) -> DataFrame:
         signed, texts, candidates, comparison = self._prepare(docs)
         linked = store(comparison.all_links(candidates).join(texts.select("id", "doc"), "id"))
         firsts = store(linked.groupBy("component").agg(F.min("doc").alias("first")))
@@ -102,14 +105,16 @@ class JaccardJoin:
 
     def keep_first_of_each_class(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that of the first document, with all its columns. Wordless rows all stay."""
+        staying = store_outcome(lambda: self._staying(docs))
+        rows = wrapped(docs).join(staying, "doc")
+        if staying.where("repeated").count():
+            rows = rows.where("NOT repeated").unionByName(rows.where("repeated").dropDuplicates(["doc"]))
+        return rows.select("row.*")
+
+    def _staying(self, docs: DataFrame) -> DataFrame:
         signed, texts, candidates, comparison = self._prepare(docs)
         labelled = texts.join(comparison.components(candidates), "id", "left")
         firsts = labelled.groupBy(F.coalesce("component", "id")).agg(F.min("doc").alias("doc")).select("doc")
         listed = signed.groupBy("doc").agg(F.count("digest").alias("worded_rows"))
         staying = listed.join(firsts.withColumn("first", F.lit(True)), "doc", "left").where("first OR worded_rows = 0")
-        staying = store(staying.select("doc", (F.col("worded_rows") > 1).alias("repeated")))
-
-        rows = wrapped(docs).join(staying, "doc")
-        if staying.where("repeated").count():
-            rows = rows.where("NOT repeated").unionByName(rows.where("repeated").dropDuplicates(["doc"]))
-        return rows.select("row.*")
+        return staying.select("doc", (F.col("worded_rows") > 1).alias("repeated"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.frames import document_key, let, store, store_numbered, unwrapped, wrapped
+from scorewatch.llm.frames import document_key, let, store, store_numbered, store_outcome, unwrapped, wrapped
 from scorewatch.llm.minhash import MinHash, Shingles
 from scorewatch.llm.neighbourhoods import BLOCK_TEXTS, Comparison, find_candidates, store_candidates
 
@@ -48,7 +48,7 @@ def _kept_lines(lines: DataFrame, linked: DataFrame) -> DataFrame:
     listed = (rows.select("doc", F.col("line_no").alias(role)) for role, rows in roles.items())
     by_doc = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), listed).groupBy("doc")
     alone = F.array_except(F.collect_list("distinct"), F.collect_list("linked"))
-    return store(by_doc.agg(F.concat(alone, F.collect_list("earliest")).alias("kept")))
+    return by_doc.agg(F.concat(alone, F.collect_list("earliest")).alias("kept"))
 
 
 def _rewritten(text: Column, kept: Column) -> Column:
@@ -94,11 +94,12 @@ def dedup_lines(
     def similar(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return shingles.jaccard(left, right) >= threshold
 
-    lines = _distinct_lines(docs, minhash)
-    candidates = _with_text(find_candidates(lines, minhash.bands), lines, docs)
-    components = Comparison(minhash, similar, block_texts).components(candidates)
-    kept = _kept_lines(lines, components.join(candidates.select("id", "doc", "line_no"), "id"))
+    def choose_lines() -> DataFrame:
+        lines = _distinct_lines(docs, minhash)
+        candidates = _with_text(find_candidates(lines, minhash.bands), lines, docs)
+        components = Comparison(minhash, similar, block_texts).components(candidates)
+        return _kept_lines(lines, components.join(candidates.select("id", "doc", "line_no"), "id"))
 
-    rows = wrapped(docs, "n_lines", "removed_lines").join(kept, "doc", "left")
+    rows = wrapped(docs, "n_lines", "removed_lines").join(store_outcome(choose_lines), "doc", "left")
     rows = rows.select("row", F.inline(F.array(_rewritten(F.col("row.text"), F.coalesce("kept", F.array())))))
     return unwrapped(rows, F.col("rest"), "n_lines", "removed_lines")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.llm.arrays import merged, mixed, ranges, runs, text_udf, whole_groups, without
-from scorewatch.llm.frames import document_key, let, store, store_numbered
+from scorewatch.llm.frames import document_key, let, store, store_numbered, store_outcome
 from scorewatch.llm.repeats import repeated_keys
 from scorewatch.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 
@@ -162,10 +162,13 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, group_bytes: int = GRO
         return [(own, without(text, own) if own else None) for text, own in zip(texts, spans, strict=True)]
 
     texts = docs.select(document_key(), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    spans = _repeated_spans(_in_parts(texts, length), length, max(8, length // 3), group_bytes)
-    in_text = F.array(*(F.col("owner.base") + F.col(edge) for edge in ("start", "end")))
-    spans = store(spans.groupBy("owner.doc").agg(F.collect_set(in_text).alias("found")))
 
+    def find_spans() -> DataFrame:
+        in_parts = _repeated_spans(_in_parts(texts, length), length, max(8, length // 3), group_bytes)
+        in_text = F.array(*(F.col("owner.base") + F.col(edge) for edge in ("start", "end")))
+        return in_parts.groupBy("owner.doc").agg(F.collect_set(in_text).alias("found"))
+
+    spans = store_outcome(find_spans)
     touched = F.when(F.col("found").isNotNull(), F.col("data"))
     rows = texts.join(spans, "doc", "left").withColumn("cut", text_udf(cut_spans, _KEPT, 1 << 20)(touched, "found"))
     size = F.length("data").cast("long").alias("n_bytes")
