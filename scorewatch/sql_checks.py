@@ -22,4 +22,5 @@ def _statement(path: Path) -> str:
 
 def check_statements() -> dict[str, str]:
     """The statement of every job that has one, by the job's name."""
-    return {path.stem: _statement(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = (path for folder in ("plans", "streaming") for path in sorted(_PACKAGE.glob(f"{folder}/sql/*.sql")))
+    return {path.stem: _statement(path) for path in paths}

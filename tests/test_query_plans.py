@@ -5,10 +5,11 @@ import re
 import pytest
 
 from scorewatch.jobs import JOBS
-from scorewatch.operators import lookups, separation
+from scorewatch.operators import deciles, lookups, separation
 from scorewatch.operators.captures import newest
-from scorewatch.session import setting
+from scorewatch.session import materialize, setting
 from scorewatch.sources.tables import read_table
+from tests.support import assert_same_rows, expected_rows
 
 BOTTLENECKS = "SinglePartition|CartesianProduct|NestedLoop"
 PYTHON = r"\w*(?:Python|Pandas|Arrow)\w*"
@@ -70,6 +71,12 @@ def test_comparing_models_ranks_only_the_ties_at_the_top_tenth(monkeypatch, spar
     assert sizes == [30]
 
 
+def test_deciles_can_reuse_the_score_ladder(spark, odd_dir):
+    scores = separation.labelled(read_table(spark, odd_dir, "model_scores"))
+    ladder = materialize(separation.score_ladder(scores, ["model_name"]))
+    assert_same_rows(deciles.decile_table(scores, ["model_name"], ladder), expected_rows(odd_dir, "decile_table"))
+
+
 @pytest.mark.parametrize("name", ["score_scorecard", "standardize_features"])
 def test_row_by_row_jobs_do_not_shuffle(plan_of, spark, tiny_dir, name):
     assert not re.search(f"Exchange|{PYTHON}", plan_of(JOBS[name](spark, tiny_dir)))

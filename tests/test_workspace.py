@@ -24,6 +24,9 @@ def test_single_batch_and_served_captures_add_up_and_keep_their_own_keys(spark,
     coverage = by(monitoring.match_capture_columns(spark, odd_dir, out_dir), "column_name")
     assert all(row["current_count"] == coverage[row["feature"]]["current_values"] for row in tests)
 
+    arrivals = sorted(row.received_at for row in workspace.traffic().collect())
+    assert sorted(row.received_at for row in workspace.traffic(700).collect()) == arrivals[-700:]
+
     capture.stream_capture(spark, odd_dir, out_dir)
     assert_same_rows(monitoring.drift_by_feature(spark, odd_dir, out_dir), tests)
     served = serving.stream_serve(spark, odd_dir, out_dir).count()
