@@ -12,7 +12,8 @@ from scorewatch.llm.arrays import GOLDEN, mixed, runs, text_udf
 
 # The 32-bit hashes of this much text, and one permutation of them, fit a core's cache.
 _SIGNED_BYTES = 96 << 10
-_REMEMBERED_TEXTS = 100_000
+# A Python worker holds on to the memory of finished tasks for a while, so each remembers only a few signatures.
+_REMEMBERED_TEXTS = 8000
 # Bit sets are compared this many 64-bit words at a time.
 _COMPARED_WORDS = 1 << 18
 
