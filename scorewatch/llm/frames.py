@@ -34,7 +34,8 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        rows.write.parquet(folder)
+        # Most values are ids and hashes, on which a dictionary only costs time.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     system, path = _located(spark, folder)
     system.deleteOnExit(path)
     _STEPS.get([]).append(folder)

@@ -38,7 +38,9 @@ def find_candidates(signed: DataFrame, bands: int) -> DataFrame:
     shared = store(repeated_keys(signed.select("id", "keys")))
     led = shared.join(store(shared.groupBy("key").agg(F.min("id").alias("leader"))), "key")
     by_band = (F.min(F.when(F.col("tag") == band, F.col("leader"))) for band in range(bands))
-    return led.groupBy("id").agg(F.array(*by_band).alias("led_by")).select(
+    # A text has one row per band at most, and those are far smaller than its partial aggregates would be.
+    by_text = led.select("id", "tag", "leader").repartition("id").groupBy("id")
+    return by_text.agg(F.array(*by_band).alias("led_by")).select(
         "id",
         F.transform("led_by", lambda leader: F.coalesce(leader, "id")).alias("buckets"),
         F.array_distinct(F.array_compact("led_by")).alias("leaders"),
