@@ -7,8 +7,8 @@ stays. The others are cut out, and reported by their offsets in the original tex
 import itertools
 import re
 import unicodedata
-from collections.abc import Iterator
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterable, Iterator
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,31 +19,56 @@ from scorewatch.llm.frames import document_key, store, unwrapped, wrapped
 
 # What ends a unit. It belongs to the unit, along with the white space after it.
 UNIT_ENDS = {
-    "paragraph": r"\n[^\S\n]*\n\s*",
-    "line": r"\n\s*",
-    "clause": r"[\n.!?,;:。！？，；](?:\s+|(?<![.!?,;:]))",
+    "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
+    "line": re.compile(r"\n\s*"),
+    "clause": re.compile(r"[\n.!?,;:。！？，；](?:\s+|(?<![.!?,;:]))"),
 }
+# Long clauses are cut into units of at most this many words.
+CLAUSE_WORDS = 10
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
 _CUT = "struct<text string, n_removed long, spans array<struct<start long, end long>>>"
 
+# A unit's start and end in its text, and its normalised words.
+Unit = tuple[int, int, list[str]]
 
-class Unit(NamedTuple):
-    start: int
-    end: int
-    words: list[str]
 
+def _normal_words(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
 
-def units(text: str | None, ending: re.Pattern) -> Iterator[Unit]:
-    """The units that have words, with those words normalised."""
-    text = text or ""
-    for start, end in itertools.pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)]):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield Unit(start, end, words)
 
+def _winnowed(clause: str, start: int, words: list[str]) -> list[Unit]:
+    """A long clause, cut before each word that has the least hash of some ``CLAUSE_WORDS`` in a row.
 
-def _repeated_runs(text: str | None, ending: re.Pattern, originals: set[int], min_words: int) -> list[tuple[int, int]]:
-    grouped = itertools.groupby(units(text, ending), lambda unit: unit.start in originals)
-    repeats = (list(run) for original, run in grouped if not original)
-    return [(run[0].start, run[-1].end) for run in repeats if sum(len(unit.words) for unit in run) >= min_words]
+    Such a cut depends only on the words near it, so a passage is cut alike wherever it stands. This is winnowing
+    (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+    """
+    written = _SPACED_WORD.findall(clause)
+    if len(written) != len(words):
+        # Normalisation spells a few characters with a space.
+        words = [" ".join(_normal_words(word)) for word in written]
+    offsets = list(itertools.accumulate(map(len, written), initial=start))
+    hashes = list(map(zlib.crc32, map(str.encode, words)))
+    cuts = {hashes.index(min(hashes[at : at + CLAUSE_WORDS]), at) for at in range(len(words) - CLAUSE_WORDS + 1)}
+    edges = itertools.pairwise(sorted({0, *cuts, len(words)}))
+    return [(offsets[first], offsets[last], words[first:last]) for first, last in edges]
+
+
+def units(text: str, kind: str) -> Iterator[Unit]:
+    """The units of a kind that have words."""
+    ends = (match.end() for match in UNIT_ENDS[kind].finditer(text))
+    for start, end in itertools.pairwise([0, *ends, len(text)]):
+        words = _normal_words(text[start:end])
+        if kind == "clause" and len(words) >= CLAUSE_WORDS:
+            yield from _winnowed(text[start:end], start, words)
+        elif words:
+            yield start, end, words
+
+
+def _repeated_runs(text: str, originals: Iterable[int], min_words: int) -> list[tuple[int, int]]:
+    """The stretches of ``min_words`` words or more between the original units, given by their starts and ends."""
+    edges = [0, *sorted(originals), len(text)]
+    gaps = zip(edges[::2], edges[1::2], strict=True)
+    return [(start, end) for start, end in gaps if start < end and len(text[start:end].split()) >= min_words]
 
 
 def dedup_passages(
@@ -55,7 +80,8 @@ def dedup_passages(
     finds a passage that was pasted into the middle of one. Units are equal if their words are, after NFKC
     normalisation and case folding. Occurrences are ranked by ``rank``, if given, then by document and offset.
     Neighbouring repeats go only if they have ``min_words`` words together, which spares stock phrases; with 1,
-    every repeat goes.
+    every repeat goes. By clauses, at most ``CLAUSE_WORDS`` words at either end of a repeated passage escape, so
+    with the default ``min_words`` every literal repeat of 50 words is cut, whatever its punctuation.
 
     ``text`` is what remains. ``spans`` holds the cuts as half-open code-point offsets into the original text, and
     ``n_removed`` their total length. A null or blank text has no units and stays as it is. Rows equal in id and
@@ -63,26 +89,29 @@ def dedup_passages(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
-    ending = re.compile(UNIT_ENDS[unit])
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
 
     def digest_units(texts: list[str | None]) -> list[list[tuple]]:
+        digest = xxhash.xxh3_128_digest
         return [
-            [(xxhash.xxh3_128_digest(" ".join(one.words).encode()), one.start) for one in units(text, ending)]
+            [(digest(" ".join(words).encode()), start, end) for start, end, words in units(text or "", unit)]
             for text in texts
         ]
 
     def cut_repeats(texts: list[str | None], originals: list[list[int] | None]) -> list[tuple]:
         results = []
-        for text, starts in zip(texts, originals, strict=True):
-            spans = _repeated_runs(text, ending, set(starts or ()), min_words)
+        for text, edges in zip(texts, originals, strict=True):
+            spans = _repeated_runs(text or "", edges or (), min_words)
             results.append((without(text, spans) if spans else None, sum(end - start for start, end in spans), spans))
         return results
 
-    digests = text_udf(digest_units, "array<struct<digest binary, start int>>", 1 << 20)("text").alias("units")
-    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), document_key(), digests)
+    digests = text_udf(digest_units, "array<struct<digest binary, start int, end int>>", 1 << 20)("text")
+    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), document_key(), digests.alias("units"))
     occurrences = ranked.select("rank", "doc", F.inline("units"))
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc", "start")).alias("earliest"))
-    originals = store(earliest.select("earliest.*").groupBy("doc").agg(F.collect_list("start").alias("originals")))
+    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc", "start", "end")).alias("earliest"))
+    edges = F.concat(F.collect_list("start"), F.collect_list("end")).alias("originals")
+    originals = store(earliest.select("earliest.*").groupBy("doc").agg(edges))
 
     rows = wrapped(docs, "n_removed", "spans").join(originals, "doc", "left")
     rows = rows.select("row", text_udf(cut_repeats, _CUT, 1 << 20)("row.text", "originals").alias("cut"))

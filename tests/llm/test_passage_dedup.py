@@ -1,9 +1,11 @@
 import random
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorewatch.llm import queries
-from scorewatch.llm.passage_dedup import dedup_passages
+from scorewatch.llm.passage_dedup import CLAUSE_WORDS, dedup_passages, units
 from tests.llm.corpus import ODD_ROWS, frame, prose, unordered
 
 
@@ -33,6 +35,26 @@ def test_a_passage_inside_a_line_is_cut_at_its_offsets_and_stock_phrases_stay(sp
     assert (second.text, second.spans) == (before + after, [(len(before), len(before + passage))])
 
 
+def test_every_repeat_of_fifty_words_is_cut_whatever_its_punctuation(spark):
+    rng, texts, cores = random.Random(0), [], []
+    for seed in range(200):
+        words = [word + "," * (rng.random() < seed % 4 / 20) for word in prose(seed, 50).split()]
+        cores.append(" ".join(words[CLAUSE_WORDS:-CLAUSE_WORDS]))
+        texts += [" ".join([prose(rng.random(), 25), *words, prose(rng.random(), 25)]) for _ in range(2)]
+    found = texts_after(spark, texts)
+    assert found[::2] == texts[::2]
+    for core, before, after in zip(cores, texts[1::2], found[1::2], strict=True):
+        assert core not in after and len(after.split()) <= 70
+        assert (after.split()[:25], after.split()[-25:]) == (before.split()[:25], before.split()[-25:])
+
+
+@given(st.lists(st.sampled_from(["a ", "B\t", "ﬁn  ", "x¨y ", "東京\u3000", "😀 ", "end. "]), min_size=1, max_size=80))
+def test_clause_units_are_short_and_cover_the_text(words):
+    text = "".join(words)
+    found = [text[start:end] for start, end, _ in units(text, "clause")]
+    assert "".join(found) == text and all(0 < len(one.split()) <= CLAUSE_WORDS for one in found)
+
+
 def test_paragraphs_are_normalised_and_ranked_as_asked(spark):
     texts = ["The ﬁrst\nparagraph\n\nown", "other\n \nthe  FIRST paragraph"]
     assert texts_after(spark, texts, unit="paragraph", min_words=1) == [texts[0], "other\n \n"]
