@@ -1,6 +1,7 @@
 """The model registry and the run log: what serves, what was measured, and how stages change.
 
-The registry has one row per version that somebody registered, so its windows stay small.
+The registry has one row per version that somebody registered, so its windows stay small. They see no
+stored model: what they decide is looked up by model name, and the trees stay in the tasks that read them.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from scorewatch.functions.columns import finite, holds, is_finite, named, number, over, records, text, texts
 from scorewatch.operators.cohorts import unique_customers
+from scorewatch.operators.lookups import join_lookup
 from scorewatch.operators.separation import TARGETS, auc, meets_targets
 from scorewatch.operators.service import IS_PREDICTION
 from scorewatch.schema import FEATURES, LABELLED
@@ -98,7 +100,8 @@ def _handed_over(chosen: str) -> str:
 
 def promotions(registry: DataFrame) -> DataFrame:
     """Add ``stage_after`` and ``outcome``: each model's newest unstaged version takes over."""
-    return registry.selectExpr("*", f"{_highest(f'stage = {text(UNSTAGED)}')} AS candidate").selectExpr(
+    newest_unstaged = named(candidate=f"max(if(stage = {text(UNSTAGED)}, version_no, NULL))")
+    return join_lookup(registry, registry.groupBy("model_name").agg(*newest_unstaged), ["model_name"]).selectExpr(
         *registry.columns,
         f"{_handed_over('candidate')} AS stage_after",
         "if(candidate IS NULL, 'no_unstaged_version', 'promoted') AS outcome",
@@ -123,20 +126,23 @@ def acceptance(registry: DataFrame, run_log: DataFrame) -> DataFrame:
         "CASE WHEN serving IS NULL THEN 'no_production' WHEN previous IS NULL THEN 'no_previous' "
         "WHEN new_auc >= old_auc THEN 'accepted' WHEN new_auc < old_auc THEN 'rolled_back' ELSE 'unknown' END"
     )
-    return (
-        versions.selectExpr("*", f"{_highest(f'stage = {text(PRODUCTION)}')} AS serving")
+    per_model = (
+        versions.select("model_name", "version_no", "stage", "valid_auc")
+        .selectExpr("*", f"{_highest(f'stage = {text(PRODUCTION)}')} AS serving")
         .selectExpr("*", f"{_highest(f'stage = {text(ARCHIVED)} AND version_no < serving')} AS previous")
-        .selectExpr(
-            "*",
-            f"max(if(version_no = serving, valid_auc, NULL)) {_PER_MODEL} AS new_auc",
-            f"max(if(version_no = previous, valid_auc, NULL)) {_PER_MODEL} AS old_auc",
-        )
-        .selectExpr(
-            *versions.columns,
-            f"{_handed_over('if(new_auc < old_auc, previous, NULL)')} AS stage_after",
-            f"{decision} AS decision",
+        .groupBy("model_name", "serving", "previous")
+        .agg(
+            *named(
+                new_auc="max(if(version_no = serving, valid_auc, NULL))",
+                old_auc="max(if(version_no = previous, valid_auc, NULL))",
+            )
         )
     )
+    return join_lookup(versions, per_model, ["model_name"]).selectExpr(
+        *versions.columns,
+        f"{_handed_over('if(new_auc < old_auc, previous, NULL)')} AS stage_after",
+        f"{decision} AS decision",
+    )
 
 
 def live_performance(calls: DataFrame, customers: DataFrame, registry: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from scorewatch.jobs import JOBS
-from scorewatch.operators import deciles, lookups, separation
+from scorewatch.operators import deciles, lookups, registry, separation
 from scorewatch.operators.captures import newest
 from scorewatch.session import materialize, setting
 from scorewatch.sources.tables import read_table
@@ -35,6 +35,12 @@ def test_the_newest_captures_are_cut_at_the_scan(plan_of, spark, odd_dir):
     assert "GreaterThanOrEqual(received_at" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_the_trees_of_a_model_are_not_gathered_to_change_its_stages(plan_of, spark, tiny_dir):
+    versions, run_log = (read_table(spark, tiny_dir, name) for name in ("model_registry", "run_log"))
+    for planned in (registry.promotions(versions), registry.acceptance(versions, run_log)):
+        assert "hashpartitioning(model_name" not in plan_of(planned)
+
+
 @pytest.fixture
 def plans_of_job(monkeypatch, plan_of, spark, tiny_dir):
     """The plan of a job's result, together with those of everything that it checkpoints on the way."""
