@@ -1,6 +1,6 @@
 """Captured predictions: the production record, its arrival order and its completeness."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -104,6 +104,12 @@ def window_start(per_minute: DataFrame, count: int) -> int | None:
     return recent.where(f"so_far >= {count}").selectExpr("max(minute) * 60").first()[0]
 
 
+def first_window_start(subsets: Iterable[DataFrame], count: int) -> int | None:
+    """The ``window_start`` of the first subset with ``count`` arrivals. That of all the traffic is never earlier."""
+    starts = (window_start(arrivals_per_minute(rows), count) for rows in subsets)
+    return next((start for start in starts if start is not None), None)
+
+
 def since(traffic: DataFrame, start: int | None) -> DataFrame:
     return traffic if start is None else traffic.where(f"received_at >= timestamp_seconds({start}L)")
 

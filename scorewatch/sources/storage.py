@@ -8,7 +8,7 @@ expects one writer at a time.
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ Schema = str | StructType
 # So many parts of one size are merged into one of the next size, and no row is merged more often than this.
 MERGED_PARTS = 16
 MAX_MERGES = 2
+# A search from the end of a table reads so many times more parts with each step.
+TAIL_GROWTH = 4
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -158,8 +160,8 @@ class AppendTable(_CommittedTable):
             folder = self._own[0][label] = self._commit(rows, label)
         return self._load([folder], rows.schema)
 
-    def read(self, schema: Schema | None = None, label: str = "*") -> DataFrame:
-        """All parts, or those whose label matches a glob pattern. With a schema, none reads as empty."""
+    def _parts(self, label: str = "*") -> list[str]:
+        """The folders of the parts that no merged part stands for."""
         spans = [(name.split("+")[0], name.split("+")[-1], folder) for name, folder in self.commits(label).items()]
         folders, covered = [], ""
         # Of the parts that start alike, the widest comes first.
@@ -167,7 +169,23 @@ class AppendTable(_CommittedTable):
             if last > covered:
                 folders.append(folder)
                 covered = last
-        return self._load(folders, schema)
+        return folders
+
+    def _finished_at(self, folder: str) -> int:
+        system, path = Folder(self.spark, folder)._locate("_SUCCESS")
+        return system.getFileStatus(path).getModificationTime()
+
+    def read(self, schema: Schema | None = None, label: str = "*") -> DataFrame:
+        """All parts, or those whose label matches a glob pattern. With a schema, none reads as empty."""
+        return self._load(self._parts(label), schema)
+
+    def tails(self, schema: Schema | None = None) -> Iterator[DataFrame]:
+        """The last few parts that were written, then ever more of them, and finally all."""
+        folders, count = sorted(self._parts(), key=self._finished_at), TAIL_GROWTH
+        while count < len(folders):
+            yield self._load(folders[-count:], schema)
+            count *= TAIL_GROWTH
+        yield self._load(folders, schema)
 
     def merge_own(self) -> None:
         """Merge the parts that this object appended, in rising order of label, and that nobody will append again.

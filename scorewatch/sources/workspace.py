@@ -114,20 +114,22 @@ class Workspace:
     def traffic(self, window: int | None = None) -> DataFrame:
         """The captured predictions: the production table, and the delivered captures that it does not hold yet.
 
-        With a ``window``, only so many of the newest. Either table alone shows how far back those can lie at most,
-        so older rows are left in the scan and never joined.
+        With a ``window``, only so many of the newest. Any part of either table shows how far back those can lie at
+        most, so older rows are left in the scan and never joined.
         """
         production = self.journal("production")
         if not production.exists():
             return captures.newest(self.delivered("captures"), window)
-        held = production.read(captures.PRODUCTION_SCHEMA)
+        is_short = bool(window) and window <= TOP_K_LIMIT
+        start = captures.first_window_start(production.tails(captures.PRODUCTION_SCHEMA), window) if is_short else None
+        held = captures.since(production.read(captures.PRODUCTION_SCHEMA), start)
         if not self.has_delivered("captures"):
             return captures.newest(held, window)
 
-        delivered = self.delivered("captures")
-        if window and window <= TOP_K_LIMIT:
-            starts = {captures.window_start(captures.arrivals_per_minute(rows), window) for rows in (held, delivered)}
-            held, delivered = (captures.since(rows, max(starts - {None}, default=None)) for rows in (held, delivered))
+        delivered = captures.since(self.delivered("captures"), start)
+        if is_short:
+            start = captures.window_start(captures.arrivals_per_minute(delivered), window)
+            held, delivered = captures.since(held, start), captures.since(delivered, start)
         waiting = delivered.join(held.where(held.source == captures.SINGLE), "capture_id", "left_anti")
         both = held.union(captures.production_records(waiting, captures.SINGLE))
         return both if window is None else last_rows(both, captures.arrival_order(both), window)

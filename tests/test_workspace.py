@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from scorewatch.operators import slices
+from scorewatch.operators import captures, slices
 from scorewatch.plans import capturing, dashboards, ingestion, lifecycle, monitoring
+from scorewatch.session import small_frame
 from scorewatch.sources import reference
 from scorewatch.sources.retention import RetainedSamples
 from scorewatch.sources.workspace import Workspace
@@ -34,6 +35,32 @@ def test_single_batch_and_served_captures_add_up_and_keep_their_own_keys(spark,
         assert len(by(traffic, "source", "capture_id", "upload_id", "record_no")) == delivered + uploaded + served
 
 
+def test_a_window_is_sought_in_the_last_parts_and_stays_exact_after_a_backfill(monkeypatch, spark, tmp_path, out_dir):
+    workspace = Workspace(spark, str(tmp_path), out_dir)
+    production = workspace.journal("production")
+
+    def append(*hours: int) -> None:
+        rows = small_frame(spark, [(hour,) for hour in hours], "capture_id long").coalesce(1)
+        rows = rows.selectExpr("*", "timestamp_seconds(3600 * capture_id) AS received_at")
+        production.append(captures.as_production(rows, captures.SINGLE))
+
+    def window(size: int) -> list[int]:
+        return sorted(row.capture_id for row in workspace.traffic(size).collect())
+
+    for hour in range(10, 22, 2):
+        append(hour, hour + 1)
+    assert [rows.count() for rows in production.tails()] == [8, 12]
+
+    searched, per_minute = [], captures.arrivals_per_minute
+    monkeypatch.setattr(captures, "arrivals_per_minute", lambda rows: searched.append(rows.count()) or per_minute(rows))
+    assert window(3) == [19, 20, 21] and max(searched) == 8
+    assert window(9) == list(range(13, 22))
+
+    for hour in range(4):
+        append(hour)
+    assert window(3) == [19, 20, 21] and len(window(100)) == 16
+
+
 def samples(*days: float) -> list[dict]:
     series = {"metric": "up", "instance_name": "a", "label_text": ""}
     return [series | {"scraped_at": START + timedelta(days=day), "sample_value": day} for day in days]
