@@ -106,13 +106,17 @@ def dedup_passages(
             results.append((without(text, spans) if spans else None, sum(end - start for start, end in spans), spans))
         return results
 
+    # Every unit carries its document's key through two shuffles, so the key is no wider than it has to be.
+    ids_are_unique = docs.agg(F.count("*") == F.count_distinct(F.col("doc_id").cast("long"))).first()[0]
+    key = F.col("doc.doc_id" if ids_are_unique else "doc").alias("doc")
+
     digests = text_udf(digest_units, "array<struct<digest binary, start int, end int>>", 1 << 20)("text")
     ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), document_key(), digests.alias("units"))
-    occurrences = ranked.select("rank", "doc", F.inline("units"))
+    occurrences = ranked.select("rank", key, F.inline("units"))
     earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc", "start", "end")).alias("earliest"))
     edges = F.concat(F.collect_list("start"), F.collect_list("end")).alias("originals")
     originals = store(earliest.select("earliest.*").groupBy("doc").agg(edges))
 
-    rows = wrapped(docs, "n_removed", "spans").join(originals, "doc", "left")
+    rows = wrapped(docs, "n_removed", "spans").select(key, "row").join(originals, "doc", "left")
     rows = rows.select("row", text_udf(cut_repeats, _CUT, 1 << 20)("row.text", "originals").alias("cut"))
     return unwrapped(rows, F.coalesce("cut.text", "row.text"), "cut.n_removed", "cut.spans")
