@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.arrays import text_udf, without
+from scorewatch.llm.arrays import merged, text_udf, without
 from scorewatch.llm.frames import document_key, store, unwrapped, wrapped
 
 # What ends a unit. It belongs to the unit, along with the white space after it.
@@ -26,6 +26,7 @@ UNIT_ENDS = {
 # Long clauses are cut into units of at most this many words.
 CLAUSE_WORDS = 10
 _SPACED_WORD = re.compile(r"\s*\S+\s*")
+_DIGESTS = "array<struct<digest binary, whole boolean, start int, end int>>"
 _CUT = "struct<text string, n_removed long, spans array<struct<start long, end long>>>"
 
 # A unit's start and end in its text, and its normalised words.
@@ -76,12 +77,14 @@ def dedup_passages(
 ) -> DataFrame:
     """Remove the units that occurred earlier, in this or another document. Every row is returned.
 
-    ``unit`` is ``paragraph``, ``line`` or ``clause``. The last cuts lines further, at punctuation, and so also
-    finds a passage that was pasted into the middle of one. Units are equal if their words are, after NFKC
+    ``unit`` is ``paragraph``, ``line`` or ``clause``. The last takes lines whole and also cut at punctuation, and
+    so finds a passage that was pasted into the middle of one. Units are equal if their words are, after NFKC
     normalisation and case folding. Occurrences are ranked by ``rank``, if given, then by document and offset.
-    Neighbouring repeats go only if they have ``min_words`` words together, which spares stock phrases; with 1,
-    every repeat goes. By clauses, at most ``CLAUSE_WORDS`` words at either end of a repeated passage escape, so
-    with the default ``min_words`` every literal repeat of 50 words is cut, whatever its punctuation.
+
+    A repeated line or paragraph goes however short it is, so a copied document is emptied. Other repeated clauses
+    go only if neighbouring repeats have ``min_words`` words together, which spares stock phrases inside new lines;
+    with 1, every repeat goes. By clauses, at most ``CLAUSE_WORDS`` words at either end of a repeated passage escape,
+    so with the default ``min_words`` every literal repeat of 50 words is cut, whatever its punctuation.
 
     ``text`` is what remains. ``spans`` holds the cuts as half-open code-point offsets into the original text, and
     ``n_removed`` their total length. A null or blank text has no units and stays as it is. Rows equal in id and
@@ -91,32 +94,43 @@ def dedup_passages(
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
+    kinds = ("line", "clause") if unit == "clause" else (unit,)
 
     def digest_units(texts: list[str | None]) -> list[list[tuple]]:
         digest = xxhash.xxh3_128_digest
         return [
-            [(digest(" ".join(words).encode()), start, end) for start, end, words in units(text or "", unit)]
+            [
+                (digest(" ".join(words).encode()), kind != "clause", start, end)
+                for kind in kinds
+                for start, end, words in units(text or "", kind)
+            ]
             for text in texts
         ]
 
-    def cut_repeats(texts: list[str | None], originals: list[list[int] | None]) -> list[tuple]:
+    def cut_repeats(texts: list[str | None], wholes: list[list | None], clauses: list[list | None]) -> list[tuple]:
         results = []
-        for text, edges in zip(texts, originals, strict=True):
-            spans = _repeated_runs(text or "", edges or (), min_words)
+        for text, whole_edges, clause_edges in zip(texts, wholes, clauses, strict=True):
+            spans = _repeated_runs(text or "", whole_edges or (), 1)
+            if unit == "clause":
+                spans = merged(spans + _repeated_runs(text or "", clause_edges or (), min_words))
             results.append((without(text, spans) if spans else None, sum(end - start for start, end in spans), spans))
         return results
 
+    def edges(chosen: Column) -> Column:
+        return F.concat(*(F.collect_list(F.when(chosen, F.col(edge))) for edge in ("start", "end")))
+
     # Every unit carries its document's key through two shuffles, so the key is no wider than it has to be.
     ids_are_unique = docs.agg(F.count("*") == F.count_distinct(F.col("doc_id").cast("long"))).first()[0]
     key = F.col("doc.doc_id" if ids_are_unique else "doc").alias("doc")
 
-    digests = text_udf(digest_units, "array<struct<digest binary, start int, end int>>", 1 << 20)("text")
+    digests = text_udf(digest_units, _DIGESTS, 1 << 20)("text")
     ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), document_key(), digests.alias("units"))
     occurrences = ranked.select("rank", key, F.inline("units"))
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("rank", "doc", "start", "end")).alias("earliest"))
-    edges = F.concat(F.collect_list("start"), F.collect_list("end")).alias("originals")
-    originals = store(earliest.select("earliest.*").groupBy("doc").agg(edges))
+    first = F.min(F.struct("rank", "doc", "start", "end")).alias("first")
+    earliest = occurrences.groupBy("digest", "whole").agg(first).select("whole", "first.*")
+    whole = F.col("whole")
+    originals = store(earliest.groupBy("doc").agg(edges(whole).alias("wholes"), edges(~whole).alias("clauses")))
 
     rows = wrapped(docs, "n_removed", "spans").select(key, "row").join(originals, "doc", "left")
-    rows = rows.select("row", text_udf(cut_repeats, _CUT, 1 << 20)("row.text", "originals").alias("cut"))
+    rows = rows.select("row", text_udf(cut_repeats, _CUT, 1 << 20)("row.text", "wholes", "clauses").alias("cut"))
     return unwrapped(rows, F.coalesce("cut.text", "row.text"), "cut.n_removed", "cut.spans")

@@ -1,5 +1,7 @@
+import itertools
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +15,22 @@ def texts_after(spark, texts, **options):
     return [row.text for row in dedup_passages(frame(spark, enumerate(texts)), **options).orderBy("doc_id").collect()]
 
 
+def repeated_offsets(texts, kind, min_words):
+    """For each text in turn, the offsets in runs of ``min_words`` words or more whose units were all seen before."""
+    seen = set()
+    for text in texts:
+        offsets = set()
+        for known, run in itertools.groupby(units(text, kind), lambda one: (*one[2],) in seen or seen.add((*one[2],))):
+            starts, ends, words = zip(*run, strict=True)
+            if known and sum(map(len, words)) >= min_words:
+                offsets.update(range(starts[0], ends[-1]))
+        yield offsets
+
+
+def less(text, offsets):
+    return "".join(character for at, character in enumerate(text) if at not in offsets)
+
+
 def test_every_later_line_goes_as_in_a_plain_scan(spark):
     rng = random.Random(0)
     docs = [(n, "".join(prose(rng.randrange(150), 3) + "\n" for _ in range(n % 7))) for n in range(80)]
@@ -26,6 +44,26 @@ def test_every_later_line_goes_as_in_a_plain_scan(spark):
     assert unordered(found.collect()) == unordered(expected)
 
 
+@pytest.mark.parametrize("unit, end", [("clause", "\n"), ("line", "\n"), ("paragraph", "\n\n")])
+def test_short_repeated_lines_paragraphs_and_documents_go(spark, unit, end):
+    footer, own = prose(0, 9) + end, [prose(seed, 7) + end for seed in range(1, 4)]
+    first = own[0] + footer + "Home"
+    texts = [first, footer + own[1] + "HOME" + end + own[2] + own[1], first, "Home"]
+    assert texts_after(spark, texts, unit=unit) == [first, own[1] + own[2], "", ""]
+
+
+def test_a_new_line_of_known_clauses_stays_once(spark):
+    texts = ["Read more. Share this.", "Read more.", "Share this. Read more.", "Read more."]
+    assert texts_after(spark, texts) == [*texts[:3], ""]
+
+
+def test_a_repeated_line_and_the_repeated_clauses_around_it_are_one_cut(spark):
+    passage, before, after = f"{prose(0, 8)}\n{prose(1, 20)}\n{prose(2, 8)}. ", f"{prose(3, 5)}. ", prose(4, 5)
+    docs = frame(spark, [(1, f"Once: {passage}The end."), (2, before + passage + after)])
+    second = dedup_passages(docs).orderBy("doc_id").collect()[1]
+    assert second[1:] == (before + after, len(passage), [(len(before), len(before + passage))])
+
+
 def test_a_passage_inside_a_line_is_cut_at_its_offsets_and_stock_phrases_stay(spark):
     passage = "".join(f"{prose(seed, 6)}{'.,'[seed % 2]} " for seed in range(9))
     before, after = f"😀 Read more. {prose(20, 9)}. ", prose(21, 9)
@@ -73,5 +111,9 @@ def test_the_query_empties_the_later_copies_of_delivered_documents(spark, tiny_d
     found = {row.doc_id: row.text for row in queries.deduplicated_passages(spark, tiny_dir).collect()}
     docs, first = queries.read(spark, tiny_dir, "documents").orderBy("doc_id").collect(), {}
     copies = [row for row in docs if first.setdefault(row.text, row.doc_id) != row.doc_id]
-    assert {found[row.doc_id] for row in copies if len(row.text.split()) >= 30} == {""}
-    assert sum(found[row.doc_id] == row.text for row in docs) > 0.75 * len(docs)
+    assert {found[row.doc_id] for row in copies} == {""}
+
+    texts, kept = [row.text for row in docs], [found[row.doc_id] for row in docs]
+    lines, clauses = list(repeated_offsets(texts, "line", 1)), list(repeated_offsets(texts, "clause", 30))
+    assert kept == list(map(less, texts, map(set.union, lines, clauses)))
+    assert sum(rest == less(text, cut) for rest, text, cut in zip(kept, texts, lines, strict=True)) > 0.75 * len(docs)
