@@ -5,7 +5,8 @@ Each node is *frame* (on the way from the page down to the article), the *articl
 long reader comment goes. A run of text is kept if its marginal probability of being boilerplate is below a half.
 """
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from scorewatch.llm.tree_crf import Forest, TreeCrf
 
 FRAME, ARTICLE, CONTENT, BOILERPLATE = range(4)
 TRAINING_PAGES = 300
-MAX_TRAINING_NODES = 1000
+TRAINING_NODES = 600_000
 _NEVER = -1e6
 _BITS = {name: 1 << number for number, name in enumerate(FEATURES)}
 
@@ -84,15 +85,23 @@ def _states(nodes: list[Node], main_text: str) -> list[int]:
     return states
 
 
-def _sample(pages: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` distinct pages, chosen by a hash of their markup."""
-    draw = F.pmod(F.xxhash64("html"), F.lit(1 << 40))
-    drawn = pages.where(F.col("html").isNotNull() & (draw < 2 * count / max(pages.count(), 1) * (1 << 40)))
-    return store(drawn.distinct().orderBy(draw).limit(count))
+def _sample(pages: DataFrame, count: int, usable: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``count`` of the distinct rows that ``usable`` makes of the pages, or all if they are fewer.
+
+    They are chosen by a hash of their markup. The draw widens until it has enough, so ``usable`` sees every page
+    only where few are of use.
+    """
+    draw, share = F.pmod(F.xxhash64("html"), F.lit(1 << 40)), 2 * count / max(pages.count(), 1)
+    while True:
+        drawn = pages.where(F.col("html").isNotNull() & (draw < share * (1 << 40)))
+        sample = store(usable(drawn).distinct().orderBy(draw).limit(count))
+        if share >= 1 or (found := sample.count()) == count:
+            return sample
+        share *= 2 * count / max(found, 1)
 
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:
-    """(html, text) for those of a sample of ``max_pages`` pages whose authors marked the article as such.
+    """(html, text) for a sample of ``max_pages`` among the pages whose authors marked the article as such.
 
     These are labels for free where no page has been labelled by hand.
     """
@@ -101,29 +110,48 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Dat
         marked = ((node for node in parse(html) if node.in_landmark and not node.in_furniture) for html in markup)
         return ["\n".join(node.text for node in nodes if node.text) for nodes in marked]
 
-    sample = _sample(pages.select("html"), max_pages)
-    return store(sample.withColumn("text", text_udf(read_landmarks, "string")("html")).where("text != ''"))
+    def labelled(drawn: DataFrame) -> DataFrame:
+        # A page without one of these tags has no landmark, and need not be parsed.
+        tagged = drawn.where(F.col("html").rlike("(?i)<(article|main)"))
+        return tagged.withColumn("text", text_udf(read_landmarks, "string")("html")).where("text != ''")
+
+    return _sample(pages.select("html"), max_pages, labelled)
+
+
+def _within_budget(described: DataFrame, max_nodes: int) -> DataFrame:
+    """The pages, in the order of their ``draw``, up to the one with which their ``views`` reach ``max_nodes``."""
+    sizes = sorted(described.select("draw", F.size(F.flatten("views.parents")).alias("nodes")).collect())
+    count = int(np.searchsorted(np.cumsum([page.nodes for page in sizes]), max_nodes)) + 1
+    if count >= len(sizes):
+        return described
+    warnings.warn(f"max_nodes={max_nodes} admits only {count} of the {len(sizes)} sampled pages", stacklevel=3)
+    return described.where(F.col("draw") < sizes[count].draw)
 
 
-def fit(labelled: DataFrame, max_pages: int = TRAINING_PAGES, stiffness: float = 0.5) -> TreeCrf:
+def fit(
+    labelled: DataFrame, max_pages: int = TRAINING_PAGES, stiffness: float = 0.5, max_nodes: int = TRAINING_NODES
+) -> TreeCrf:
     """Train on at most ``max_pages`` of the pages (html, text), where ``text`` is the main text, a block per line.
 
     Each page is also shown with its telling tags and names removed, so that the model learns to do without them.
-    ``stiffness`` is the prior's precision per tree. Rows with a null, and pages of more than
-    ``MAX_TRAINING_NODES`` nodes, teach nothing; without any others the model is the prior.
+    ``max_nodes`` bounds the memory of the fit: whole pages of any size are taken until their trees together reach
+    it, with a warning if that leaves some out. ``stiffness`` is the prior's precision per tree. Rows with a null
+    teach nothing; without any others the model is the prior, with a warning too.
     """
 
     def describe_pages(markup: list[str], main_texts: list[str]) -> list[list[tuple]]:
         views = ((parse(html), parse(html, anonymous=True)) for html in markup)
         return [
-            [(*_tree(nodes), _states(nodes, main_text)) for nodes in both if len(nodes) <= MAX_TRAINING_NODES]
+            [(*_tree(nodes), _states(nodes, main_text)) for nodes in both]
             for both, main_text in zip(views, main_texts, strict=True)
         ]
 
     describe = text_udf(describe_pages, "array<struct<parents array<int>, bits array<long>, states array<int>>>")
-    sample = _sample(labelled.select("html", "text").dropna(), max_pages)
-    examples = sorted(sample.select(describe("html", "text").alias("views")).select(F.inline("views")).collect())
+    sample = _sample(labelled.select("html", "text"), max_pages, lambda drawn: drawn.dropna())
+    described = store(sample.select(F.xxhash64("html", "text").alias("draw"), describe("html", "text").alias("views")))
+    examples = sorted(_within_budget(described, max_nodes).select(F.inline("views")).collect())
     if not examples:
+        warnings.warn("there are no labelled pages to train on, so the model is only the prior", stacklevel=2)
         return PRIOR
     states = np.concatenate([example.states for example in examples])
     return PRIOR.fitted(_forest([example[:2] for example in examples]), states, stiffness * len(examples))

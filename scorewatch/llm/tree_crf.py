@@ -1,5 +1,6 @@
 """A conditional random field on trees: exact marginals by sum-product, and weights by maximum posterior."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,9 @@ import numpy as np
 
 from scorewatch.llm.arrays import runs
 
+# A fit has converged once no gradient exceeds the prior's pull on a weight that is this far from its mean.
+TOLERANCE = 0.01
+
 
 class Forest:
     """Trees side by side, so that the messages of one level are passed in all of them at once.
@@ -51,11 +55,12 @@ class TreeCrf:
             edges += pairs.sum(axis=0)
         return beliefs, edges
 
-    def fitted(self, forest: Forest, states: np.ndarray, stiffness: float, steps: int = 80) -> "TreeCrf":
+    def fitted(self, forest: Forest, states: np.ndarray, stiffness: float, steps: int = 2000) -> "TreeCrf":
         """The weights that best explain ``states``, under a Gaussian prior around this model's own.
 
         ``stiffness`` is the prior's precision. The objective is concave, and is climbed with one step size per
-        weight that grows while its gradient keeps its sign (Rprop).
+        weight that grows while its gradient keeps its sign (Rprop). Large trees take longer, so the climb goes on
+        until it has converged, and warns if ``steps`` are too few for that.
         """
         labels, children = np.eye(len(self.edge_weights))[states], forest.parents >= 0
         observed = np.vstack([forest.features.T @ labels, labels[forest.parents[children]].T @ labels[children]])
@@ -64,9 +69,13 @@ class TreeCrf:
         for _ in range(steps):
             beliefs, edges = model.marginals(forest)
             expected = np.vstack([forest.features.T @ beliefs, edges])
-            direction = np.sign(observed - expected - stiffness * (weights - prior))
+            gradient = observed - expected - stiffness * (weights - prior)
+            if np.abs(gradient).max() <= TOLERANCE * stiffness:
+                return model
+            direction = np.sign(gradient)
             sizes *= np.select([direction * last > 0, direction * last < 0], [1.2, 0.5], 1.0)
             last = np.where(direction * last < 0, 0, direction)
             weights = weights + sizes * last
             model = TreeCrf(*np.vsplit(weights, [len(self.node_weights)]))
+        warnings.warn(f"the fit has not converged in {steps} steps", stacklevel=2)
         return model

@@ -74,6 +74,27 @@ def test_labels_overrule_the_prior(spark):
     assert main_texts([markup], trained) == [without_headline] != main_texts([markup], PRIOR)
 
 
+def test_large_pages_teach_too_and_the_node_budget_takes_them_whole(spark):
+    def page(seed):
+        lines = [prose(1000 * seed + n, 5) for n in range(600)]
+        return f"<article><h1>{prose(-seed, 7)}</h1><p>{'<p>'.join(lines)}</article>", "\n".join(lines)
+
+    labelled = frame(spark, map(page, range(1, 5)), "html string, text string")
+    markup, without_headline = page(77)
+    assert main_texts([markup], fit(labelled, stiffness=0.01)) == [without_headline] != main_texts([markup], PRIOR)
+    for max_nodes, count in [(1, 1), (3000, 2)]:
+        with pytest.warns(UserWarning, match=f"only {count} of the 4"):
+            assert main_texts([markup], fit(labelled, stiffness=0.01, max_nodes=max_nodes)) == [without_headline]
+
+
+def test_the_sample_is_drawn_among_the_pages_that_can_be_labelled(spark):
+    marked = [(f"<{('article', 'MAIN')[n % 2]}><p>{prose(n, 20)}", prose(n, 20)) for n in range(12)]
+    others = [(f"{('', '<!-- <article> -->')[n % 2]}<p>{prose(n, 20)}", None) for n in range(2000)]
+    pages = frame(spark, marked * 2 + others, "html string, text string").select("html")
+    some, every = (sorted(map(tuple, label_by_landmarks(pages, count).collect())) for count in (10, 20))
+    assert len(set(some)) == 10 and set(some) < set(marked) and every == sorted(marked)
+
+
 def test_odd_pages(spark, model):
     cases = [
         (None, ""),
@@ -90,7 +111,8 @@ def test_odd_pages(spark, model):
 
 def test_an_empty_table_leaves_the_prior(spark):
     nothing = frame(spark, [], "html string")
-    assert fit(label_by_landmarks(nothing)) is PRIOR and extract(nothing, PRIOR).collect() == []
+    with pytest.warns(UserWarning, match="only the prior"):
+        assert fit(label_by_landmarks(nothing)) is PRIOR and extract(nothing, PRIOR).collect() == []
 
 
 def test_the_query_finds_the_articles_of_the_delivered_pages_also_with_their_marks_removed(spark, large_dir, model):
