@@ -7,9 +7,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.session import setting, shared_folder
-
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from scorewatch.session import SHUFFLE_CLEANUP_SETTING, setting, shared_folder
 
 # The folders that ``store`` has written during the innermost ``store_outcome``.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
