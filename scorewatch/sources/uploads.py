@@ -23,6 +23,7 @@ BATCH_ENDPOINT = "/capture/batch"
 REFERENCE_ENDPOINT = "/reference"
 
 _ROWS_PER_BATCH = 2000
+_BYTES_AT_ONCE = 2**18
 _NUMERIC = ("propensity_score", *FEATURES)
 _PLACE = "upload_id bigint, received_at timestamp, record_no int, added int"
 _PIECES = f"{_PLACE}, record string, refusal string, body string, description string, feature_names array<string>"
@@ -51,11 +52,18 @@ def _number(value) -> float | None:
     return float(value) if type(value) in (int, float) else None
 
 
+def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows, converted a few at a time, since as Python objects they take several times its memory."""
+    step = max(1, len(batch) * _BYTES_AT_ONCE // max(batch.nbytes, 1))
+    for start in range(0, len(batch), step):
+        yield from batch.slice(start, step).to_pylist()
+
+
 def _flat_map(rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def parse_json(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in function(row))
+        results = (result for batch in batches for row in _as_dicts(batch) for result in function(row))
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 

@@ -10,6 +10,7 @@ from scorewatch.batches import as_lists
 from scorewatch.models import boosting
 from scorewatch.operators import slices
 from scorewatch.schema import FEATURES
+from scorewatch.sources import uploads
 
 BATCH_ROWS = 10_000
 
@@ -52,3 +53,9 @@ def test_a_pass_does_not_copy_its_blocks():
     bins, zeros = np.zeros((len(FEATURES), BATCH_ROWS), np.uint8), np.zeros(BATCH_ROWS)
     batch = pa.concat_batches([boosting._block(0, bins, bins[0], zeros, zeros)] * 40)
     assert peak_bytes(boosting._unpacked([batch], [])) < batch.nbytes / 10
+
+
+def test_upload_bodies_become_python_objects_a_few_at_a_time():
+    batch = pa.record_batch({"upload_id": range(BATCH_ROWS), "body": ["x" * 2000] * BATCH_ROWS})
+    assert peak_bytes(uploads._as_dicts(batch)) < batch.nbytes / 10
+    assert list(uploads._as_dicts(batch)) == batch.to_pylist()
