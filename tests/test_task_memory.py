@@ -5,12 +5,14 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from scorewatch.batches import as_lists
 from scorewatch.models import boosting
-from scorewatch.operators import slices
+from scorewatch.operators import distributions, slices
 from scorewatch.schema import FEATURES
 from scorewatch.sources import uploads
+from tests.support import cdf_gaps
 
 BATCH_ROWS = 10_000
 
@@ -59,3 +61,14 @@ def test_upload_bodies_become_python_objects_a_few_at_a_time():
     batch = pa.record_batch({"upload_id": range(BATCH_ROWS), "body": ["x" * 2000] * BATCH_ROWS})
     assert peak_bytes(uploads._as_dicts(batch)) < batch.nbytes / 10
     assert list(uploads._as_dicts(batch)) == batch.to_pylist()
+
+
+def test_a_full_slice_is_measured_in_narrow_parts_that_add_up():
+    sides = np.sort(np.random.default_rng(2).random((2, slices.SLICE_ROWS // 2)))
+    tallies = (slices.Tally(values, np.ones(len(values), np.int64), 0, len(values)) for values in sides)
+    whole = slices.Slice(0.0, 1.0, dict(zip((distributions._REFERENCE, 0), tallies, strict=True)))
+    parts = []
+    measured = (parts.extend(distributions._slice_parts([0], piece)) for piece in slices._narrowed(whole))
+    assert peak_bytes(measured) < 2 * sides.nbytes
+    found = max(part["largest_gap"] for part in parts), sum(part["area"] for part in parts)
+    assert found == pytest.approx(cdf_gaps(*sides), rel=1e-10)
