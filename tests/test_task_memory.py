@@ -9,7 +9,7 @@ import pytest
 
 from scorewatch.batches import as_lists
 from scorewatch.models import boosting
-from scorewatch.operators import distributions, slices
+from scorewatch.operators import distributions, sketches, slices
 from scorewatch.schema import FEATURES
 from scorewatch.sources import uploads
 from tests.support import cdf_gaps
@@ -72,3 +72,11 @@ def test_a_full_slice_is_measured_in_narrow_parts_that_add_up():
     assert peak_bytes(measured) < 2 * sides.nbytes
     found = max(part["largest_gap"] for part in parts), sum(part["area"] for part in parts)
     assert found == pytest.approx(cdf_gaps(*sides), rel=1e-10)
+
+
+def test_pooling_captures_holds_their_values_once_and_not_their_keys():
+    lists = as_lists(made_up_values())
+    maps = pa.MapArray.from_arrays(lists.offsets, pa.array(list(FEATURES) * BATCH_ROWS), lists.values)
+    batch = pa.record_batch({"owner": np.zeros(BATCH_ROWS, np.int64), "features": maps})
+    runs = slices._sorted_runs(received(batch, 30), FEATURES, np.zeros((len(FEATURES), 0)), sketches.MARKS)
+    assert peak_bytes(runs) < 1.5 * 8 * slices.VALUES_IN_MEMORY
