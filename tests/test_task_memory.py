@@ -80,3 +80,10 @@ def test_pooling_captures_holds_their_values_once_and_not_their_keys():
     batch = pa.record_batch({"owner": np.zeros(BATCH_ROWS, np.int64), "features": maps})
     runs = slices._sorted_runs(received(batch, 30), FEATURES, np.zeros((len(FEATURES), 0)), sketches.MARKS)
     assert peak_bytes(runs) < 1.5 * 8 * slices.VALUES_IN_MEMORY
+
+
+def test_merging_a_slice_takes_little_more_than_its_result():
+    values = np.sort(np.random.default_rng(3).random((10, slices.SLICE_ROWS // 10))).T
+    labels = dict.fromkeys(("owner", "before", "after"), np.zeros(10, np.int64))
+    runs = pa.table({**labels, "values": as_lists(values), "counts": as_lists(np.ones(values.shape, np.int64))})
+    assert peak_bytes(slices._tallies(runs)) < 1.5 * runs.nbytes
