@@ -9,6 +9,7 @@ import pytest
 
 from scorewatch.batches import as_lists
 from scorewatch.models import boosting
+from scorewatch.models.growth import Sapling
 from scorewatch.operators import distributions, sketches, slices
 from scorewatch.schema import FEATURES
 from scorewatch.sources import uploads
@@ -87,3 +88,21 @@ def test_merging_a_slice_takes_little_more_than_its_result():
     labels = dict.fromkeys(("owner", "before", "after"), np.zeros(10, np.int64))
     runs = pa.table({**labels, "values": as_lists(values), "counts": as_lists(np.ones(values.shape, np.int64))})
     assert peak_bytes(slices._tallies(runs)) < 1.5 * runs.nbytes
+
+
+def made_up_block() -> pa.RecordBatch:
+    bins = (made_up_values() * 256).astype(np.uint8)
+    return boosting._block(0, bins, bins[0] % 2, np.arange(BATCH_ROWS), np.zeros(BATCH_ROWS))
+
+
+def test_a_pass_hands_on_each_trees_histograms_before_it_makes_the_next():
+    random, block = np.random.default_rng(4), made_up_block()
+    probes = [Sapling(random, len(FEATURES), boosting.CHAMPION).probe for _ in range(200)]
+
+    def histograms(*batches: pa.RecordBatch) -> Iterable[tuple]:
+        yield from boosting._histograms(batches, [], probes)
+
+    together, expected = pa.concat_batches([block] * 3), [(*key, 3 * sums) for *key, sums in histograms(block)]
+    assert peak_bytes(histograms(together)) < sum(sums.nbytes for *_, sums in expected) / 5
+    np.testing.assert_equal(list(histograms(together)), expected)
+    np.testing.assert_equal(list(histograms(block, block, block)), expected)
