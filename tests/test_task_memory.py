@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scorewatch.batches import as_lists
+from scorewatch.batches import as_arrays, as_lists
 from scorewatch.models import boosting
 from scorewatch.models.growth import Sapling
+from scorewatch.models.trees import Node, Tree, add_trees
 from scorewatch.operators import distributions, sketches, slices
 from scorewatch.schema import FEATURES
 from scorewatch.sources import uploads
@@ -106,3 +107,18 @@ def test_a_pass_hands_on_each_trees_histograms_before_it_makes_the_next():
     assert peak_bytes(histograms(together)) < sum(sums.nbytes for *_, sums in expected) / 5
     np.testing.assert_equal(list(histograms(together)), expected)
     np.testing.assert_equal(list(histograms(block, block, block)), expected)
+
+
+def made_up_tree(seed: int, leaves: int) -> Tree:
+    random = np.random.default_rng(seed)
+    nodes = {i: Node(random.normal(), 10) for i in range(leaves - 1, 2 * leaves - 1)}
+    for i in reversed(range(leaves - 1)):
+        cover = nodes[2 * i + 1].cover + nodes[2 * i + 2].cover
+        nodes[i] = Node(0.0, cover, int(random.integers(len(FEATURES))), random.random(), False, 2 * i + 1, 2 * i + 2)
+    return [nodes[i] for i in sorted(nodes)]
+
+
+def test_scoring_lets_go_of_each_batch():
+    batch, trees = pa.record_batch(list(made_up_values()), names=FEATURES), [made_up_tree(i, 31) for i in range(3)]
+    margins = (add_trees(0.0, trees, as_arrays(own.columns)) for own in received(batch, 60))
+    assert peak_bytes(margins) < 3 * batch.nbytes
