@@ -30,6 +30,11 @@ def test_explaining_reads_only_the_valid_split_and_the_models_inputs(plan_of, sp
     assert "loan_gap" not in re.search("ReadSchema: .*", plan).group()
 
 
+def test_ranking_features_computes_the_contributions_once(plan_of, spark, odd_dir):
+    plan = plan_of(JOBS["tree_attributions"](spark, odd_dir))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+
+
 def test_the_newest_captures_are_cut_at_the_scan(plan_of, spark, odd_dir):
     plan = plan_of(newest(read_table(spark, odd_dir, "captures"), 100))
     assert "GreaterThanOrEqual(received_at" in plan and "TakeOrderedAndProject" in plan
