@@ -55,6 +55,10 @@ def plans_of_job(monkeypatch, plan_of, spark, tiny_dir):
     return lambda name: plan_of(JOBS[name](spark, tiny_dir)) + "".join(plans)
 
 
+def test_valid_scores_are_made_in_the_worker_that_sorts_them(plans_of_job):
+    assert set(re.findall(PYTHON, plans_of_job("early_stopping_curve"))) == {"MapInArrow", "FlatMapGroupsInArrow"}
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scorewatch.batches import as_lists
 from scorewatch.jobs import JOBS
 from scorewatch.operators import correlations, slices
 from scorewatch.operators.distributions import compare, compare_groups
@@ -108,6 +109,19 @@ def test_the_auc_of_every_position_matches_all_pairs(fine_slices, spark):
     assert [found[i]["auc"] for i in range(4)] == pytest.approx([pairwise_auc(s, targets) for s in scores.T], rel=1e-12)
 
 
+def test_the_aucs_of_derived_scores_match_all_pairs(fine_slices, spark):
+    def powers(inputs: pa.Array) -> pa.Array:
+        return as_lists(inputs.flatten().to_numpy() ** [[1], [2]])
+
+    random = np.random.default_rng(7)
+    targets = random.integers(0, 2, 700)
+    values = random.integers(-200, 200, 700) + 50.0 * targets
+    records = zip(targets.tolist(), values[:, None].tolist(), strict=True)
+    found = by(auc_by_position(small_frame(spark, records, "target int, inputs array<double>"), 2, powers), "position")
+    expected = [pairwise_auc(scores, targets) for scores in (values, values**2)]
+    assert [found[i]["auc"] for i in range(2)] == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize("name", ["drift_by_feature", "drift_chi_square", "drift_jensen_shannon", "daily_drift"])
 def test_drift_tests_do_not_depend_on_the_slices(fine_slices, spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), expected_rows(odd_dir, name))
