@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from scorewatch.batches import as_arrays, as_lists
-from scorewatch.models import boosting
+from scorewatch.models import boosting, evaluation
 from scorewatch.models.growth import Sapling
 from scorewatch.models.trees import Node, Tree, add_trees
 from scorewatch.operators import distributions, sketches, slices
+from scorewatch.operators.sums import unpacked
 from scorewatch.schema import FEATURES
 from scorewatch.sources import uploads
 from tests.support import cdf_gaps
@@ -122,3 +123,22 @@ def test_scoring_lets_go_of_each_batch():
     batch, trees = pa.record_batch(list(made_up_values()), names=FEATURES), [made_up_tree(i, 31) for i in range(3)]
     margins = (add_trees(0.0, trees, as_arrays(own.columns)) for own in received(batch, 60))
     assert peak_bytes(margins) < 3 * batch.nbytes
+
+
+def labelled_batch(values: np.ndarray) -> pa.RecordBatch:
+    labels = np.zeros(BATCH_ROWS, np.int32), np.arange(BATCH_ROWS, dtype=np.int32) % 2
+    return pa.record_batch([*labels, *values], names=["share", "target", *FEATURES])
+
+
+def test_scattered_scores_are_counted_in_about_a_byte_per_cell():
+    trees, batch = [made_up_tree(i, 31) for i in range(110)], labelled_batch(made_up_values())
+    trees = [[node._replace(value=node.value / 20) for node in tree] for tree in trees]
+    parts = evaluation._cell_counts(0.0, trees[:10], trees[10:], [batch] * 6)
+    assert peak_bytes(parts) < 1.5 * 100 * 2 * evaluation.SCORE_CELLS
+
+
+def test_the_counts_of_crowded_scores_do_not_overflow():
+    batch = labelled_batch(0 * made_up_values())
+    (counted,) = evaluation._cell_counts(0.0, [], [made_up_tree(0, 4)], [batch] * 15)
+    counts = unpacked(counted["numbers"][0].as_py())
+    assert counts[counts > 0].tolist() == [15 * BATCH_ROWS // 2] * 2
