@@ -199,7 +199,8 @@ def compare_groups(
     sources = [owned(current, key, features)]
     if sorted_reference is None:
         sources.append(owned(reference, str(_REFERENCE), features))
-    parts = measure_slices(sources, features, partial(_slice_parts, groups), ddl(_PART_TYPES), marks, sorted_reference)
+    measure, schema = partial(_slice_parts, groups), ddl(_PART_TYPES)
+    parts = measure_slices(sources, features, measure, schema, marks, sorted_reference, owner_count=len(groups))
     whole = over([key, "feature"])
     centers = (f"try_divide(sum({side}_sum) {whole}, sum({side}_count) {whole}) AS {side}_center" for side in SIDES)
     measures = {name: f"sum({name})" for name in _SUMMED_PARTS} | {

@@ -142,3 +142,10 @@ def test_the_counts_of_crowded_scores_do_not_overflow():
     (counted,) = evaluation._cell_counts(0.0, [], [made_up_tree(0, 4)], [batch] * 15)
     counts = unpacked(counted["numbers"][0].as_py())
     assert counts[counts > 0].tolist() == [15 * BATCH_ROWS // 2] * 2
+
+
+def test_exact_runs_leave_as_soon_as_they_are_long_enough():
+    batch = pa.record_batch({"owner": np.zeros(BATCH_ROWS, np.int64), "features": as_lists(made_up_values())})
+    runs, sizes = slices._sorted_runs(received(batch, 61), FEATURES, np.full((len(FEATURES), 1), 0.5), None), []
+    assert peak_bytes(sizes.extend(run["size"].to_pylist()) for run in runs) < 5 * batch.nbytes
+    assert sum(sizes) == 61 * BATCH_ROWS * len(FEATURES)
