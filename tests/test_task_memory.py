@@ -149,3 +149,13 @@ def test_exact_runs_leave_as_soon_as_they_are_long_enough():
     runs, sizes = slices._sorted_runs(received(batch, 61), FEATURES, np.full((len(FEATURES), 1), 0.5), None), []
     assert peak_bytes(sizes.extend(run["size"].to_pylist()) for run in runs) < 5 * batch.nbytes
     assert sum(sizes) == 61 * BATCH_ROWS * len(FEATURES)
+
+
+def test_values_that_wait_to_be_pooled_are_packed_without_loss():
+    values = made_up_values()
+    values = np.select([values < 0.1, values < 0.8], [np.nan, (values * 10).round()], values)
+    batch = pa.record_batch({"owner": np.zeros(BATCH_ROWS, np.int64), "features": as_lists(values)})
+    cuts, found = np.zeros((len(FEATURES), 0)), []
+    runs = slices._sorted_runs(received(batch, 24), FEATURES, cuts, sketches.MARKS)
+    assert peak_bytes(map(found.append, runs)) < 24 * values.nbytes / 2
+    assert found == [slices._runs_of(0, i, np.tile(own, 24), cuts[i], sketches.MARKS) for i, own in enumerate(values)]
