@@ -159,3 +159,12 @@ def test_values_that_wait_to_be_pooled_are_packed_without_loss():
     runs = slices._sorted_runs(received(batch, 24), FEATURES, cuts, sketches.MARKS)
     assert peak_bytes(map(found.append, runs)) < 24 * values.nbytes / 2
     assert found == [slices._runs_of(0, i, np.tile(own, 24), cuts[i], sketches.MARKS) for i, own in enumerate(values)]
+
+
+def test_runs_travel_with_short_counts_that_merge_into_long_ones():
+    values = made_up_values().ravel()
+    run = slices._runs_of(0, 0, values, np.zeros(0), None)
+    assert run.nbytes < 1.6 * values.nbytes
+    largest = np.iinfo(np.int32).max
+    assert slices.VALUES_IN_MEMORY <= largest
+    assert slices._merged([np.zeros(1)] * 3, [np.full(1, largest, np.int32)] * 3)[1].tolist() == [3 * largest]
